@@ -1,14 +1,15 @@
 """The results of the queries, stated in plain DuckDB SQL with no regard for scale.
 
-Each file is one SELECT, named for what it computes. A line `-- uses: a, b` makes the files `a.sql`
-and `b.sql` available to it as tables. The tests compare every query with its statement.
+Each file is one SELECT, named for what it computes. The tests compare every query with its own.
+Files build on each other through two kinds of header line:
+
+    -- uses: a, b             the results of `a.sql` and `b.sql` can be read as tables
+    -- given: manager = c     in this file and all that it uses, `c.sql` stands in for `manager`
 """
 
 import re
 from importlib.resources import files
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
 def has_statement(name: str) -> bool:
     return (files(__name__) / f"{name}.sql").is_file()
@@ -20,20 +21,29 @@ def statement(name: str) -> str:
 
 
 def with_definitions(select: str) -> str:
-    """The SELECT preceded by everything that it uses, directly or not."""
-    definitions: dict[str, str] = {}
-
-    def define_uses(text: str) -> None:
-        for name in re.findall(r"\w+", " ".join(_USES.findall(text))):
-            if name not in definitions:
-                define_uses(_text(name))
-                definitions[name] = _text(name)
-
-    define_uses(select)
+    """The SELECT preceded by everything that it builds on, directly or not."""
+    given = _header(select, "given")
+    definitions = {f"given_{name}": statement(name) for name in given[1::2]}
+    definitions |= {table: f"FROM given_{name}" for table, name in zip(given[::2], given[1::2])}
+
+    def define(names: list[str]) -> None:
+        for name in names:
+            text = _text(name)
+            if _header(text, "given"):
+                definitions[name] = statement(name)
+            elif name not in definitions:
+                define(_header(text, "uses"))
+                definitions[name] = text
+
+    define(_header(select, "uses"))
     definitions["result"] = select
     parts = (f"{name} AS (\n{text.strip()}\n)" for name, text in definitions.items())
     return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
 
 
+def _header(text: str, kind: str) -> list[str]:
+    return re.findall(r"\w+", " ".join(re.findall(rf"^-- {kind}: (.+)$", text, re.MULTILINE)))
+
+
 def _text(name: str) -> str:
     return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,4 @@
+-- uses: read_entries, latest_entries
+SELECT e.manager_id, team_name, first_name, last_name, overall_points AS pts,
+       event_points AS gw_points, league_id, transactions_event, transactions_total
+FROM read_entries e JOIN latest_entries USING (seq)
