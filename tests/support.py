@@ -51,11 +51,12 @@ def numbers(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFra
 
 
 def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table in `folder`."""
+    """Add one more file to a table in `folder`. A running stream never sees it half-written."""
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(arrow_table(table, rows), target / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(table, rows), target / "_landing")
+    (target / "_landing").rename(target / f"part-{number:03d}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> Path:

@@ -32,7 +32,7 @@ def playing_styles(history: DataFrame, min_weeks: int = 3) -> DataFrame:
 def manager_segments(history: DataFrame, segments: int = 5, seed: int = 38) -> DataFrame:
     """Each manager's playing style with its `segment`, clustered on the standardised features."""
     styles = materialize(playing_styles(history))
-    if styles.isEmpty():
+    if len(styles.select(STYLE_FEATURES).distinct().take(2)) < 2:
         return styles.withColumn("segment", F.lit(0).cast("bigint"))
     stages = [
         VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw"),
