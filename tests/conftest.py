@@ -10,8 +10,6 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import latest_gameweek, season_of
 from touchline.models.linear import fit_linear
-from touchline.operators.players import PLAYER_WEEK
+from touchline.operators.players import PLAYER_WEEK, join_player_week
 from touchline.operators.squads import holdings, squads
 from touchline.session import materialize
 
@@ -37,7 +37,7 @@ def _with_features(decisions: DataFrame, stats: DataFrame) -> DataFrame:
         F.least(F.col("minutes") / _MATCH_MINUTES, F.lit(1)).alias("played"),
         F.avg("total_points").over(season_of("player_id")).alias("season_points"),
     )
-    described = decisions.join(form, PLAYER_WEEK, "left").na.fill(0)
+    described = join_player_week(decisions, form, "left").na.fill(0)
     return described.withColumn("benched", (~F.col("starts")).cast("int"))
 
 

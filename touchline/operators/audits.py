@@ -11,7 +11,7 @@ from touchline.functions.numbers import or_zero
 from touchline.operators.form import scores
 from touchline.operators.frames import stack
 from touchline.operators.picks import SQUAD_KEY
-from touchline.operators.players import PLAYER_WEEK
+from touchline.operators.players import PLAYER_WEEK, join_player_week
 from touchline.operators.registry import registered_managers
 from touchline.operators.squads import lineups
 from touchline.schemas import EMPTY_SLOT, SQUAD_SIZE, Table
@@ -37,7 +37,7 @@ def _census_row(table: Table, rows: DataFrame) -> DataFrame:
 def _with_match(allocation: DataFrame, stats: DataFrame) -> DataFrame:
     """Add `matched`: whether there are statistics for the pick's player and gameweek."""
     known = stats.select(*PLAYER_WEEK, F.lit(True).alias("matched"))
-    return allocation.join(known, PLAYER_WEEK, "left").na.fill(False)
+    return join_player_week(allocation, known, "left").na.fill(False)
 
 
 def dropped_managers(

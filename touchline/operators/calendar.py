@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import lists
-from touchline.functions.gameweeks import up_to
+from touchline.functions.gameweeks import gameweek_series, up_to
 from touchline.functions.numbers import or_zero
 from touchline.functions.text import instant
 from touchline.operators.frames import with_defaults
@@ -73,26 +72,22 @@ def poll_summaries(polls: DataFrame) -> DataFrame:
     `says_live` is null if there are fixtures to play and none has started. The service sometimes
     gives such a stale answer in the middle of play, so it proves nothing.
     """
-    unfinished = F.filter("fixtures", lambda game: ~_is_set(game["finished"]))
-    counted = polls.select(
+    counted = polls.selectExpr(
         "gameweek",
         *FETCH_ORDER,
-        lists.length("fixtures").alias("total"),
-        lists.length(F.filter("fixtures", lambda game: game["started"])).alias("started"),
-        unfinished.alias("unfinished"),
+        "bigint(size(fixtures)) AS total",
+        "bigint(size(filter(fixtures, game -> game.started))) AS started",
+        "filter(fixtures, game -> game.finished IS NOT TRUE) AS unfinished",
     )
-    remaining, first = lists.length("unfinished"), F.get("unfinished", 0)
-    next_up = F.struct(
-        or_zero(first["event"]).alias("event"), _is_set(first["started"]).alias("started")
+    return counted.selectExpr(
+        "* EXCEPT (unfinished)",
+        "total - started AS not_started",
+        "total - size(unfinished) AS finished",
+        """CASE WHEN size(unfinished) > 0 THEN struct(
+            coalesce(unfinished[0].event, 0) AS event, unfinished[0].started IS TRUE AS started
+        ) END AS next_up""",
+        "CASE WHEN size(unfinished) = 0 THEN false WHEN started > 0 THEN true END AS says_live",
     )
-    return counted.withColumns(
-        {
-            "not_started": F.col("total") - F.col("started"),
-            "finished": F.col("total") - remaining,
-            "next_up": F.when(remaining > 0, next_up),
-            "says_live": F.when(remaining == 0, False).when(F.col("started") > 0, True),
-        }
-    ).drop("unfinished")
 
 
 def fixture_counts(latest_polls: DataFrame) -> DataFrame:
@@ -101,61 +96,49 @@ def fixture_counts(latest_polls: DataFrame) -> DataFrame:
     return summaries.select("gameweek", "total", "started", "not_started", "finished")
 
 
-def _season_position(next_up: Column, last_listed: Column) -> dict[str, Column]:
-    """The calendar's columns, from the first unfinished fixture and the last listed gameweek."""
-    completed = F.coalesce(next_up["event"] - 1, or_zero(last_listed))
-    current = F.coalesce(next_up["event"], or_zero(last_listed))
-    started = F.coalesce(next_up["started"], F.lit(True))
-    return {
-        "completed_gameweek": completed,
-        "current_gameweek": current,
-        "started": started,
-        "load_horizon": F.when(started, current).otherwise(completed),
-    }
-
-
-def _listed_gameweek() -> Column:
-    return F.when(F.col("total") > 0, F.col("gameweek"))
+def _calendars(summaries: DataFrame, *keys: str) -> DataFrame:
+    """The fields of `Calendar` for each key, from at most one poll summary per gameweek."""
+    seasons = summaries.groupBy(*keys).agg(
+        F.expr("min_by(next_up, gameweek) FILTER (WHERE next_up IS NOT NULL) AS next_up"),
+        F.expr("coalesce(max(gameweek) FILTER (WHERE total > 0), 0) AS last_listed"),
+        F.expr("collect_set(gameweek) FILTER (WHERE says_live) AS live_gameweeks"),
+    )
+    positions = seasons.selectExpr(
+        *keys,
+        "coalesce(next_up.event - 1, last_listed) AS completed_gameweek",
+        "coalesce(next_up.event, last_listed) AS current_gameweek",
+        "next_up.started IS NOT FALSE AS started",
+        "array_contains(live_gameweeks, next_up.event) IS TRUE AS in_progress",
+    )
+    return positions.selectExpr(
+        "*",
+        "if(started, current_gameweek, completed_gameweek) AS load_horizon",
+        "if(in_progress, current_gameweek, completed_gameweek) AS gap_horizon",
+    )
 
 
 def season_calendar(latest_polls: DataFrame) -> DataFrame:
     """One row with the fields of `Calendar`."""
-    gameweek = F.col("gameweek")
-    season = poll_summaries(latest_polls.where(up_to(SEASON_GAMEWEEKS))).agg(
-        F.min_by("next_up", F.when(F.isnotnull("next_up"), gameweek)).alias("next_up"),
-        F.max(_listed_gameweek()).alias("last_listed"),
-        F.collect_set(F.when(F.col("says_live"), gameweek)).alias("live_gameweeks"),
-    )
-    return (
-        season.withColumns(_season_position(F.col("next_up"), F.col("last_listed")))
-        .withColumn("in_progress", F.array_contains("live_gameweeks", F.col("current_gameweek")))
-        .selectExpr(
-            "completed_gameweek",
-            "current_gameweek",
-            "started",
-            "in_progress",
-            "load_horizon",
-            "if(in_progress, current_gameweek, completed_gameweek) AS gap_horizon",
-        )
-    )
+    return _calendars(poll_summaries(latest_polls.where(up_to(SEASON_GAMEWEEKS))))
 
 
 def calendar_timeline(polls: DataFrame) -> DataFrame:
-    """The calendar as it stood after every poll, from each gameweek's last poll up to then."""
-    finding = F.struct("next_up", _listed_gameweek().alias("listed")).alias("finding")
-    summaries = poll_summaries(polls.where(up_to(SEASON_GAMEWEEKS)))
-    findings = summaries.select("gameweek", *FETCH_ORDER, finding).distinct()
-
-    gameweek, found = F.col("gameweek"), F.col("finding")
-    by_week = {f"week_{n}": F.when(gameweek == n, found) for n in range(1, SEASON_GAMEWEEKS + 1)}
-    with_own_poll = F.transform(
-        F.array(*by_week), lambda before, at: F.when(gameweek == at + 1, found).otherwise(before)
+    """The calendar as it stood after every poll.
+
+    Each poll gets a row for every gameweek of the season. Its own gameweek has its own finding, and
+    each of the others looks back for the last one made.
+    """
+    findings = poll_summaries(polls.where(up_to(SEASON_GAMEWEEKS))).selectExpr(
+        *FETCH_ORDER, "gameweek AS polled", "struct(total, next_up, says_live) AS finding"
     )
-    seasons = look_back(findings, [], FETCH_ORDER, by_week).withColumn("season", with_own_poll)
-    position = _season_position(
-        F.get(F.array_compact("season.next_up"), 0), F.array_max("season.listed")
+    weekly = findings.distinct().withColumn("gameweek", F.explode(gameweek_series(SEASON_GAMEWEEKS)))
+    own = F.expr("if(gameweek = polled, finding, NULL)")
+    known = (
+        look_back(weekly, ["gameweek"], FETCH_ORDER, {"earlier": own})
+        .withColumn("known", F.coalesce(own, "earlier"))
+        .select(*FETCH_ORDER, "gameweek", "known.*")
     )
-    return seasons.withColumns(position).select("seq", "fetched_at", *position)
+    return _calendars(known, "seq", "fetched_at").drop("in_progress", "gap_horizon")
 
 
 def play_timeline(polls: DataFrame) -> DataFrame:

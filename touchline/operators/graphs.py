@@ -1,6 +1,7 @@
 """Iterative graph algorithms over DataFrames of links.
 
-Every step is materialized, so plans stay short and a lost executor costs at most that step.
+Their steps are materialized, so plans stay short and a lost executor costs at most one step. Joins
+then run between plain tables, where adaptive execution splits the links of a hub node by itself.
 """
 
 from collections.abc import Callable
@@ -8,16 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import or_zero
 from touchline.operators.frames import stack
-from touchline.operators.skew import spread_join
 from touchline.session import materialize
 
+_ITERATIONS_PER_STEP = 6
+
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in `column` by the one that it was merged into, if any."""
-    renamed = merges.toDF(column, "merged_into")
-    joined = spread_join(rows, renamed, column, "left")
+    joined = rows.join(merges.toDF(column, "merged_into"), column, "left")
     return joined.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
 
 
@@ -31,20 +31,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node
     merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a
-    constant factor on average, so even a long chain takes a logarithmic number of steps.
+    constant factor on average, so even a long chain takes a logarithmic number of steps. Each hash
+    function serves for two steps, in the second of which a hub swallows all its neighbours.
     """
     links = _simplified(links)
     steps = []
     while not links.isEmpty():
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(steps)), "neighbour"))
+        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(steps) // 2), "neighbour"))
         merges = materialize(neighbours.groupBy("node").agg(lowest.alias("component")))
         steps.append(merges)
         links = _simplified(_relabel(_relabel(links, "a", merges), "b", merges))
 
     labels = steps.pop() if steps else links.toDF("node", "component")
     for merges in reversed(steps):
-        labels = materialize(_relabel(merges, "component", labels))
+        labels = _relabel(merges, "component", labels)
     return labels
 
 
@@ -63,11 +64,12 @@ def breadth_first(seeds: DataFrame, expand: Callable[[DataFrame], DataFrame]) ->
             return reached
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of each `node` of the links (source, target, weight).
 
-    A node without outgoing links shares its score among all nodes. Iteration ends when the scores
-    move by less than `tolerance` in total; that movement shrinks at least by `damping` each time.
+    A node without outgoing links shares its score among all nodes. That share is measured once per
+    step of several iterations, which then run as one job. Iteration ends when a step moves the
+    scores by less than `tolerance` in total.
     """
     links = materialize(links)
     ends = links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, got, gave)")
@@ -79,22 +81,24 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     if not size:
         return nodes.withColumn("score", F.lit(0.0))
 
+    # A link of share 0 from each node to itself keeps the nodes that nothing flows into.
+    outgoing = links.withColumnRenamed("source", "node").join(nodes, "node")
+    shares = outgoing.selectExpr("node", "target", "weight / weight_out AS share")
+    shares = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
+    updated = F.max("even_share") + damping * F.sum(F.col("share") * score)
+    update = (updated.alias("score"), F.max("even_share").alias("even_share"))
+
     ranked, stranded, movement = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size, 1.0
     while movement >= tolerance:
-        rates = ranked.where(~dead_end).selectExpr("node AS source", "score / weight_out AS rate")
-        flows = links.join(rates, "source").selectExpr("target AS node", "weight * rate AS flow")
-        even_share = (1 - damping + damping * stranded) / size
-        ranked = materialize(
-            stack([ranked, flows])
-            .groupBy("node")
-            .agg(
-                F.max("weight_in").alias("weight_in"),
-                F.max("weight_out").alias("weight_out"),
-                (even_share + damping * or_zero(F.sum("flow"))).alias("score"),
-                F.max(score).alias("before"),
-            )
-        )
-        stranded, movement = ranked.agg(
-            F.sum(F.when(dead_end, score).otherwise(0.0)), F.sum(F.abs(score - F.col("before")))
+        scores = ranked.withColumn("even_share", F.lit((1 - damping + damping * stranded) / size))
+        for _ in range(_ITERATIONS_PER_STEP):
+            flows = shares.join(scores.hint("shuffle_hash"), "node")
+            scores = flows.groupBy("target").agg(*update).withColumnRenamed("target", "node")
+        step = materialize(ranked.withColumnRenamed("score", "before").join(scores, "node"))
+        total, stranded, movement = step.agg(
+            F.sum(score),
+            F.sum(F.when(dead_end, score).otherwise(0.0)) / F.sum(score),
+            F.sum(F.abs(score - F.col("before"))),
         ).first()
-    return ranked.drop("before")
+        ranked = step.withColumn("score", score / total).drop("before", "even_share")
+    return ranked

@@ -63,12 +63,11 @@ def _inherited(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
     """What a key brings into a slice from earlier ones. There are at most two rows per slice."""
-    if keys:
-        # Only the last key of a slice can run on into the next.
-        last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("key"))
-        sliced = sliced.join(F.broadcast(last_keys.select("key.*")), list(keys), "left_semi")
+    # Only the last key of a slice can run on into the next.
+    last_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("key"))
+    crossing = sliced.join(F.broadcast(last_keys.select("key.*")), list(keys), "left_semi")
     place = F.struct(*order)
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    summaries = crossing.groupBy("_slice", *keys).agg(
         F.count("*").alias("_rows"),
         *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in names),
     )

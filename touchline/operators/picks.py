@@ -4,16 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import lists
+from touchline.functions.numbers import or_zero
 from touchline.schemas import PLAYER_ALLOCATION
 
 SQUAD_KEY = ["manager_id", "gameweek"]
 
 
-def _fetched_slots() -> Column:
-    pairs = F.arrays_zip("players", "positions")
-    return pairs.cast("array<struct<player_id: bigint, squad_position: bigint>>")
-
-
 def _first_flagged(flag: str) -> Column:
     return lists.first_item(F.filter("picks", lambda pick: pick[flag])["element"])
 
@@ -40,14 +36,17 @@ def squad_records(good_picks: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def slot_rows(squads: DataFrame) -> DataFrame:
-    """Rows for the picks table, from squads with a list of `slots`."""
-    return squads.select(*SQUAD_KEY, F.inline("slots")).select(PLAYER_ALLOCATION.columns)
-
-
 def allocation_rows(latest_picks: DataFrame) -> DataFrame:
     """Rows for the picks table, one per listed pick, bench and repeats included."""
-    return slot_rows(latest_picks.withColumn("slots", _fetched_slots()))
+    listed = latest_picks.selectExpr(
+        *SQUAD_KEY, "inline(arrays_zip(players, positions)) AS (player_id, squad_position)"
+    )
+    return listed.na.fill(0).select(PLAYER_ALLOCATION.columns)
+
+
+def _slot(player: Column | str, position: Column | str) -> Column:
+    # Spark compares lists of texts through a hash set, but lists of structs pair by pair.
+    return F.concat_ws(":", or_zero(player), or_zero(position))
 
 
 def merge_squads(allocation: DataFrame, latest_picks: DataFrame) -> DataFrame:
@@ -56,27 +55,34 @@ def merge_squads(allocation: DataFrame, latest_picks: DataFrame) -> DataFrame:
     A squad here is a set of (player, position) pairs, so the pool of players bounds its size
     however often it was stored. An empty fetched squad deletes the stored one.
     """
-    slot = F.struct("player_id", "squad_position")
-    stored = allocation.groupBy(*SQUAD_KEY).agg(F.collect_set(slot).alias("stored"))
-    fresh = latest_picks.select(*SQUAD_KEY, F.array_distinct(_fetched_slots()).alias("fresh"))
-    before, after = lists.or_empty("stored"), F.coalesce("fresh", "stored")
+    stored_slots = F.collect_set(_slot("player_id", "squad_position"))
+    fresh_slots = lists.or_empty(F.array_distinct(F.zip_with("players", "positions", _slot)))
+    stored = allocation.groupBy(*SQUAD_KEY).agg(stored_slots.alias("stored"))
+    fresh = latest_picks.select(*SQUAD_KEY, fresh_slots.alias("fresh"))
+
+    picks, stayed = F.col("picks"), F.col("stayed")
     compared = (
         stored.join(fresh, SQUAD_KEY, "full")
-        .where(F.isnotnull("stored") | (lists.length("fresh") > 0))
-        .withColumns(
-            {
-                "slots": after,
-                "picks": lists.length(after),
-                "added": lists.length(F.array_except(after, before)),
-                "removed": lists.length(F.array_except(before, after)),
-            }
-        )
+        .where("stored IS NOT NULL OR size(fresh) > 0")
+        .withColumn("slots", F.coalesce("fresh", "stored"))
+        .withColumn("picks", lists.length("slots"))
+        .withColumn("stayed", lists.length(F.array_intersect("stored", "slots")))
+        .withColumns({"added": picks - stayed, "removed": lists.length("stored") - stayed})
     )
     action = (
         F.when(F.isnull("fresh"), "kept")
         .when(F.isnull("stored"), "inserted")
-        .when(F.col("picks") == 0, "deleted")
+        .when(picks == 0, "deleted")
         .when(F.col("added") + F.col("removed") == 0, "unchanged")
         .otherwise("replaced")
     )
     return compared.select(*SQUAD_KEY, action.alias("action"), "picks", "added", "removed", "slots")
+
+
+def merged_rows(merged_squads: DataFrame) -> DataFrame:
+    """Rows for the picks table, from the result of `merge_squads`."""
+    return merged_squads.selectExpr(*SQUAD_KEY, "explode(slots) AS slot").selectExpr(
+        "bigint(substring_index(slot, ':', 1)) AS player_id",
+        *SQUAD_KEY,
+        "bigint(substring_index(slot, ':', -1)) AS squad_position",
+    )

@@ -57,12 +57,13 @@ def _play(
     seasons: DataFrame, gameweeks: list[int], with_total: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     rating = F.col("rating")
+    stake = F.when(F.isnotnull("game"), rating)
+    opposition = (F.col("total") - rating) / F.col("game.opponents")
+    expected = 1 / (1 + F.pow(10.0, (opposition - rating) / RATING_SCALE))
+    updated = F.coalesce(rating + K_FACTOR * (F.col("game.actual") - expected), rating)
+
     rated = seasons.withColumn("rating", F.lit(INITIAL_RATING))
     for gameweek in gameweeks:
-        game = F.col("games")[gameweek]
-        opposition = (F.col("total") - rating) / game["opponents"]
-        expected = 1 / (1 + F.pow(10.0, (opposition - rating) / RATING_SCALE))
-        updated = F.coalesce(rating + K_FACTOR * (game["actual"] - expected), rating)
-        totalled = with_total(rated, F.when(game.isNotNull(), rating))
-        rated = totalled.select(*seasons.columns, updated.alias("rating"))
+        playing = with_total(rated.selectExpr("*", f"games[{gameweek}] AS game"), stake)
+        rated = playing.select(*seasons.columns, updated.alias("rating"))
     return rated

@@ -1,5 +1,6 @@
 """The first step of every load: parse responses once, quarantine the bad, keep the latest good."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,8 +41,8 @@ class Latest:
 
 def _labelled(rows: DataFrame, resource: Resource) -> DataFrame:
     """Add the resource's name, and as nulls the request columns that it does not have."""
-    absent = {c: F.lit(None).cast("bigint") for c in REQUEST_COLUMNS if c not in resource.key}
-    return rows.withColumns({"resource": F.lit(resource.name), **absent})
+    absent = (f"bigint(NULL) AS {name}" for name in REQUEST_COLUMNS if name not in resource.key)
+    return rows.selectExpr("*", f"'{resource.name}' AS resource", *absent)
 
 
 def screened(decoded: DataFrame, resource: Resource) -> DataFrame:
@@ -49,17 +50,26 @@ def screened(decoded: DataFrame, resource: Resource) -> DataFrame:
 
     A bad response keeps its body. A good one keeps its content, in a column named for the resource.
     """
-    is_good = F.isnull("reason")
-    return _labelled(decoded, resource).select(
+    return _labelled(decoded, resource).selectExpr(
         *REQUEST_KEY,
         *FETCH_ORDER,
         "status",
         "reason",
-        F.when(~is_good, F.col("body")).alias("body"),
-        F.when(is_good, F.struct(*resource.stored)).alias(resource.name),
+        "if(reason IS NULL, NULL, body) AS body",
+        f"if(reason IS NULL, struct({', '.join(resource.stored)}), NULL) AS {resource.name}",
     )
 
 
+def _all_screened(landing: TableFolder, resources: Iterable[Resource]) -> DataFrame:
+    return stack(screened(read_decoded(landing, resource), resource) for resource in resources)
+
+
+def quarantine(responses: DataFrame, change: Change) -> None:
+    """Add the bad ones among screened responses to the quarantine, each once."""
+    failures = responses.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns)
+    change.append_missing(QUARANTINE, failures.distinct())
+
+
 def sort_out(responses: DataFrame, change: Change) -> Latest:
     """Quarantine the bad ones among screened responses, and return the latest good ones.
 
@@ -75,15 +85,13 @@ def sort_out(responses: DataFrame, change: Change) -> Latest:
 
 def take_in(landing: TableFolder, change: Change, *resources: Resource) -> Latest:
     """Sort out everything that has landed for the given resources, in one pass."""
-    return sort_out(stack(screened(read_decoded(landing, r), r) for r in resources), change)
+    return sort_out(_all_screened(landing, resources), change)
 
 
 def quarantine_failures(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     """Add every bad response, with its body and the reason, to the quarantine, and return that."""
-    decoded = (_labelled(read_decoded(landing, r), r) for r in ALL_RESOURCES)
-    failures = stack(rows.select(QUARANTINE.columns) for rows in decoded)
     with warehouse.change() as change:
-        change.append_missing(QUARANTINE, failures.where(F.isnotnull("reason")).distinct())
+        quarantine(_all_screened(landing, ALL_RESOURCES), change)
     return change.read(QUARANTINE)
 
 
@@ -92,18 +100,18 @@ def compact_responses(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
 
     The winners are chosen on narrow columns, so a body is shuffled at most once.
     """
-    decoded = (_labelled(read_decoded(landing, r), r) for r in ALL_RESOURCES)
-    fetches = stack(rows.select(*REQUEST_KEY, *FETCH_ORDER, "reason") for rows in decoded)
     winners = materialize(
-        fetches.where(F.isnull("reason"))
-        .distinct()
+        _all_screened(landing, ALL_RESOURCES)
+        .where("reason IS NULL")
         .groupBy(*REQUEST_KEY)
-        .agg(F.max(F.struct(*FETCH_ORDER)).alias("newest"), F.count("*").alias("versions"))
+        .agg(
+            F.max(F.struct(*FETCH_ORDER)).alias("newest"), F.count_distinct("seq").alias("versions")
+        )
         .select(*REQUEST_KEY, "newest.*", "versions")
     )
     landed = stack(_labelled(landing.read(r.table), r) for r in ALL_RESOURCES)
-    bodies = landed.where("status = 200").groupBy("resource", "seq").agg(F.first("body").alias("body"))
-    chosen = bodies.join(winners, ["resource", "seq"])
+    answered = landed.where("status = 200").select("resource", "seq", "body")
+    chosen = answered.dropDuplicates(["resource", "seq"]).join(winners, ["resource", "seq"])
     with warehouse.change() as change:
         change.replace(COMPACTED_RESPONSES, chosen.withColumn("body_bytes", F.octet_length("body")))
     return change.read(COMPACTED_RESPONSES)

@@ -149,7 +149,7 @@ def merge_squads(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
         fresh = of_registered(take_in(landing, change, PICKS)[PICKS], change.read(LEAGUE_MEMBER))
         merged = materialize(picks.merge_squads(change.read(PLAYER_ALLOCATION), fresh))
         changed = merged.where(~F.col("action").isin("kept", "unchanged"))
-        change.replace_gameweeks(PLAYER_ALLOCATION, picks.slot_rows(merged), changed)
+        change.replace_gameweeks(PLAYER_ALLOCATION, picks.merged_rows(merged), changed)
     return merged.drop("slots")
 
 

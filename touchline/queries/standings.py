@@ -84,8 +84,7 @@ def squad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def owned_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the squad totals: every pick with its player's statistics that gameweek."""
     data = TableFolder(spark, data_dir)
-    credited = players.owned_player_stats(data.read(PLAYER_ALLOCATION), data.read(PLAYER_STATS))
-    return credited.select(*PLAYER_ALLOCATION.columns, *players.SQUAD_MEASURES)
+    return players.owned_player_stats(data.read(PLAYER_ALLOCATION), data.read(PLAYER_STATS))
 
 
 def gameweek_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # A refresh generates more classes than the default cache holds, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (

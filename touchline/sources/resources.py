@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions.lists import first_item, or_empty, zero_filled
+from touchline.functions.lists import or_empty
 from touchline.functions.text import instant
 
 REQUEST_COLUMNS = ("manager_id", "league_id", "gameweek")
@@ -28,40 +29,52 @@ class Resource:
         shape: The document's top-level fields as DDL. Times are declared as text, because Spark
             would take numbers and partial dates for timestamps.
         stored: The decoded columns that the stored tables are built from.
-        shortcuts: Narrow columns derived from the document, so that jobs need not shuffle it whole.
+        shortcuts: SQL for narrow columns of the document, so that jobs need not shuffle it whole.
         times: Lists the texts in the document that must be RFC 3339 times.
         bare_list: If the document is a list rather than an object, its field name in `shape`.
+        unusable: SQL for the reason, if any, why a well-formed document is of no use.
     """
 
     name: str
     table: schemas.Table
     shape: str
     stored: tuple[str, ...]
-    shortcuts: Callable[[], dict[str, Column]] = dict
+    shortcuts: tuple[str, ...] = ()
     times: Callable[[Column], Column] | None = None
     bare_list: str | None = None
+    unusable: str = "NULL"
 
     @property
     def key(self) -> list[str]:
         """The columns that say what was asked for."""
         return [column for column in REQUEST_COLUMNS if column in self.table.columns]
 
-    def parse(self, body: Column) -> Column:
-        """The body as a struct, which is only meaningful where `is_sound` holds."""
+    @cached_property
+    def document(self) -> Column:
+        """The parsed body of a response; null if the fetch failed or the body is blank."""
+        body = F.expr(r"if(status = 200 AND btrim(body, ' \t\n\r') != '', body, NULL)")
         if self.bare_list:
             # Spark reports a wrongly typed value only for documents that are objects.
             body = F.concat(F.lit(f'{{"{self.bare_list}":'), body, F.lit("}"))
         return F.from_json(body, f"{self.shape}, {_MALFORMED} string", _STRICT_JSON)
 
-    def is_sound(self, document: Column) -> Column:
-        """Whether the parsed body was JSON of this shape, with every value of its declared type."""
-        sound = document.isNotNull() & document[_MALFORMED].isNull()
+    @cached_property
+    def reason(self) -> Column:
+        """Why a response is bad, judged by its `status` and `document`; null if it is good."""
+        document = F.col("document")
+        undecodable = document[_MALFORMED].isNotNull()
         if self.bare_list:
-            sound &= document[self.bare_list].isNotNull()
+            undecodable |= document[self.bare_list].isNull()
         if self.times:
             texts = or_empty(self.times(document))
-            sound &= F.forall(texts, lambda text: text.isNull() | instant(text).isNotNull())
-        return sound
+            undecodable |= F.exists(texts, lambda text: text.isNotNull() & instant(text).isNull())
+        return (
+            F.when(F.isnull("status"), "no_answer")
+            .when(F.col("status") != 200, "http_error")
+            .when(document.isNull(), "empty_body")
+            .when(undecodable, "undecodable")
+            .otherwise(F.expr(self.unusable))
+        )
 
 
 # The shapes below hold the service's own field names.
@@ -78,7 +91,10 @@ ENTRIES = Resource(
             region_code_short: string, region_code_long: string, started_event: bigint,
             transactions_event: bigint, transactions_total: bigint>""",
     stored=("entry", "history", "first_league"),
-    shortcuts=lambda: {"first_league": first_item(F.col("entry.league_set"))},
+    shortcuts=(
+        "if(size(entry.league_set) > 0, coalesce(entry.league_set[0], 0), NULL) AS first_league",
+    ),
+    unusable="if(first_league IS NULL, 'no_league', NULL)",
 )
 
 LEAGUES = Resource(
@@ -109,10 +125,7 @@ PICKS = Resource(
             is_vice_captain: boolean, multiplier: bigint>>,
         subs array<string>""",
     stored=("players", "positions"),
-    shortcuts=lambda: {
-        "players": zero_filled("picks.element"),
-        "positions": zero_filled("picks.position"),
-    },
+    shortcuts=("picks.element AS players", "picks.position AS positions"),
 )
 
 FIXTURES = Resource(

@@ -9,43 +9,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sources.folder import TableFolder
-from touchline.sources.resources import ENTRIES, Resource
+from touchline.sources.folder import Tables
+from touchline.sources.resources import Resource
 
 FETCH_ORDER = ("fetched_at", "seq")
 
 
 def decode(responses: DataFrame, resource: Resource) -> DataFrame:
     """Add the document's fields, its shortcuts, and a `reason` that is null for good responses."""
-    status, body, document = F.col("status"), F.col("body"), F.col("document")
-    reason = (
-        F.when(status.isNull(), "no_answer")
-        .when(status != 200, "http_error")
-        .when(body.isNull() | ~body.rlike(r"[^ \t\n\r]"), "empty_body")
-        .when(~resource.is_sound(document), "undecodable")
-    )
-    if resource is ENTRIES:
-        reason = reason.when(F.col("first_league").isNull(), "no_league")
     # Spark copies a projected expression into each filter that it pushes down, and would parse
     # every body several times. Filters cannot pass below a generator, so this parses it once.
-    parsed_once = F.explode(F.array(resource.parse(F.when(status == 200, body))))
-    return (
-        responses.withColumn("document", parsed_once)
-        .select("*", "document.*")
-        .withColumns(resource.shortcuts())
-        .withColumn("reason", reason)
-        .drop("document")
-    )
+    parsed = responses.withColumn("document", F.explode(F.array(resource.document)))
+    opened = parsed.selectExpr("*", "document.*").selectExpr("*", *resource.shortcuts)
+    return opened.withColumn("reason", resource.reason).drop("document")
 
 
-def read_decoded(landing: TableFolder, resource: Resource) -> DataFrame:
+def read_decoded(landing: Tables, resource: Resource) -> DataFrame:
     """All landed responses of a resource, decoded.
 
-    JSON compresses so well that a table with hours of fetches can be a single split. Only a table
-    with fewer splits than there are cores is spread out before it is parsed.
+    JSON compresses so well that a table can be one split and still take long to parse. Only a
+    table with far fewer splits than there are cores is spread out first.
     """
     responses = landing.read(resource.table)
-    cores = landing.spark.sparkContext.defaultParallelism
+    cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() < cores / 2:
         responses = responses.repartition(cores)
     return decode(responses, resource)
@@ -62,16 +48,16 @@ def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     As an aggregate, this reduces a much-fetched key to one row per task before the shuffle.
     """
-    values = F.struct(*(column for column in rows.columns if column not in key))
-    chosen = rows.groupBy(*key).agg(F.max_by(values, F.struct(*FETCH_ORDER)).alias("newest"))
-    return chosen.select(*key, "newest.*")
+    values = ", ".join(column for column in rows.columns if column not in key)
+    last_fetched = F.expr(f"max_by(struct({values}), struct(fetched_at, seq)) AS newest")
+    return rows.groupBy(*key).agg(last_fetched).selectExpr(*key, "newest.*")
 
 
-def read_good(landing: TableFolder, resource: Resource, *columns: Column | str) -> DataFrame:
+def read_good(landing: Tables, resource: Resource, *columns: Column | str) -> DataFrame:
     """Every good response that has landed, old versions and repeated deliveries included."""
     return good(read_decoded(landing, resource), resource, *columns)
 
 
-def read_latest(landing: TableFolder, resource: Resource, *columns: Column | str) -> DataFrame:
+def read_latest(landing: Tables, resource: Resource, *columns: Column | str) -> DataFrame:
     """The latest good response of each request key. A newer bad response changes nothing."""
     return newest(read_good(landing, resource, *columns), resource.key)

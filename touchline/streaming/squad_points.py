@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.frames import stack
 from touchline.operators.picks import SQUAD_KEY
-from touchline.operators.players import PLAYER_WEEK, SQUAD_MEASURES, player_records
+from touchline.operators.players import SQUAD_MEASURES, join_player_week, player_records
 from touchline.plans.intake import screened, sort_out
 from touchline.schemas import PLAYER_ALLOCATION, flat_table
 from touchline.session import concurrently, materialize
@@ -72,7 +72,7 @@ def _movements(allocation: DataFrame, before: DataFrame, after: DataFrame) -> Da
     sign = F.col("sign")
     signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
     return (
-        allocation.join(signed, PLAYER_WEEK)
+        join_player_week(allocation, signed)
         .groupBy(*SQUAD_KEY)
         .agg(
             F.expr("(min(sign) + max(sign)) DIV 2").alias("weeks"),

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.history import history_rows
 from touchline.operators.picks import SQUAD_KEY, squad_listing
-from touchline.plans.intake import screened, sort_out
-from touchline.schemas import MANAGER_HISTORY, QUARANTINE, Table, flat_table
+from touchline.plans.intake import quarantine, screened, sort_out
+from touchline.schemas import MANAGER_HISTORY, Table, flat_table
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, PICKS
@@ -62,8 +62,7 @@ def track_history(
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         batch = materialize(batch)
-        failures = batch.where("reason IS NOT NULL").select(QUARANTINE.columns)
-        change.append_missing(QUARANTINE, failures.distinct())
+        quarantine(batch, change)
         entries = batch.where("reason IS NULL").select("manager_id", *FETCH_ORDER, "entry.history")
         _upsert_newest(change, LATEST_HISTORY, history_rows(entries, *FETCH_ORDER))
 
