@@ -43,7 +43,7 @@ _TEXTS = [
     "null",
 ]
 _TIMES = ["2025-08-01T10:00:00Z", "2025-08-01T10:00:00.123456+05:30", "2025-12-31T23:59:59-08:00"]
-_TYPED = [None, "", " 3", "3 ", "3\n", "3.0", "1e3", "３", "abc", "+", "9" * 20, "-" + "9" * 20, "404"]
+_TYPED = [None, "", " 3", "3 ", "3\n", "3.0", "1e3", "３", "abc", "+", "404", "9" * 20, f"-{2**64}"]
 _BROKEN_BODIES = [None, "", " \r\n\t", "<html>", '"text"', "null", "7", "\f"]
 
 
@@ -59,7 +59,9 @@ class AwkwardSeason:
         return {
             schemas.ENTRY_RESPONSES: self._responses(self._entry, manager_id=MANAGERS),
             schemas.LEAGUE_RESPONSES: self._responses(self._league, league_id=LEAGUES),
-            schemas.PICKS_RESPONSES: self._responses(self._picks, manager_id=MANAGERS, gameweek=weeks),
+            schemas.PICKS_RESPONSES: self._responses(
+                self._picks, manager_id=MANAGERS, gameweek=weeks
+            ),
             schemas.FIXTURE_RESPONSES: self._polls(weeks),
             schemas.LIVE_RESPONSES: self._responses(self._live, gameweek=weeks),
             schemas.REPORT_REQUESTS: [self._request(number) for number in range(-2, 40)],
@@ -116,8 +118,9 @@ class AwkwardSeason:
         rows = [self._row(schemas.PLAYER_ALLOCATION) for _ in range(40)]
         for manager in self._random.sample(MANAGERS, len(MANAGERS) - 3):
             size = self._random.choice([2, 3, 5, 11, 12, 15, 15])
+            favourites = PLAYERS[-size - 2 :]
             for week in [0, *GAMEWEEKS]:
-                players = self._random.sample(PLAYERS[-size - 2 :], size if self._chance(0.9) else 0)
+                players = self._random.sample(favourites, size if self._chance(0.9) else 0)
                 key = {"manager_id": manager, "gameweek": week}
                 rows += [key | {"player_id": p, "squad_position": n} for n, p in enumerate(players)]
         return self._repeated(rows)

@@ -73,11 +73,12 @@ def response(seq: int, body: object, second: float | None = None, **columns: int
     return {"seq": seq, "fetched_at": fetched_at, "status": 200, "body": text, **columns}
 
 
-def profile(leagues: list, points: Mapping[int, int] | None = None, **fields: object) -> dict:
+def profile(leagues: list, points: Mapping[int, int] | None = None) -> dict:
     """The body of a profile whose history has the given points per gameweek."""
     history = [{"event": week, "points": scored} for week, scored in (points or {}).items()]
     overall = sum(item["points"] for item in history)
-    return {"entry": {"league_set": leagues, "overall_points": overall, **fields}, "history": history}
+    entry = {"league_set": leagues, "overall_points": overall}
+    return {"entry": entry, "history": history}
 
 
 def squad(*players: int) -> dict:

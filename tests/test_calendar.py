@@ -13,6 +13,7 @@ def polls(spark, *states: tuple[int, str]):
     return good(decode(frame(spark, FIXTURES.table, rows), FIXTURES), FIXTURES)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("first", "second", "expected"),
     [

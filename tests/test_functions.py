@@ -15,7 +15,7 @@ def evaluate(spark, texts, expression):
 
 
 def test_typed_ids_are_read_strictly(spark):
-    parsed = {"7": 7, "+7": 7, "007": 7, "-7": -7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    parsed = {"7": 7, "+7": 7, "007": 7, "-7": -7} | {str(n): n for n in (2**63 - 1, -(2**63))}
     faults = {
         None: "empty",
         "": "empty",
@@ -33,13 +33,15 @@ def test_times_need_a_full_date_and_an_offset(spark):
         "2025-08-01t00:00:01z": at(1),
         "2025-08-01T05:30:00.250000999+05:30": at(0.25),
         "2025-07-31T16:00:00-08:00": at(0),
-        **dict.fromkeys(["2025-08-01", "2025-08-01T00:00:00", "2025-02-30T00:00:00Z", "17", "", None]),
+        **dict.fromkeys(["2025-08-01", "2025-08-01T00:00:00", "2025-02-30T00:00:00Z"]),
+        **dict.fromkeys(["17", "", None]),
     }
     assert evaluate(spark, expected, instant(F.col("text"))) == expected
 
 
 def test_malformed_indexes_count_zero(spark):
-    expected = {"12.4": Decimal("12.4"), "-3": -3} | dict.fromkeys(["", None, "1.25", "1\n", "+1"], 0)
+    expected = {"12.4": Decimal("12.4"), "-3": -3}
+    expected |= dict.fromkeys(["", None, "1.25", "1\n", "+1"], 0)
     assert evaluate(spark, expected, index_value("text")) == expected
 
 

@@ -52,7 +52,8 @@ def assert_page_rank(found, weights):
     matrix = np.array([[weights.get((a, b), 0) for b in nodes] for a in nodes])
     outflow = np.where(matrix.any(axis=1, keepdims=True), matrix, 1)
     walk = outflow / outflow.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk.T, np.full(len(nodes), 0.15 / len(nodes)))
+    size = len(nodes)
+    scores = np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.full(size, 0.15 / size))
     rows = tuples(found)
     assert [row[:3] for row in rows] == list(zip(nodes, matrix.sum(0), matrix.sum(1), strict=True))
     assert [row[3] for row in rows] == pytest.approx(scores, abs=1e-9)

@@ -1,6 +1,7 @@
 """What the batch jobs leave in the warehouse. Damaged files here are made up for the tests."""
 
 import json
+from contextlib import contextmanager
 
 import pytest
 
@@ -26,7 +27,7 @@ from touchline.sources.folder import TableFolder
 from touchline.sources.stats_files import FILE_NAME
 from touchline.sources.warehouse import Change, Warehouse
 
-WRITTEN_TABLES = (*schemas.STORED_TABLES, schemas.QUARANTINE, schemas.REJECTED_IDS, schemas.STANDINGS)
+WRITTEN = (*schemas.STORED_TABLES, schemas.QUARANTINE, schemas.REJECTED_IDS, schemas.STANDINGS)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,25 @@ def season(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("season"), AwkwardSeason(0).tables())
 
 
+class StoppingWarehouse(Warehouse):
+    """The same warehouse, but a job is interrupted when it is about to write the given table."""
+
+    def __init__(self, warehouse, table):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._table = table
+
+    @contextmanager
+    def change(self):
+        def new_folder(name):
+            if name == self._table.name:
+                raise InterruptedError
+            return Change.new_folder(change, name)
+
+        with super().change() as change:
+            change.new_folder = new_folder
+            yield change
+
+
 def started_from(spark, folder):
     landing = TableFolder(spark, str(folder))
     return landing, Warehouse.scratch(landing)
@@ -41,9 +61,10 @@ def started_from(spark, folder):
 
 def contents(warehouse):
     tables = warehouse.snapshot()
-    return concurrently(tables.spark, *(lambda t=t: tuples(tables.read(t)) for t in WRITTEN_TABLES))
+    return concurrently(tables.spark, *(lambda t=t: tuples(tables.read(t)) for t in WRITTEN))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job",
     [
@@ -65,22 +86,16 @@ def test_a_second_run_changes_nothing(spark, season, job):
     assert untouched != after_one_run == contents(warehouse)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [(refresh.refresh, schemas.STANDINGS), (onboarding.register_leagues, schemas.LEAGUE_MEMBER)],
 )
 def test_a_job_stopped_midway_shows_nothing_and_can_run_again(spark, season, job, last_table):
     landing, warehouse = started_from(spark, season)
-    before, new_folder = warehouse.snapshot(), Change.new_folder
-
-    def stop_at_last_table(change, name):
-        if name == last_table.name:
-            raise InterruptedError
-        return new_folder(change, name)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Change, "new_folder", stop_at_last_table)
-        job(landing, warehouse)
+    before = warehouse.snapshot()
+    with pytest.raises(InterruptedError):
+        job(landing, StoppingWarehouse(warehouse, last_table))
     assert warehouse.snapshot().manifest == before.manifest
     job(landing, warehouse)
     assert warehouse.read(last_table).count() > before.read(last_table).count()
@@ -104,7 +119,9 @@ def test_a_stored_league_adds_nobody_and_leaves_the_picks_alone(spark, tmp_path)
         schemas.PLAYER_ALLOCATION: picks_of(1, 1, [5]),
         schemas.REPORT_REQUESTS: [{"manager_ids": ["2"]}],
         schemas.LEAGUE_RESPONSES: [response(1, seats, league_id=10)],
-        schemas.ENTRY_RESPONSES: [response(m, profile([10], {1: 30}), manager_id=m) for m in (1, 2)],
+        schemas.ENTRY_RESPONSES: [
+            response(manager, profile([10], {1: 30}), manager_id=manager) for manager in (1, 2)
+        ],
     }
     outcome = onboarding.onboard(*started_from(spark, write_tables(tmp_path, tables)))
     assert tuples(outcome.summary()) == []
@@ -112,6 +129,7 @@ def test_a_stored_league_adds_nobody_and_leaves_the_picks_alone(spark, tmp_path)
     assert tuples(outcome.tables.read(schemas.MANAGER_HISTORY), "manager_id", "points") == [(1, 30)]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("third_week", "stored", "on_conflict", "expected"),
     [
@@ -131,20 +149,24 @@ def test_sync_merges_everything_only_during_play_or_on_first_load(
         schemas.ENTRY_RESPONSES: [response(1, profile([10], {3: 5, 2: 20, 1: 47}), manager_id=1)],
         schemas.FIXTURE_RESPONSES: [response(1, fixtures(3, third_week), gameweek=3)],
     }
-    landing, warehouse = started_from(spark, write_tables(tmp_path, tables))
+    folder = write_tables(tmp_path / f"{third_week}-{stored}-{on_conflict}", tables)
+    landing, warehouse = started_from(spark, folder)
     synced = loads.sync_history(landing, warehouse, on_conflict)
     assert tuples(synced, "gameweek", "points", "action") == expected
     assert_same_rows(warehouse.read(schemas.MANAGER_HISTORY), synced.drop("action"))
 
 
 def test_merging_replaces_whole_squads(spark, tmp_path):
-    def fetched(seq, week, *players):
-        return response(seq, squad(*players), manager_id=1, gameweek=week)
+    def fetched(first_seq, squads):
+        return [
+            response(first_seq + week, squad(*players), manager_id=1, gameweek=week)
+            for week, players in squads.items()
+        ]
 
     tables = {
         schemas.LEAGUE_MEMBER: [{"manager_id": 1}],
-        schemas.PLAYER_ALLOCATION: [p for week in (1, 2, 2, 3, 4) for p in picks_of(1, week, [5, 6])],
-        schemas.PICKS_RESPONSES: [fetched(1, 2, 5, 6), fetched(2, 3, 5, 7), fetched(3, 4), fetched(4, 5, 8)],
+        schemas.PLAYER_ALLOCATION: [p for w in (1, 2, 2, 3, 4) for p in picks_of(1, w, [5, 6])],
+        schemas.PICKS_RESPONSES: fetched(0, {2: [5, 6], 3: [5, 7], 4: [], 5: [8]}),
     }
     landing, warehouse = started_from(spark, write_tables(tmp_path, tables))
     assert [row[2:] for row in tuples(loads.merge_squads(landing, warehouse))] == [
@@ -154,7 +176,7 @@ def test_merging_replaces_whole_squads(spark, tmp_path):
         ("deleted", 0, 0, 2),
         ("inserted", 1, 1, 0),
     ]
-    land(tmp_path, schemas.PICKS_RESPONSES, [fetched(5, 2, 9), fetched(6, 5)])
+    land(tmp_path, schemas.PICKS_RESPONSES, fetched(10, {2: [9], 5: []}))
     loads.merge_squads(landing, warehouse)
     picks = tuples(warehouse.read(schemas.PLAYER_ALLOCATION), "gameweek", "player_id")
     assert picks == [(1, 5), (1, 6), (2, 9), (3, 5), (3, 7)]
@@ -191,7 +213,8 @@ def test_tables_come_back_from_the_database_unchanged(spark, season):
     publishing.publish(tables, database, "append")
     database.append(schemas.MANAGER, tables.read(schemas.MANAGER))
     differing = publishing.compare(tables, database).where("NOT identical")
-    assert tuples(differing.selectExpr("table_name", "database_rows / source_rows")) == [("manager", 2)]
+    copies = differing.selectExpr("table_name", "database_rows / source_rows")
+    assert tuples(copies) == [("manager", 2)]
 
     in_parallel = Database(spark, database.url, connections=3)
     publishing.publish(tables, in_parallel, "replace")

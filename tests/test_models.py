@@ -146,6 +146,7 @@ def test_recommendations_ignore_the_held_out_picks(spark):
     assert_same_rows(*map(recommendations.recommend, careers))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("query", "weeks", "rows"),
     [
@@ -171,6 +172,7 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, query, weeks, rows):
         PLAYER_ALLOCATION: [pick for week in season for pick in picks_of(1, week, [7, 8])],
         PLAYER_STATS: [{"player_id": 7, "gameweek": week} for week in season],
     }
-    result = tuples(query(spark, str(write_tables(tmp_path, tables))))
+    folder = write_tables(tmp_path / f"{query.__name__}-{weeks}", tables)
+    result = tuples(query(spark, str(folder)))
     assert len(result) == rows
     assert all(math.isfinite(cell) for row in result for cell in row)

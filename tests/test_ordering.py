@@ -42,7 +42,8 @@ def test_look_back(spark, keyed_values):
         counts[key] = counts.get(key, 0) + 1
         expected.append((time, counts[key], last.get(key)))
         last[key] = last.get(key) if value is None else value
-    found = look_back(numbers(spark, "key time value", rows), ["key"], ["time"], {"was": F.col("value")})
+    timeline = numbers(spark, "key time value", rows)
+    found = look_back(timeline, ["key"], ["time"], {"was": F.col("value")})
     assert tuples(found, "time", "position", "was") == expected
 
 

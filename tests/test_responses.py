@@ -63,7 +63,8 @@ def test_bodies_are_checked_against_their_shape(spark, resource):
 
 
 def test_the_status_is_judged_before_the_body(spark):
-    rows = [response(1, "{}", status=None), response(2, "{}", status=503), response(3, "", status=404)]
+    answers = [(1, None, "{}"), (2, 503, "{}"), (3, 404, "")]
+    rows = [response(seq, body, status=status) for seq, status, body in answers]
     decoded = decode(frame(spark, PICKS.table, rows), PICKS).select("seq", "reason")
     assert tuples(decoded) == [(1, "no_answer"), (2, "http_error"), (3, "http_error")]
 

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import chain, combinations, product
 
 import pyarrow as pa
 import pytest
@@ -12,6 +12,7 @@ from touchline.operators.similarity import similar_squads
 from touchline.schemas import PLAYER_ALLOCATION
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2), Fraction(1)], ids=str)
 def test_similar_squads_finds_every_pair_at_every_size(spark, threshold):
     chance, squads = random.Random(7), []
@@ -34,13 +35,14 @@ def test_similar_squads_finds_every_pair_at_every_size(spark, threshold):
     assert tuples(found) == expected
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("max_cells", [MAX_CELLS, 50])
 def test_count_together_against_brute_force(spark, max_cells):
     chance, ids = random.Random(2), [-(2**63), 0, 2**53, 2**53 + 1, *range(1, 20)]
     lists = {side: [chance.sample(ids, chance.randint(0, 9)) for _ in range(80)] for side in "xy"}
     rows = spark.createDataFrame(pa.table(lists))
     for right in "xy":
-        pairs = (pair for row in zip(lists["x"], lists[right], strict=True) for pair in product(*row))
+        pairs = chain.from_iterable(map(product, lists["x"], lists[right]))
         expected = Counter((a, b) for a, b in pairs if right == "y" or a <= b)
         found = count_together(rows, "x", right, max_cells)
         assert tuples(found) == sorted((*pair, count) for pair, count in expected.items())

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from tests.support import frame, picks_of, tuples
 from touchline.operators.sketches import player_reach, score_percentiles
@@ -33,7 +34,7 @@ def test_percentiles_are_scores_of_nearly_the_right_rank(spark):
     ]
     rows = tuples(score_percentiles(frame(spark, MANAGER_HISTORY, history)))
 
-    assert [row[:2] for row in rows] == [(w, p) for w in (1, 2, 3) for p in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in rows] == list(product((1, 2, 3), (10, 25, 50, 75, 90, 99)))
     for week, percent, managers, points in rows:
         scores, slack = weeks[week], 0.005 * managers + 1
         assert managers == len(scores)

@@ -86,7 +86,10 @@ def data(spark, tmp_path_factory):
         ],
         schemas.PLAYER_ALLOCATION: named(schemas.PLAYER_ALLOCATION, PICKS),
         schemas.PLAYER_STATS: named(schemas.PLAYER_STATS, STATS),
-        schemas.ENTRY_RESPONSES: [response(m[0], profile([m[-1]]), manager_id=m[0]) for m in MANAGERS],
+        schemas.ENTRY_RESPONSES: [
+            response(manager, profile([league]), manager_id=manager)
+            for manager, *_, league in MANAGERS
+        ],
         schemas.REPORT_REQUESTS: [{"request_id": n, "manager_ids": t} for n, t in enumerate(typed)],
     }
     return TableFolder(spark, str(write_tables(tmp_path_factory.mktemp("report"), tables)))

@@ -59,11 +59,12 @@ def run_in_instalments(spark, folder, catch_up, streamed=schemas.LANDED_TABLES):
     return warehouse
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_ends_at_the_batch_answer(spark, tmp_path, name):
-    job, table = STREAMS[name]
-    warehouse = run_in_instalments(spark, tmp_path, lambda *where: job(*where).awaitTermination())
-    expected = stated_result(tmp_path, name)
+    (job, table), folder = STREAMS[name], tmp_path / name
+    warehouse = run_in_instalments(spark, folder, lambda *where: job(*where).awaitTermination())
+    expected = stated_result(folder, name)
     assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
 
 
@@ -103,7 +104,8 @@ def test_live_standings_refresh_at_the_start_during_play_and_once_after(spark, t
     job, shown = LiveStandings(landing, warehouse), []
     for batch, state in enumerate(["N", "N", "L", "N", "F", "F"], start=1):
         land(tmp_path, schemas.FIXTURE_RESPONSES, [response(batch, fixtures(2, state), gameweek=2)])
-        land(tmp_path, schemas.ENTRY_RESPONSES, [response(batch, profile([9], {1: batch}), manager_id=1)])
+        rescored = response(batch, profile([9], {1: batch}), manager_id=1)
+        land(tmp_path, schemas.ENTRY_RESPONSES, [rescored])
         job.start(period_seconds=None).awaitTermination()
         shown.append(warehouse.read(schemas.STANDINGS).first().pts)
 

@@ -1,7 +1,6 @@
 import pytest
 
 from tests.support import land, numbers, settings, tuples
-from touchline import session
 from touchline.schemas import flat_table
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
@@ -75,7 +74,8 @@ def test_only_changed_gameweeks_are_written_again(warehouse, scores):
     with warehouse.change() as change:
         change.replace_gameweeks(SCORES, scores(*second), scores((2, 0), (3, 0), (4, 0), (99, 0)))
     assert tuples(warehouse.read(SCORES)) == second
-    assert [folder.rpartition("/")[2] for folder in before & {*change.folders["scores"]}] == ["week=1"]
+    untouched = before.intersection(change.folders[SCORES.name])
+    assert [folder.rpartition("/")[2] for folder in untouched] == ["week=1"]
 
 
 def test_expired_folders_are_those_that_no_kept_version_uses(warehouse, scores):
@@ -86,18 +86,14 @@ def test_expired_folders_are_those_that_no_kept_version_uses(warehouse, scores):
             change.replace_gameweeks(SCORES, scores((week, 0)), changed=scores((week, 0)))
         written += change.folders[OTHER.name]
     assert warehouse.expired_folders(keep_versions=2) == written[:1]
-    assert set(warehouse.expired_folders(keep_versions=1)) == set(written[:2])
-
-
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    rows = session.materialize(spark.range(3))
-    shared = spark.conf.get(session.SHARED_FOLDER_SETTING, None)
-    assert all((shared or spark.sparkContext.getCheckpointDir()[5:]) in f for f in rows.inputFiles())
-    assert tuples(rows) == [(0,), (1,), (2,)]
+    with warehouse.change() as running:
+        running.replace(OTHER, scores())
+        assert warehouse.expired_folders(keep_versions=1) == written[:2]
 
 
 def test_times_survive_a_session_in_another_zone(spark, warehouse):
     times = flat_table("times", "moment timestamp")
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}), warehouse.change() as change:
+    elsewhere = {"spark.sql.session.timeZone": "Asia/Kolkata"}
+    with settings(spark, elsewhere), warehouse.change() as change:
         change.replace(times, spark.sql("SELECT timestamp_micros(1234567) AS moment"))
     assert tuples(warehouse.read(times).selectExpr("unix_micros(moment)")) == [(1234567,)]

@@ -11,7 +11,7 @@ from touchline.operators.standings import standings_of_leagues
 from touchline.plans import intake, learning, loads, onboarding, publishing, refresh, reports
 from touchline.queries.catalog import QUERIES
 from touchline.schemas import REFRESH_SECONDS
-from touchline.session import build_session
+from touchline.session import build_session, temporary_steps
 from touchline.sources.database import URL_SETTING, Database
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
@@ -200,4 +200,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     call.spark = SparkSession.getActiveSession() or build_session()
-    call.run(call)
+    with temporary_steps(call.spark):
+        call.run(call)

@@ -64,7 +64,8 @@ def forecast_players(stats: DataFrame) -> DataFrame:
     """A forecast of the latest gameweek for each player who is listed in it."""
     features = _past_features("player_id", "actual", "minutes", "bps")
     weekly = stats.selectExpr("player_id", "gameweek", "total_points AS actual", "minutes", "bps")
-    forecast = _forecast_latest(weekly.withColumns(features), list(features), latest_gameweek(stats))
+    examples = weekly.withColumns(features)
+    forecast = _forecast_latest(examples, list(features), latest_gameweek(stats))
     return forecast.select("player_id", "gameweek", "actual", "predicted")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import gameweek_series, up_to
-from touchline.functions.numbers import or_zero
 from touchline.functions.text import instant
 from touchline.operators.frames import with_defaults
 from touchline.operators.ordering import look_back
@@ -131,7 +130,8 @@ def calendar_timeline(polls: DataFrame) -> DataFrame:
     findings = poll_summaries(polls.where(up_to(SEASON_GAMEWEEKS))).selectExpr(
         *FETCH_ORDER, "gameweek AS polled", "struct(total, next_up, says_live) AS finding"
     )
-    weekly = findings.distinct().withColumn("gameweek", F.explode(gameweek_series(SEASON_GAMEWEEKS)))
+    season = gameweek_series(SEASON_GAMEWEEKS)
+    weekly = findings.distinct().withColumn("gameweek", F.explode(season))
     own = F.expr("if(gameweek = polled, finding, NULL)")
     known = (
         look_back(weekly, ["gameweek"], FETCH_ORDER, {"earlier": own})

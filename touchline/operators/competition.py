@@ -92,10 +92,11 @@ def gameweek_winners(managers: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("margin", F.col("points") - runner_up)
         .where("pos = 1")
     )
+    # One row per gameweek, so it is safe to broadcast.
     records = weekly.groupBy("gameweek").agg(F.max("points").alias("record"))
     return (
         weekly.join(tops, [*_LEAGUE_WEEK, "points"])
-        .join(records, "gameweek")
+        .join(F.broadcast(records), "gameweek")
         .selectExpr(
             *_LEAGUE_WEEK,
             "manager_id",

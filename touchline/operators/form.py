@@ -41,23 +41,25 @@ def rolling_form(history: DataFrame, weeks: int = 4) -> DataFrame:
     A score is high if it beats the mean of its gameweek. A missing gameweek ends a run.
     """
     weekly = scores(history)
+    # One row per gameweek, so it is safe to broadcast.
     field = weekly.groupBy("gameweek").agg(
         F.sum("points").alias("field_points"), F.count("*").alias("field_size")
     )
     season = season_of("manager_id")
     recent = season.rangeBetween(1 - weeks, 0)
+    form_weeks = F.count("*").over(recent)
     high = F.col("points") * F.col("field_size") > F.col("field_points")
     starts_run = high & ~F.coalesce(week_before(high, season), F.lit(False))
     run_length = F.col("gameweek") - F.max("run_start").over(season) + 1
     return (
-        weekly.join(field, "gameweek")
+        weekly.join(F.broadcast(field), "gameweek")
         .withColumn("run_start", F.when(starts_run, F.col("gameweek")))
         .select(
             "manager_id",
             "gameweek",
             "points",
-            F.count("*").over(recent).alias("form_weeks"),
-            rounded_ratio(F.sum("points").over(recent), F.count("*").over(recent)).alias("form_avg"),
+            form_weeks.alias("form_weeks"),
+            rounded_ratio(F.sum("points").over(recent), form_weeks).alias("form_avg"),
             F.when(high, run_length).otherwise(0).alias("streak"),
         )
     )

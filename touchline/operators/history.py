@@ -54,9 +54,8 @@ def merge(stored: DataFrame, fresh: DataFrame, on_conflict: OnConflict = "update
     )
     paired = sides.groupBy(*_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     winner = F.coalesce("new", "old") if on_conflict == "update" else F.coalesce("old", "new")
-    action = (
-        F.when(F.isnull("old"), "inserted").when(winner != F.col("old"), "updated").otherwise("kept")
-    )
+    old = F.col("old")
+    action = F.when(old.isNull(), "inserted").when(winner != old, "updated").otherwise("kept")
     merged = paired.withColumn("winner", winner).select("winner.*", *_KEY, action.alias("action"))
     return merged.select(*MANAGER_HISTORY.columns, "action")
 

@@ -56,6 +56,7 @@ def onboarding_reach(
         theirs = profiles.join(members, "manager_id", "left_semi")
         return theirs.select(F.explode("league_set").alias("league_id")).distinct()
 
-    reached = breadth_first(requested_leagues(requests, first_leagues(profiles)), leagues_of_members)
+    requested = requested_leagues(requests, first_leagues(profiles))
+    reached = breadth_first(requested, leagues_of_members)
     stored = stored_leagues(leagues).withColumn("stored", F.lit(True))
     return reached.join(stored, "league_id", "left").na.fill(False)

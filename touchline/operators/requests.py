@@ -114,7 +114,10 @@ def profile_freshness(
         or_zero("entry.overall_points").alias("pts"),
     )
     asks = named_managers(requests).selectExpr(
-        "manager_id", "unix_micros(requested_at) AS moment", "true AS is_request", "request_id AS id"
+        "manager_id",
+        "unix_micros(requested_at) AS moment",
+        "true AS is_request",
+        "request_id AS id",
     )
     profile = F.when(~F.col("is_request"), F.struct("id", "pts", "moment"))
     timeline = look_back(

@@ -70,7 +70,10 @@ def similar_squads(
     half = materialize(spread_join(managers.toDF("a", "one"), matches, "a"))
     pairs = spread_join(half, managers.toDF("b", "other"), "b", rows_per_task=_COPIES_PER_TASK)
     return pairs.where("a != b OR one < other").selectExpr(
-        "least(one, other) AS manager_a", "greatest(one, other) AS manager_b", "shared", "similarity"
+        "least(one, other) AS manager_a",
+        "greatest(one, other) AS manager_b",
+        "shared",
+        "similarity",
     )
 
 
@@ -115,7 +118,8 @@ def _signature_length(size: int, threshold: Fraction) -> int:
     """The k for pairs whose larger set has this size: the longest that gives few signatures."""
     overlap = ceil(threshold * size)
     lengths = range(1, min(_SIGNATURE_LENGTH, overlap) + 1)
-    return max((k for k in lengths if comb(size - overlap + k, k) <= _SIGNATURES_PER_SET), default=1)
+    affordable = [k for k in lengths if comb(size - overlap + k, k) <= _SIGNATURES_PER_SET]
+    return max(affordable, default=1)
 
 
 def _signature_plan(size: int, sizes: Sequence[int], threshold: Fraction) -> Iterator[dict]:

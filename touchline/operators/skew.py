@@ -8,7 +8,7 @@ overlooks a key with narrow rows and many partners. Such joins go through `sprea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 10_000
 
 _SALTED_KEYS = 1_000
 _MAX_SALTS = 4_096

@@ -41,14 +41,15 @@ def combined_standings(
 
     A manager none of whose picks has statistics is ranked but not listed, and so leaves a hole in
     `pos`. `dif` compares listed managers only. Each input is reduced to one row per manager before
-    it is joined, and the result is kept so that the picks are scanned once.
+    it is joined, and the result is kept so that the picks are scanned once. The ladder is kept too:
+    knowing its size, Spark broadcasts it without first shuffling the managers by points.
     """
     totals = squad_totals(allocation, stats).select("manager_id", *_SQUAD_COLUMNS)
     ranked = materialize(active_managers(managers, history).join(totals, "manager_id", "left"))
     listed = F.isnotnull("minutes")
     rungs = ranking.with_steps(ranking.ladder(ranked, "pts", (), ranking.rung_opener(listed)))
-    report = ranked.where(listed).join(rungs, "pts").withColumn("dif", ranking.points_gap())
-    return report.select(STANDINGS.columns)
+    report = ranked.where(listed).join(materialize(rungs), "pts")
+    return report.withColumn("dif", ranking.points_gap()).select(STANDINGS.columns)
 
 
 def complete_rows(standings: DataFrame) -> DataFrame:

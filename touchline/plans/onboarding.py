@@ -100,7 +100,8 @@ def onboard(landing: TableFolder, warehouse: Warehouse) -> Onboarding:
         outsiders = leagues_of_unregistered(entries, change.read(LEAGUE_MEMBER))
         wanted = requests.requested_leagues(asked, outsiders)
         seats = add_leagues(change, latest[LEAGUES].join(wanted, "league_id", "left_semi"))
-        newcomers = seats.groupBy("manager_id").agg(F.count_distinct("league_id").alias("new_leagues"))
+        new_leagues = F.count_distinct("league_id").alias("new_leagues")
+        newcomers = seats.groupBy("manager_id").agg(new_leagues)
 
         def load_profiles() -> None:
             theirs = entries.join(newcomers, "manager_id", "left_semi")

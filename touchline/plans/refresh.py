@@ -64,8 +64,11 @@ def coverage(tables: Tables) -> DataFrame:
         .groupBy("manager_id")
         .agg(F.count("*").alias("history_weeks"), F.sum("points").alias("history_points"))
     )
+    # A snapshot may list a player twice, which must not count their picks twice.
+    listings = tables.read(PLAYER_STATS).groupBy(*PLAYER_STATS.key)
+    stats = listings.agg(F.sum("total_points").alias("total_points"))
     squads = (
-        with_points(tables.read(PLAYER_ALLOCATION), tables.read(PLAYER_STATS))
+        with_points(tables.read(PLAYER_ALLOCATION), stats)
         .groupBy("manager_id")
         .agg(F.count("*").alias("picks"), F.sum("points").alias("squad_points"))
     )

@@ -6,6 +6,8 @@ FROM manager_ids
 LEFT JOIN load_managers USING (manager_id)
 LEFT JOIN (SELECT manager_id, count(*) AS weeks, sum(points) AS scored
            FROM sync_history GROUP BY ALL) USING (manager_id)
-LEFT JOIN (SELECT manager_id, count(*) AS picked, sum(total_points) AS earned
-           FROM load_player_allocation LEFT JOIN load_player_stats USING (player_id, gameweek)
+LEFT JOIN (SELECT manager_id, count(*) AS picked
+           FROM load_player_allocation GROUP BY ALL) USING (manager_id)
+LEFT JOIN (SELECT manager_id, sum(total_points) AS earned
+           FROM load_player_allocation JOIN load_player_stats USING (player_id, gameweek)
            GROUP BY ALL) USING (manager_id)

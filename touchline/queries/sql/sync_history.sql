@@ -8,6 +8,7 @@ WITH admitted AS (
 )
 SELECT a.*, CASE WHEN s.points IS NULL THEN 'inserted' WHEN a = s THEN 'kept'
                  ELSE 'updated' END AS action
-FROM admitted a LEFT JOIN settled_history s ON a.manager_id = s.manager_id AND a.gameweek = s.gameweek
+FROM admitted a
+LEFT JOIN settled_history s ON a.manager_id = s.manager_id AND a.gameweek = s.gameweek
 UNION ALL
 SELECT *, 'kept' FROM settled_history ANTI JOIN admitted USING (manager_id, gameweek)

@@ -33,6 +33,10 @@ class Files:
         first = 0 if last is None else max(len(found) - last, 0)
         return [found[index].getPath().toString() for index in range(first, len(found))]
 
+    def remove(self, folder: str) -> None:
+        system, located = self._locate(folder)
+        system.delete(located, True)
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)

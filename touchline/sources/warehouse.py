@@ -57,7 +57,7 @@ class Change(Snapshot):
         self._root = root
 
     def new_folder(self, name: str) -> str:
-        return f"{self._root}/tables/{name}/{uuid.uuid4().hex}"
+        return f"{self._root}/tables/{name}/{self.version + 1}-{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self.new_folder(table.name)
@@ -157,25 +157,31 @@ class Warehouse:
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that the newest versions no longer use, for a retention job to remove.
 
-        The warehouse itself deletes nothing. Ask while no job is writing, since the unpublished
-        folders of a running job look just like those of a failed one.
+        The warehouse itself deletes nothing. The leftovers of failed jobs are listed too, but not
+        the folders of the version that a job may be writing right now.
         """
         if keep_versions < 1:
             raise ValueError("At least the newest version must be kept")
+        kept = self._newest_versions(keep_versions)
+        newest = kept[-1].version if kept else 0
         in_use = {
             folder.split(f"/{_WEEK_FOLDER}=")[0]
-            for snapshot in self._newest_versions(keep_versions)
+            for snapshot in kept
             for folders in snapshot.folders.values()
             for folder in folders
         }
-        written = self._files.matching(f"{self.root}/tables/*/*")
-        return [folder for folder in written if folder not in in_use]
+        unused = (f for f in self._files.matching(f"{self.root}/tables/*/*") if f not in in_use)
+        return [folder for folder in unused if _version_of(folder) <= newest]
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields))
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
 def _week_of(folder: str) -> int | None:
     label, _, number = folder.rpartition("/")[2].partition("=")
     return int(number) if label == _WEEK_FOLDER else None

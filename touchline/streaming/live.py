@@ -86,7 +86,8 @@ class LiveStandings:
         # Merging into the previous refresh would keep gameweeks that only a superseded profile
         # showed, and so make the result depend on where batches end.
         stored = change.as_first_seen(MANAGER_HISTORY, by=_NAME)
-        rebuild_tables(change, latest, calendar, history.merge(stored, fresh_history(change, latest)))
+        merged = history.merge(stored, fresh_history(change, latest))
+        rebuild_tables(change, latest, calendar, merged)
         write_standings(change)
 
         state = LiveState.of(change)

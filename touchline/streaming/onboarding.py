@@ -16,8 +16,10 @@ from touchline.sources.responses import read_latest
 from touchline.sources.warehouse import Change, Warehouse
 from touchline.streaming.runner import start_stream
 
+_NAME = "onboarded_leagues"
+
 ONBOARDED_LEAGUES = flat_table(
-    "onboarded_leagues",
+    _NAME,
     """league_id bigint, league_name string, members bigint, requests bigint,
     first_request_id bigint, first_requested_at timestamp""",
     key="league_id",
@@ -40,9 +42,10 @@ def onboard_requests(
     )
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
-        members = change.as_first_seen(LEAGUE_MEMBER, by=ONBOARDED_LEAGUES.name)
-        unseen = registry.new_leagues(leagues, change.as_first_seen(LEAGUE, ONBOARDED_LEAGUES.name))
-        asks = requests.request_leagues(batch, leagues_of_unregistered(entries, members)).selectExpr(
+        members = change.as_first_seen(LEAGUE_MEMBER, by=_NAME)
+        unseen = registry.new_leagues(leagues, change.as_first_seen(LEAGUE, by=_NAME))
+        outsiders = leagues_of_unregistered(entries, members)
+        asks = requests.request_leagues(batch, outsiders).selectExpr(
             "league_id",
             "1L AS requests",
             "request_id AS first_request_id",
@@ -64,11 +67,11 @@ def onboard_requests(
         )
 
     arrivals = landing.stream(REPORT_REQUESTS)
-    return start_stream(arrivals, warehouse, ONBOARDED_LEAGUES.name, apply_batch, period_seconds)
+    return start_stream(arrivals, warehouse, _NAME, apply_batch, period_seconds)
 
 
 def _demand(asks: DataFrame, *details: str) -> DataFrame:
     """Per league: the sum of its requests, and the earliest of them with its `details`."""
-    earliest = F.min(F.struct("first_requested_at", "first_request_id", *details))
-    totals = asks.groupBy("league_id").agg(F.sum("requests").alias("requests"), earliest.alias("ask"))
+    earliest = F.min(F.struct("first_requested_at", "first_request_id", *details)).alias("ask")
+    totals = asks.groupBy("league_id").agg(F.sum("requests").alias("requests"), earliest)
     return totals.select("league_id", "requests", "ask.*")

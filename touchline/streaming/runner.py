@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.session import temporary_steps
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import Resource
 from touchline.sources.responses import decode
@@ -35,7 +36,7 @@ def start_stream(
     progress = f"batch.{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.change() as change:
+        with temporary_steps(warehouse.spark), warehouse.change() as change:
             if batch_id > change.notes.get(progress, -1):
                 apply_batch(batch, change)
                 change.notes[progress] = batch_id
