@@ -220,3 +220,22 @@ def test_tables_come_back_from_the_database_unchanged(spark, season):
     publishing.publish(tables, in_parallel, "replace")
     for table in schemas.STORED_TABLES:
         assert_same_rows(in_parallel.read(table), tables.read(table))
+
+
+def test_rows_that_a_retried_task_inserted_twice_do_not_go_unnoticed(spark, season):
+    retries = []
+
+    class RetryingDatabase(Database):
+        def _insert(self, table, rows, mode):
+            super()._insert(table, rows, mode)
+            if retries and not rows.isEmpty():
+                super()._insert(table, retries.pop(), "append")
+
+    database = RetryingDatabase.configured(spark)
+    leagues = TableFolder(spark, str(season)).read(schemas.LEAGUE)
+    retries.append(leagues)
+    with pytest.raises(RuntimeError, match="after the append"):
+        database.append(schemas.LEAGUE, leagues)
+    retries.append(leagues)
+    database.replace(schemas.LEAGUE, leagues)
+    assert_same_rows(database.read(schemas.LEAGUE), leagues)

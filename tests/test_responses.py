@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import frame, land, profile, response, tuples
+from tests.support import frame, land, numbers, profile, response, tuples
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, FIXTURES, LEAGUES, LIVE, PICKS
-from touchline.sources.responses import decode, read_latest
+from touchline.sources.responses import decode, read_good, read_latest
 
 NEVER_GOOD = {
     **dict.fromkeys([None, "", " \t\r\n"], "empty_body"),
@@ -81,3 +81,14 @@ def test_latest_good_response_goes_by_fetch_time_then_landing_number(spark, tmp_
     land(tmp_path, ENTRIES.table, rows * 2)
     latest = read_latest(TableFolder(spark, str(tmp_path)), ENTRIES)
     assert tuples(latest, "manager_id", "first_league") == [(1, 20), (2, 50)]
+
+
+@pytest.mark.parametrize(("limit", "managers"), [(3, [1, 3]), (2, [1, 2, 3])])
+def test_unneeded_keys_are_skipped_only_if_the_needed_ones_are_few(
+    spark, tmp_path, monkeypatch, limit, managers
+):
+    monkeypatch.setattr("touchline.sources.responses.MAX_BROADCAST_KEYS", limit)
+    land(tmp_path, ENTRIES.table, [response(m, profile([9]), manager_id=m) for m in (1, 2, 3)])
+    needed = numbers(spark, "manager_id", [(1,), (3,), (3,)])
+    found = read_good(TableFolder(spark, str(tmp_path)), ENTRIES, needed=needed)
+    assert [row[0] for row in tuples(found, "manager_id")] == managers

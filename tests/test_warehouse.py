@@ -63,6 +63,16 @@ def test_adopted_tables_are_extended_without_being_touched(spark, tmp_path, ware
     assert tuples(source.read(SCORES)) == [(1, 10)]
 
 
+def test_appended_folders_are_merged_when_they_pile_up(warehouse, scores, monkeypatch):
+    monkeypatch.setattr("touchline.sources.warehouse.MAX_FOLDERS", 3)
+    rows = [(week, 0) for week in range(6)]
+    with warehouse.change() as change:
+        for row in rows:
+            assert tuples(change.append(SCORES, scores(row))) == [row]
+    assert len(change.folders[SCORES.name]) == 3
+    assert tuples(warehouse.read(SCORES)) == rows
+
+
 def test_only_changed_gameweeks_are_written_again(warehouse, scores):
     first = scores((-1, 0), (1, 10), (2, 20), (3, 30), (99, 0))
     with warehouse.change() as change:

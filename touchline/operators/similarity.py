@@ -30,6 +30,7 @@ def player_pairs(allocation: DataFrame, min_share: Fraction = Fraction(1, 1000))
     all_squads = singles.where(F.col("a") == EMPTY_SLOT).select("rows").scalar()
 
     together = F.col("squads")
+    lift = together.cast("double") * all_squads / F.expr("double(squads_a) * squads_b")
     pairs = counts.where(f"a < b AND {EMPTY_SLOT} NOT IN (a, b)")
     return (
         pairs.toDF("player_a", "player_b", "squads")
@@ -37,7 +38,7 @@ def player_pairs(allocation: DataFrame, min_share: Fraction = Fraction(1, 1000))
         .where(together * min_share.denominator >= all_squads * min_share.numerator)
         .join(singles.toDF("player_a", "squads_a"), "player_a")
         .join(singles.toDF("player_b", "squads_b"), "player_b")
-        .withColumn("lift", together / F.col("squads_a") * all_squads / F.col("squads_b"))
+        .withColumn("lift", lift)
         .select("player_a", "player_b", "squads", "squads_a", "squads_b", "lift")
     )
 

@@ -17,6 +17,7 @@ from touchline.operators.ordering import number_rows, top_per_group
 from touchline.operators.picks import SQUAD_KEY
 from touchline.operators.players import PLAYER_WEEK, with_points
 from touchline.schemas import EMPTY_SLOT, STARTERS
+from touchline.session import materialize
 
 
 def filled_slots(allocation: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def free_agents(
     up to n + `count`, so leagues are never paired with the whole pool.
     """
     totals = stats.groupBy("player_id").agg(F.sum("total_points").alias("season_points"))
-    ranked = number_rows(totals, [F.desc("season_points"), "player_id"], "rank")
+    ranked = materialize(number_rows(totals, [F.desc("season_points"), "player_id"], "rank"))
     taken = (
         holdings(squads(current_picks(allocation)).join(home_leagues(managers), "manager_id"))
         .join(ranked, "player_id", "left")

@@ -62,9 +62,13 @@ def fresh_history(tables: Tables, latest: Latest) -> DataFrame:
 
 
 def fresh_allocation(tables: Tables, latest: Latest, calendar: Calendar) -> DataFrame:
-    """The picks of the registered managers up to the load horizon."""
+    """The picks of the registered managers up to the load horizon.
+
+    They are clustered by gameweek, so that a reader of one gameweek skips the other Parquet pages.
+    """
     squads = latest[PICKS].where(up_to(calendar.load_horizon))
-    return picks.allocation_rows(of_registered(squads, tables.read(LEAGUE_MEMBER)))
+    registered = of_registered(squads, tables.read(LEAGUE_MEMBER))
+    return picks.allocation_rows(registered.sortWithinPartitions("gameweek", "manager_id"))
 
 
 def fresh_player_stats(latest: Latest, calendar: Calendar) -> DataFrame:

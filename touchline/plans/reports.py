@@ -55,6 +55,12 @@ def export_standings(warehouse: Warehouse) -> str:
     return export_folder(change)
 
 
+def requested_entries(landing: TableFolder) -> DataFrame:
+    """The latest good profile, reduced to its first league, of at least the requested managers."""
+    named = requests.named_managers(landing.read(REPORT_REQUESTS))
+    return read_latest(landing, ENTRIES, "first_league", needed=named)
+
+
 def leagues_of_requests(asked: DataFrame, latest_entries: DataFrame) -> DataFrame:
     """The distinct (request_id, league_id) that the requests lead to, kept for repeated use."""
     resolved = requests.request_leagues(asked, requests.first_leagues(latest_entries))
@@ -64,12 +70,12 @@ def leagues_of_requests(asked: DataFrame, latest_entries: DataFrame) -> DataFram
 def answer_requests(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     """The table of each request over the stored tables. Unusable ids go to `rejected_ids`."""
     asked = landing.read(REPORT_REQUESTS)
-    entries = materialize(read_latest(landing, ENTRIES, "first_league"))
+
+    def resolve_ids() -> DataFrame:
+        entries = materialize(requested_entries(landing))
+        change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries))
+        return leagues_of_requests(asked, entries)
+
     with warehouse.change() as change:
-        report, leagues, _ = concurrently(
-            change.spark,
-            lambda: standings_from(change),
-            lambda: leagues_of_requests(asked, entries),
-            lambda: change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries)),
-        )
+        report, leagues = concurrently(change.spark, lambda: standings_from(change), resolve_ids)
     return standings.requested_standings(report, leagues)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import leagues, networks, registry, requests
-from touchline.plans import onboarding
+from touchline.plans import onboarding, reports
 from touchline.schemas import LEAGUE, LEAGUE_MEMBER, LEAGUE_RESPONSES, MANAGER, REPORT_REQUESTS
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
@@ -20,7 +20,7 @@ def parse_manager_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested manager: are they registered, which league is theirs, is it stored."""
     data = TableFolder(spark, data_dir)
-    entries = read_latest(data, ENTRIES, "first_league")
+    entries = reports.requested_entries(data)
     return requests.resolve_leagues(
         data.read(REPORT_REQUESTS), entries, data.read(LEAGUE_MEMBER), data.read(LEAGUE)
     )
@@ -29,7 +29,9 @@ def resolve_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each requested manager's profile was at the moment of the request."""
     data = TableFolder(spark, data_dir)
-    return requests.profile_freshness(data.read(REPORT_REQUESTS), read_good(data, ENTRIES))
+    asked = data.read(REPORT_REQUESTS)
+    entries = read_good(data, ENTRIES, needed=requests.named_managers(asked))
+    return requests.profile_freshness(asked, entries)
 
 
 def frequent_requested_managers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ from touchline.schemas import (
     PLAYER_STATS,
     REPORT_REQUESTS,
 )
+from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
 from touchline.sources.report_csv import read_report
-from touchline.sources.resources import ENTRIES
-from touchline.sources.responses import read_latest
 from touchline.sources.warehouse import Warehouse
 
 
@@ -39,9 +38,13 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requester sees first: ten rows of their table in the default order."""
     data = TableFolder(spark, data_dir)
-    entries = read_latest(data, ENTRIES, "first_league")
-    leagues = reports.leagues_of_requests(data.read(REPORT_REQUESTS), entries)
-    return views.first_pages(reports.standings_from(data), leagues)
+    asked = data.read(REPORT_REQUESTS)
+    report, leagues = concurrently(
+        spark,
+        lambda: reports.standings_from(data),
+        lambda: reports.leagues_of_requests(asked, reports.requested_entries(data)),
+    )
+    return views.first_pages(report, leagues)
 
 
 def sort_standings(

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.schemas import Table
@@ -12,11 +12,17 @@ from touchline.session import runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.touchline.jdbc.url"
 
+# Columns to split reads by. Ranges of manager or league ids would leave a hot id in one task.
+_EVENLY_SPREAD = ("gameweek", "member_id", "pts")
+
 
 @dataclass(frozen=True)
 class Database:
     """A database that at most `connections` tasks talk to at once for each table.
 
+    Each task inserts in one transaction. One that is lost just after its commit runs again and
+    repeats its rows, so every write is checked against the table's row count.
+
     `properties` are passed on to JDBC, for example `user` and `password`.
     """
 
@@ -42,28 +48,44 @@ class Database:
         silence = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         spark.sparkContext.setSystemProperty(*silence)
         folder = urlparse(scratch_folder(spark, "database")).path
-        return cls(spark, f"jdbc:derby:{folder};create=true", connections=1)
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _insert(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(table.columns).repartition(self.connections).write
         writer.options(batchsize=self.batch_rows, truncate=True).jdbc(
             self.url, table.name, mode, dict(self.properties)
         )
 
+    def _aggregate(self, table: Table, expressions: str) -> Row:
+        query = f"(SELECT {expressions} FROM {table.name}) figures"
+        return self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
+
+    def count(self, table: Table) -> int:
+        return self._aggregate(table, "COUNT(*) AS total")[0]
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, creating the table if need be. Each task is one transaction."""
-        self._write(table, rows, "append")
+        """Insert rows, creating the table if need be. Raises if some of them arrived twice."""
+        self._insert(table, rows.limit(0), "append")
+        expected = self.count(table) + rows.count()
+        self._insert(table, rows, "append")
+        if self.count(table) != expected:
+            raise RuntimeError(f"{table.name} should have {expected} rows after the append")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Truncate the table, which keeps its indexes and grants, and insert rows."""
-        self._write(table, rows, "overwrite")
+    def replace(self, table: Table, rows: DataFrame, attempts: int = 3) -> None:
+        """Truncate the table, which keeps its indexes and grants, and insert rows exactly once."""
+        expected = rows.count()
+        for _ in range(attempts):
+            self._insert(table, rows, "overwrite")
+            if self.count(table) == expected:
+                return
+        raise RuntimeError(f"{table.name} should have {expected} rows after being replaced")
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows, read in ranges of its first key column."""
-        key, properties = table.key[0], {"fetchsize": str(self.batch_rows), **self.properties}
-        extent = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table.name}) extent'
-        low, high = self.spark.read.jdbc(self.url, extent, properties=properties).first()
+        """The table's rows, read in ranges of one column."""
+        split = next((c for c in _EVENLY_SPREAD if c in table.columns), table.key[0])
+        low, high = self._aggregate(table, f'MIN("{split}") AS low, MAX("{split}") AS high')
+        properties = {"fetchsize": str(self.batch_rows), **self.properties}
         rows = self.spark.read.jdbc(
-            self.url, table.name, key, low or 0, high or 0, self.connections, properties=properties
+            self.url, table.name, split, low or 0, high or 0, self.connections, None, properties
         )
         return rows.select(*(F.col(name).cast(kind) for name, kind in table.fields))

@@ -6,13 +6,14 @@ name a league. The latest is the one fetched last, with the landing number `seq`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.sources.folder import Tables
 from touchline.sources.resources import Resource
 
 FETCH_ORDER = ("fetched_at", "seq")
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def decode(responses: DataFrame, resource: Resource) -> DataFrame:
@@ -24,8 +25,11 @@ def decode(responses: DataFrame, resource: Resource) -> DataFrame:
     return opened.withColumn("reason", resource.reason).drop("document")
 
 
-def read_decoded(landing: Tables, resource: Resource) -> DataFrame:
-    """All landed responses of a resource, decoded.
+def read_decoded(landing: Tables, resource: Resource, needed: DataFrame | None = None) -> DataFrame:
+    """The landed responses of a resource, decoded: all, or at least those of the `needed` keys.
+
+    Other keys are skipped before parsing if the needed ones are few enough to broadcast. If not,
+    parsing every body where it lies is cheaper than shuffling the bodies to find the needed ones.
 
     JSON compresses so well that a table can be one split and still take long to parse. Only a
     table with far fewer splits than there are cores is spread out first.
@@ -34,10 +38,12 @@ def read_decoded(landing: Tables, resource: Resource) -> DataFrame:
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() < cores / 2:
         responses = responses.repartition(cores)
+    if needed is not None and needed.count() <= MAX_BROADCAST_KEYS:
+        responses = responses.join(F.broadcast(needed), resource.key, "left_semi")
     return decode(responses, resource)
 
 
-def good(decoded: DataFrame, resource: Resource, *columns: Column | str) -> DataFrame:
+def good(decoded: DataFrame, resource: Resource, *columns: str) -> DataFrame:
     """Request key, fetch order and `columns` (by default the stored ones) of good responses."""
     usable = decoded.where(F.col("reason").isNull())
     return usable.select(*resource.key, *FETCH_ORDER, *(columns or resource.stored))
@@ -53,11 +59,15 @@ def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(last_fetched).selectExpr(*key, "newest.*")
 
 
-def read_good(landing: Tables, resource: Resource, *columns: Column | str) -> DataFrame:
+def read_good(
+    landing: Tables, resource: Resource, *columns: str, needed: DataFrame | None = None
+) -> DataFrame:
     """Every good response that has landed, old versions and repeated deliveries included."""
-    return good(read_decoded(landing, resource), resource, *columns)
+    return good(read_decoded(landing, resource, needed), resource, *columns)
 
 
-def read_latest(landing: Tables, resource: Resource, *columns: Column | str) -> DataFrame:
+def read_latest(
+    landing: Tables, resource: Resource, *columns: str, needed: DataFrame | None = None
+) -> DataFrame:
     """The latest good response of each request key. A newer bad response changes nothing."""
-    return newest(read_good(landing, resource, *columns), resource.key)
+    return newest(read_good(landing, resource, *columns, needed=needed), resource.key)

@@ -21,6 +21,8 @@ from touchline.session import scratch_folder
 from touchline.sources.files import Files
 from touchline.sources.folder import TableFolder
 
+MAX_FOLDERS = 64
+
 _WEEK_FOLDER = "week"
 _OUT_OF_SEASON = 0
 
@@ -68,10 +70,16 @@ class Change(Snapshot):
         self.folders[table.name] = [self._write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return them as they were written."""
+        """Add rows in a folder of their own, and return them as they were written.
+
+        When many such folders have piled up they are merged. The first, usually the bulk, stays.
+        """
+        reader, stored = self.spark.read.schema(table.ddl), self.folders.get(table.name, [])
+        if len(stored) >= MAX_FOLDERS:
+            stored = [stored[0], self._write(table, reader.parquet(*stored[1:]))]
         folder = self._write(table, rows)
-        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
-        return self.spark.read.schema(table.ddl).parquet(folder)
+        self.folders[table.name] = [*stored, folder]
+        return reader.parquet(folder)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key the table does not hold yet."""
