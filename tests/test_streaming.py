@@ -80,8 +80,23 @@ def test_each_requested_league_is_registered_once(spark, tmp_path):
     original_seats = TableFolder(spark, str(tmp_path)).read(schemas.LEAGUE_MEMBER).count()
     new_seats = sum(onboarded["members"].to_pylist())
     assert warehouse.read(schemas.LEAGUE_MEMBER).count() == original_seats + new_seats
-    typed = tuples(stated_result(tmp_path, "parse_manager_ids"), *schemas.REJECTED_IDS.columns)
-    assert tuples(warehouse.read(schemas.REJECTED_IDS)) == [row for row in typed if row[-1]]
+    assert_same_rows(warehouse.read(schemas.REJECTED_IDS), stated_result(tmp_path, "rejected_ids"))
+
+
+def test_running_onboarding_sees_responses_that_landed_after_its_start(spark, tmp_path):
+    landing = TableFolder(spark, str(write_tables(tmp_path, {})))
+    warehouse = Warehouse.scratch(landing)
+    running = onboarding.onboard_requests(landing, warehouse, period_seconds=0.2)
+    try:
+        seats = {"league_entries": [{"entry_id": 1}, {"entry_id": 2}]}
+        land(tmp_path, schemas.ENTRY_RESPONSES, [response(1, profile([9]), manager_id=1)])
+        land(tmp_path, schemas.LEAGUE_RESPONSES, [response(1, seats, league_id=9)])
+        land(tmp_path, schemas.REPORT_REQUESTS, [{"manager_ids": ["1"]}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    members = warehouse.read(schemas.LEAGUE_MEMBER)
+    assert tuples(members, "league_id", "manager_id") == [(9, 1), (9, 2)]
 
 
 def test_live_standings_end_at_the_batch_answer(spark, tmp_path):

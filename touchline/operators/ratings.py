@@ -35,7 +35,7 @@ def manager_ratings(
     in_ordinary = seasons.join(F.broadcast(large), "league_id", "left_anti")
     rated = _play(in_ordinary, gameweeks, _total_by_window)
     if not large.isEmpty():
-        in_large = materialize(seasons.join(F.broadcast(large), "league_id", "left_semi"))
+        in_large = seasons.join(F.broadcast(large), "league_id", "left_semi")
         rated = rated.unionByName(_play(in_large, gameweeks, _total_by_aggregate))
     return rated.selectExpr("manager_id", "league_id", "bigint(size(games)) AS rounds", "rating")
 
@@ -54,7 +54,8 @@ def _total_by_window(rated: DataFrame, stake: Column) -> DataFrame:
 
 
 def _total_by_aggregate(rated: DataFrame, stake: Column) -> DataFrame:
-    totals = materialize(rated.groupBy("league_id").agg(F.sum(stake).alias("total")))
+    rated = materialize(rated)
+    totals = rated.groupBy("league_id").agg(F.sum(stake).alias("total"))
     return rated.join(F.broadcast(totals), "league_id")
 
 

@@ -24,9 +24,9 @@ def of_registered(latest: DataFrame, members: DataFrame) -> DataFrame:
     return latest.join(registered_managers(members), "manager_id", "left_semi")
 
 
-def new_leagues(latest_leagues: DataFrame, leagues: DataFrame) -> DataFrame:
-    """The latest responses of the leagues that are not stored yet."""
-    return latest_leagues.join(stored_leagues(leagues), "league_id", "left_anti")
+def new_leagues(candidates: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Of one row per league, such as its latest response, those whose league is not stored yet."""
+    return candidates.join(stored_leagues(leagues), "league_id", "left_anti")
 
 
 def league_status(leagues: DataFrame, members: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -31,17 +31,13 @@ def typed_ids(requests: DataFrame) -> DataFrame:
     )
 
 
-def malformed_ids(requests: DataFrame) -> DataFrame:
-    """The typed ids that are not numbers."""
-    return typed_ids(requests).where(F.isnotnull("reason")).select(REJECTED_IDS.columns)
-
-
 def rejected_ids(requests: DataFrame, latest_entries: DataFrame) -> DataFrame:
-    """The malformed ids, and as `invalid_manager` those without a good profile response."""
-    numbers = typed_ids(requests).where(F.isnull("reason"))
-    unknown = spread_join(numbers, latest_entries.select("manager_id"), "manager_id", "left_anti")
-    invalid = unknown.withColumn("reason", F.lit("invalid_manager")).select(REJECTED_IDS.columns)
-    return malformed_ids(requests).unionByName(invalid)
+    """The typed ids that are no numbers, and as `invalid_manager` those without a good profile."""
+    typed, is_number = typed_ids(requests), F.isnull("reason")
+    valid = latest_entries.select("manager_id")
+    unknown = spread_join(typed.where(is_number), valid, "manager_id", "left_anti")
+    invalid = unknown.withColumn("reason", F.lit("invalid_manager"))
+    return typed.where(~is_number).unionByName(invalid).select(REJECTED_IDS.columns)
 
 
 def named_managers(requests: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ def squads(allocation: DataFrame) -> DataFrame:
 
 
 def holdings(weekly_squads: DataFrame) -> DataFrame:
-    """One row per squad and player, with `starts` and the player's `slot` in the set, from 0."""
-    held = weekly_squads.select("*", F.posexplode("players").alias("slot", "player_id"))
+    """One row per squad and player, with `starts`: whether the player is a starter."""
+    held = weekly_squads.withColumn("player_id", F.explode("players"))
     starts = F.array_contains("starters", F.col("player_id"))
     return held.withColumn("starts", starts).drop("players", "starters")
 
@@ -64,13 +64,13 @@ def _weeks_held(allocation: DataFrame, stats: DataFrame) -> DataFrame:
 def ownership(allocation: DataFrame) -> DataFrame:
     """How many squads hold and start each player in each gameweek, and the weekly change."""
     counts = (
-        holdings(squads(allocation))
+        holdings(squads(allocation).withColumn("lowest_id", F.array_min("players")))
         .groupBy(*PLAYER_WEEK)
         .agg(
             F.count("*").alias("owners"),
             F.count_if("starts").alias("starters"),
-            # Every squad has exactly one slot 0, so these add up to the number of squads.
-            F.count_if(F.col("slot") == 0).alias("squads"),
+            # Counting each squad under one of its players gives their number in the same pass.
+            F.count_if(F.col("player_id") == F.col("lowest_id")).alias("squads"),
         )
     )
     owners = F.col("owners")

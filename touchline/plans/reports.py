@@ -55,10 +55,9 @@ def export_standings(warehouse: Warehouse) -> str:
     return export_folder(change)
 
 
-def requested_entries(landing: TableFolder) -> DataFrame:
+def requested_entries(landing: TableFolder, asked: DataFrame) -> DataFrame:
     """The latest good profile, reduced to its first league, of at least the requested managers."""
-    named = requests.named_managers(landing.read(REPORT_REQUESTS))
-    return read_latest(landing, ENTRIES, "first_league", needed=named)
+    return read_latest(landing, ENTRIES, "first_league", needed=requests.named_managers(asked))
 
 
 def leagues_of_requests(asked: DataFrame, latest_entries: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def answer_requests(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     asked = landing.read(REPORT_REQUESTS)
 
     def resolve_ids() -> DataFrame:
-        entries = materialize(requested_entries(landing))
+        entries = materialize(requested_entries(landing, asked))
         change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries))
         return leagues_of_requests(asked, entries)
 

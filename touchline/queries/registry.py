@@ -20,10 +20,9 @@ def parse_manager_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested manager: are they registered, which league is theirs, is it stored."""
     data = TableFolder(spark, data_dir)
-    entries = reports.requested_entries(data)
-    return requests.resolve_leagues(
-        data.read(REPORT_REQUESTS), entries, data.read(LEAGUE_MEMBER), data.read(LEAGUE)
-    )
+    asked = data.read(REPORT_REQUESTS)
+    entries = reports.requested_entries(data, asked)
+    return requests.resolve_leagues(asked, entries, data.read(LEAGUE_MEMBER), data.read(LEAGUE))
 
 
 def request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     report, leagues = concurrently(
         spark,
         lambda: reports.standings_from(data),
-        lambda: reports.leagues_of_requests(asked, reports.requested_entries(data)),
+        lambda: reports.leagues_of_requests(asked, reports.requested_entries(data, asked)),
     )
     return views.first_pages(report, leagues)
 

@@ -7,11 +7,13 @@ pool of real players has a few hundred members.
 
 from dataclasses import dataclass
 
+# The length of a season, the players in a squad and in a line-up, and the refresh period.
 SEASON_GAMEWEEKS = 38
 SQUAD_SIZE = 15
 STARTERS = 11
 REFRESH_SECONDS = 900
 
+# The player id of a pick that names nobody, and the manager id of a seat that nobody holds.
 EMPTY_SLOT = 0
 VACANT_SEAT = 0
 

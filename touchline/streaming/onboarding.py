@@ -1,5 +1,7 @@
 """Register leagues as the requests for them arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,10 +10,11 @@ from touchline.functions import lists
 from touchline.operators import registry, requests
 from touchline.operators.frames import stack
 from touchline.plans.onboarding import add_leagues, leagues_of_unregistered
+from touchline.plans.reports import requested_entries
 from touchline.schemas import LEAGUE, LEAGUE_MEMBER, REJECTED_IDS, REPORT_REQUESTS, flat_table
 from touchline.session import concurrently, materialize
 from touchline.sources.folder import TableFolder
-from touchline.sources.resources import ENTRIES, LEAGUES
+from touchline.sources.resources import LEAGUES
 from touchline.sources.responses import read_latest
 from touchline.sources.warehouse import Change, Warehouse
 from touchline.streaming.runner import start_stream
@@ -32,42 +35,37 @@ def onboard_requests(
     """Append each league that an unregistered manager asks for, once, with its members.
 
     `onboarded_leagues` counts the requests behind each. Who is registered is judged by the registry
-    as the stream first found it, so that the counts do not depend on where batches end. Profiles
-    and leagues are looked up in the responses that had landed when the stream was last started.
+    as the stream first found it, so that the counts do not depend on where batches end. Each batch
+    looks up just the profiles and leagues that it needs, among the responses landed by then.
     """
-    entries, leagues = concurrently(
-        landing.spark,
-        lambda: materialize(read_latest(landing, ENTRIES, "first_league")),
-        lambda: materialize(read_latest(landing, LEAGUES)),
-    )
+    arrivals = landing.stream(REPORT_REQUESTS)
+    return start_stream(arrivals, warehouse, _NAME, partial(_apply_batch, landing), period_seconds)
 
-    def apply_batch(batch: DataFrame, change: Change) -> None:
-        members = change.as_first_seen(LEAGUE_MEMBER, by=_NAME)
-        unseen = registry.new_leagues(leagues, change.as_first_seen(LEAGUE, by=_NAME))
-        outsiders = leagues_of_unregistered(entries, members)
-        asks = requests.request_leagues(batch, outsiders).selectExpr(
-            "league_id",
-            "1L AS requests",
-            "request_id AS first_request_id",
-            "requested_at AS first_requested_at",
-        )
-        wanted = materialize(_demand(asks).join(unseen, "league_id"))
-        described = wanted.withColumns(
-            {
-                "league_name": F.coalesce("league.name", F.lit("")),
-                "members": lists.length("league_entries"),
-            }
-        )
-        all_asks = stack([change.read(ONBOARDED_LEAGUES), described])
-        concurrently(
-            change.spark,
-            lambda: add_leagues(change, wanted),
-            lambda: change.replace(ONBOARDED_LEAGUES, _demand(all_asks, "league_name", "members")),
-            lambda: change.append_missing(REJECTED_IDS, requests.malformed_ids(batch)),
-        )
 
-    arrivals = landing.stream(REPORT_REQUESTS)
-    return start_stream(arrivals, warehouse, _NAME, apply_batch, period_seconds)
+def _apply_batch(landing: TableFolder, batch: DataFrame, change: Change) -> None:
+    entries = materialize(requested_entries(landing, batch))
+    outsiders = leagues_of_unregistered(entries, change.as_first_seen(LEAGUE_MEMBER, by=_NAME))
+    asks = requests.request_leagues(batch, outsiders).selectExpr(
+        "league_id",
+        "1L AS requests",
+        "request_id AS first_request_id",
+        "requested_at AS first_requested_at",
+    )
+    stored = change.as_first_seen(LEAGUE, by=_NAME)
+    unseen = materialize(registry.new_leagues(_demand(asks), stored))
+    wanted = materialize(read_latest(landing, LEAGUES, needed=unseen).join(unseen, "league_id"))
+
+    details = {
+        "league_name": F.coalesce("league.name", F.lit("")),
+        "members": lists.length("league_entries"),
+    }
+    all_asks = stack([change.read(ONBOARDED_LEAGUES), wanted.withColumns(details)])
+    concurrently(
+        change.spark,
+        lambda: add_leagues(change, wanted),
+        lambda: change.replace(ONBOARDED_LEAGUES, _demand(all_asks, *details)),
+        lambda: change.append_missing(REJECTED_IDS, requests.rejected_ids(batch, entries)),
+    )
 
 
 def _demand(asks: DataFrame, *details: str) -> DataFrame:
