@@ -27,3 +27,8 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonesuch", "--data", "anywhere"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_not_shown_as_an_empty_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["standings", "--warehouse", str(tmp_path / "mistyped")])

@@ -58,11 +58,17 @@ def test_adopted_tables_are_extended_without_being_touched(spark, tmp_path, ware
     warehouse.adopt(source, [SCORES, OTHER])
     with warehouse.change() as change:
         change.append_missing(SCORES, scores((1, 11), (2, 20)))
+    warehouse.adopt(source, [SCORES])
     assert tuples(warehouse.read(SCORES)) == [(1, 10), (2, 20)]
     assert tuples(warehouse.read(OTHER)) == []
     assert tuples(source.read(SCORES)) == [(1, 10)]
 
 
+def test_adopting_from_a_wrong_folder_fails(spark, tmp_path, warehouse):
+    with pytest.raises(FileNotFoundError, match="no stored tables"):
+        warehouse.adopt(TableFolder(spark, str(tmp_path / "mistyped")))
+
+
 def test_appended_folders_are_merged_when_they_pile_up(warehouse, scores, monkeypatch):
     monkeypatch.setattr("touchline.sources.warehouse.MAX_FOLDERS", 3)
     rows = [(week, 0) for week in range(6)]

@@ -61,6 +61,14 @@ class _Call(argparse.Namespace):
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse_dir)
 
+    @property
+    def existing_warehouse(self) -> Warehouse:
+        """For commands with no other input, to which a mistyped path would look like no rows."""
+        warehouse = self.warehouse
+        if not warehouse.snapshot().version:
+            raise SystemExit(f"There is no warehouse at {self.warehouse_dir}")
+        return warehouse
+
 
 def _adopt(call: _Call) -> None:
     """Start a warehouse from existing stored tables, without copying them."""
@@ -106,12 +114,12 @@ def _stream(call: _Call) -> None:
 
 def _train(call: _Call) -> None:
     """Train a model and publish its predictions."""
-    MODELS[call.what](call.warehouse)
+    MODELS[call.what](call.existing_warehouse)
 
 
 def _standings(call: _Call) -> None:
     """Show one page of the standings."""
-    report = reports.standings_from(call.warehouse.snapshot())
+    report = reports.standings_from(call.existing_warehouse.snapshot())
     if call.leagues:
         report = standings_of_leagues(report, call.leagues)
     found = views.matching(report, call.search)
@@ -121,12 +129,12 @@ def _standings(call: _Call) -> None:
 
 def _export(call: _Call) -> None:
     """Export the standings as CSV, and print the folder."""
-    print(reports.export_standings(call.warehouse))
+    print(reports.export_standings(call.existing_warehouse))
 
 
 def _publish(call: _Call) -> None:
     """Copy the stored tables to the database in spark.touchline.jdbc.url, and check them."""
-    tables = call.warehouse.snapshot()
+    tables = call.existing_warehouse.snapshot()
     database = Database(call.spark, call.spark.conf.get(URL_SETTING), connections=call.connections)
     publishing.publish(tables, database, call.mode)
     publishing.compare(tables, database).show()
@@ -134,7 +142,7 @@ def _publish(call: _Call) -> None:
 
 def _expired(call: _Call) -> None:
     """List the folders that the newest versions no longer use."""
-    for folder in call.warehouse.expired_folders(call.keep):
+    for folder in call.existing_warehouse.expired_folders(call.keep):
         print(folder)
 
 

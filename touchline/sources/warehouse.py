@@ -8,7 +8,7 @@ stops midway has published nothing and can simply be started again.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -123,18 +123,24 @@ class Warehouse:
         self.root = self._files.qualified(root)
 
     @classmethod
-    def scratch(cls, source: TableFolder, tables: Iterable[Table] = STORED_TABLES) -> "Warehouse":
+    def scratch(cls, source: TableFolder, tables: Sequence[Table] = STORED_TABLES) -> "Warehouse":
         """A new warehouse in shared scratch storage that starts out with tables of `source`."""
         warehouse = cls(source.spark, scratch_folder(source.spark, "warehouse"))
         warehouse.adopt(source, tables)
         return warehouse
 
-    def adopt(self, source: TableFolder, tables: Iterable[Table] = STORED_TABLES) -> None:
-        """Take over those of `tables` that `source` has. Its files are read in place, unchanged."""
+    def adopt(self, source: TableFolder, tables: Sequence[Table] = STORED_TABLES) -> None:
+        """Take over those of `tables` that `source` has and the warehouse does not have yet.
+
+        Their files are read where they lie and never changed.
+        """
+        found = [table for table in tables if self._files.exists(source.location(table))]
+        if tables and not found:
+            raise FileNotFoundError(f"There are no stored tables in {source.path}")
         with self.change() as change:
-            for table in tables:
-                if self._files.exists(source.location(table)):
-                    change.folders[table.name] = [self._files.qualified(source.location(table))]
+            for table in found:
+                location = self._files.qualified(source.location(table))
+                change.folders.setdefault(table.name, [location])
 
     def _newest_versions(self, count: int) -> list[Snapshot]:
         paths = self._files.matching(f"{self.root}/versions/*.json", last=count)
