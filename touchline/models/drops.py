@@ -12,9 +12,11 @@ from touchline.operators.squads import holdings, squads
 from touchline.session import materialize
 
 _FEATURES = ("benched", "listed", "points", "played", "season_points")
-_USUAL_DROP_SHARE = 0.05
 _MATCH_MINUTES = 90
+# Points beyond this make a player no safer, and would only bend the linear fit.
 _BIG_SCORE = 8
+# The estimate in the first gameweeks, when there are no earlier decisions to learn from.
+_USUAL_DROP_SHARE = 0.05
 
 
 def _followed_squads(allocation: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from touchline.functions.gameweeks import gameweek_series, up_to
 from touchline.functions.text import instant
 from touchline.operators.frames import with_defaults
 from touchline.operators.ordering import look_back
-from touchline.schemas import SEASON_GAMEWEEKS
-from touchline.sources.responses import FETCH_ORDER
+from touchline.schemas import FETCH_ORDER, SEASON_GAMEWEEKS
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,7 @@ from touchline.functions.gameweeks import gameweek_series, up_to
 from touchline.operators.frames import stack, with_defaults
 from touchline.operators.ordering import look_back, number_rows
 from touchline.operators.registry import registered_managers
-from touchline.schemas import MANAGER_HISTORY
-from touchline.sources.responses import FETCH_ORDER
+from touchline.schemas import FETCH_ORDER, MANAGER_HISTORY
 
 OnConflict = Literal["update", "ignore"]
 

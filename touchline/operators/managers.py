@@ -8,8 +8,7 @@ from touchline.operators.frames import stack, with_defaults
 from touchline.operators.leagues import league_names
 from touchline.operators.ordering import look_back
 from touchline.operators.skew import spread_join
-from touchline.schemas import MANAGER
-from touchline.sources.responses import FETCH_ORDER
+from touchline.schemas import FETCH_ORDER, MANAGER
 
 _STANDING = ("pts", "gw_points", "league_id")
 

@@ -52,8 +52,8 @@ def rung_opener(listed: Column | None = None) -> Column:
 def with_steps(rungs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `step`: `pts` minus that of the nearest higher rung with an opener, or 0 if none."""
     occupied = F.when(F.isnotnull("opener"), F.col("pts"))
-    next_above = F.min(occupied).over(earlier_rows(from_the_top("pts", within)))
-    return rungs.withColumn("step", or_zero(F.col("pts") - next_above))
+    higher = from_the_top("pts", within).rangeBetween(Window.unboundedPreceding, -1)
+    return rungs.withColumn("step", or_zero(F.col("pts") - F.min(occupied).over(higher)))
 
 
 def points_gap() -> Column:

@@ -18,6 +18,7 @@ from touchline.session import materialize
 
 _SIGNATURE_LENGTH = 6
 _SIGNATURES_PER_SET = 128
+# Each manager of a much-copied squad fans out to all the others, so few of them fill a task.
 _COPIES_PER_TASK = 1_000
 
 

@@ -64,17 +64,17 @@ def requested_standings(
 
     `pos` stays the rank over all leagues, while `dif` is worked out anew over all rows of the
     request's leagues. Only then is the result narrowed to `shown`, by default the complete rows.
+    The gaps are settled on the leagues' ladders, so the wide rows are never shuffled per request.
     """
     league_rungs = standings.groupBy("league_id", "pts").agg(ranking.rung_opener())
-    request_rungs = (
-        spread_join(request_leagues, league_rungs, "league_id")
-        .groupBy("request_id", "pts")
-        .agg(F.min("opener").alias("opener"))
+    same_points = ranking.from_the_top("pts", ["request_id"]).rangeBetween(0, 0)
+    request_rungs = spread_join(request_leagues, league_rungs, "league_id").withColumn(
+        "opener", F.min("opener").over(same_points)
     )
     shown = complete_rows(standings) if shown is None else shown
     return (
-        spread_join(request_leagues, shown, "league_id")
-        .join(ranking.with_steps(request_rungs, ["request_id"]), ["request_id", "pts"])
+        ranking.with_steps(request_rungs, ["request_id"])
+        .join(shown, ["league_id", "pts"])
         .withColumn("dif", ranking.points_gap())
         .select("request_id", *STANDINGS.columns)
     )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators.calendar import Calendar
 from touchline.operators.frames import stack
-from touchline.schemas import QUARANTINE, flat_table
+from touchline.schemas import FETCH_ORDER, QUARANTINE, flat_table
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ALL_RESOURCES, FIXTURES, REQUEST_COLUMNS, Resource
-from touchline.sources.responses import FETCH_ORDER, newest, read_decoded
+from touchline.sources.responses import newest, read_decoded
 from touchline.sources.warehouse import Change, Warehouse
 
 REQUEST_KEY = ["resource", *REQUEST_COLUMNS]

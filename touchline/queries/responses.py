@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import calendar, history, leagues, managers, picks, players
 from touchline.plans import intake
+from touchline.schemas import LEAGUE
+from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, FIXTURES, LEAGUES, LIVE, PICKS
 from touchline.sources.responses import read_decoded, read_good, read_latest
@@ -39,6 +41,28 @@ def read_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_records(snapshots, "seq", "fetched_at")
 
 
+def manager_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current profile and league name of every valid manager, registered or not."""
+    data = TableFolder(spark, data_dir)
+    entries = materialize(read_latest(data, ENTRIES, "entry", "first_league"))
+    return managers.manager_rows(entries, data.read(LEAGUE))
+
+
+def flatten_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gameweek scores in the current profile of every valid manager, registered or not."""
+    return history.history_rows(read_latest(TableFolder(spark, data_dir), ENTRIES, "history"))
+
+
+def flatten_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current picks of every fetched squad, also beyond the registry and the load horizon."""
+    return picks.allocation_rows(read_latest(TableFolder(spark, data_dir), PICKS))
+
+
+def flatten_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current player statistics of every fetched gameweek, also beyond the load horizon."""
+    return players.stats_rows(read_latest(TableFolder(spark, data_dir), LIVE))
+
+
 def league_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current settings of every fetched league."""
     return leagues.league_rows(read_latest(TableFolder(spark, data_dir), LEAGUES, "league"))

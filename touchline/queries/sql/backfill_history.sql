@@ -1,2 +1,2 @@
--- uses: fetched_history, missing_gameweeks
-SELECT * FROM fetched_history SEMI JOIN missing_gameweeks USING (manager_id, gameweek)
+-- uses: flatten_history, missing_gameweeks
+SELECT * FROM flatten_history SEMI JOIN missing_gameweeks USING (manager_id, gameweek)

@@ -1,2 +1,2 @@
--- uses: fetched_history
-SELECT * FROM fetched_history SEMI JOIN league_member USING (manager_id)
+-- uses: flatten_history
+SELECT * FROM flatten_history SEMI JOIN league_member USING (manager_id)

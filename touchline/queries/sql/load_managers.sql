@@ -1,6 +1,2 @@
--- uses: fetched_managers
-SELECT manager_id,
-       coalesce((SELECT max(league_name) FROM league l WHERE l.league_id = m.league_id), '')
-           AS league_name,
-       m.* EXCLUDE (manager_id)
-FROM fetched_managers m SEMI JOIN league_member USING (manager_id)
+-- uses: manager_snapshot
+SELECT * FROM manager_snapshot SEMI JOIN league_member USING (manager_id)

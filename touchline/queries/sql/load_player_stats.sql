@@ -1,3 +1,3 @@
--- uses: read_live, latest_live, season_calendar
-SELECT * EXCLUDE (seq, fetched_at, in_dreamteam) FROM read_live SEMI JOIN latest_live USING (seq)
+-- uses: flatten_player_stats, season_calendar
+SELECT * FROM flatten_player_stats
 WHERE gameweek BETWEEN 1 AND (SELECT load_horizon FROM season_calendar)

@@ -1,4 +1,4 @@
--- uses: fetched_picks, latest_picks
+-- uses: flatten_picks, latest_picks
 WITH refetched AS (
     SELECT manager_id, gameweek, true AS is_fresh
     FROM latest_picks SEMI JOIN league_member USING (manager_id)
@@ -7,7 +7,7 @@ WITH refetched AS (
            count(was + becomes) AS in_both
     FROM (SELECT DISTINCT *, 1 AS was FROM player_allocation)
     FULL JOIN (SELECT DISTINCT *, 1 AS becomes
-               FROM fetched_picks SEMI JOIN league_member USING (manager_id))
+               FROM flatten_picks SEMI JOIN league_member USING (manager_id))
         USING (manager_id, gameweek, player_id, squad_position)
     GROUP BY ALL
 )

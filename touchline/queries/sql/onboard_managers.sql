@@ -1,6 +1,6 @@
--- uses: newcomers, fetched_managers, fetched_history, fetched_picks, season_calendar
+-- uses: newcomers, manager_snapshot, flatten_history, flatten_picks, season_calendar
 SELECT manager_id, new_leagues, league_id, pts,
-       (SELECT count(*) FROM fetched_history h WHERE h.manager_id = n.manager_id) AS history_weeks,
-       (SELECT count(*) FROM fetched_picks p, season_calendar
+       (SELECT count(*) FROM flatten_history h WHERE h.manager_id = n.manager_id) AS history_weeks,
+       (SELECT count(*) FROM flatten_picks p, season_calendar
         WHERE p.manager_id = n.manager_id AND gameweek BETWEEN 1 AND load_horizon) AS picks
-FROM newcomers n LEFT JOIN fetched_managers USING (manager_id)
+FROM newcomers n LEFT JOIN manager_snapshot USING (manager_id)

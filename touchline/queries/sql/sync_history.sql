@@ -1,7 +1,7 @@
--- uses: settled_history, fetched_history, season_calendar
+-- uses: settled_history, flatten_history, season_calendar
 WITH admitted AS (
     SELECT f.*
-    FROM fetched_history f SEMI JOIN league_member USING (manager_id)
+    FROM flatten_history f SEMI JOIN league_member USING (manager_id)
     LEFT JOIN settled_history s USING (manager_id, gameweek), season_calendar
     WHERE in_progress OR NOT EXISTS (FROM settled_history)
        OR (s.points IS NULL AND f.gameweek BETWEEN 1 AND gap_horizon)

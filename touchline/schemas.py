@@ -48,6 +48,9 @@ def _response_table(name: str, request_key: str) -> Table:
 
 # Landed tables: one row per fetch from the game's service, and one per submitted report form.
 
+# Responses are ordered by when they were fetched; the landing number only breaks ties.
+FETCH_ORDER = ("fetched_at", "seq")
+
 ENTRY_RESPONSES = _response_table("entry_responses", "manager_id bigint")
 LEAGUE_RESPONSES = _response_table("league_responses", "league_id bigint")
 PICKS_RESPONSES = _response_table("picks_responses", "manager_id bigint, gameweek bigint")

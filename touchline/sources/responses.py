@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.schemas import FETCH_ORDER
 from touchline.sources.folder import Tables
 from touchline.sources.resources import Resource
 
-FETCH_ORDER = ("fetched_at", "seq")
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -55,7 +55,7 @@ def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     As an aggregate, this reduces a much-fetched key to one row per task before the shuffle.
     """
     values = ", ".join(column for column in rows.columns if column not in key)
-    last_fetched = F.expr(f"max_by(struct({values}), struct(fetched_at, seq)) AS newest")
+    last_fetched = F.expr(f"max_by(struct({values}), struct({', '.join(FETCH_ORDER)})) AS newest")
     return rows.groupBy(*key).agg(last_fetched).selectExpr(*key, "newest.*")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.history import history_rows
 from touchline.operators.picks import SQUAD_KEY, squad_listing
 from touchline.plans.intake import quarantine, screened, sort_out
-from touchline.schemas import MANAGER_HISTORY, Table, flat_table
+from touchline.schemas import FETCH_ORDER, MANAGER_HISTORY, Table, flat_table
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, PICKS
-from touchline.sources.responses import FETCH_ORDER, newest
+from touchline.sources.responses import newest
 from touchline.sources.warehouse import Change, Warehouse
 from touchline.streaming.runner import start_stream, stream_decoded
 
