@@ -25,6 +25,7 @@ from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import monitors, onboarding, squad_points, upserts
 from touchline.streaming.live import LiveStandings, LiveState
+from touchline.streaming.runner import start_stream
 
 STREAMS = {
     "stream_latest_payloads": (upserts.track_squads, upserts.LATEST_SQUADS),
@@ -150,3 +151,35 @@ def test_a_running_stream_follows_corrections_and_reloaded_picks(spark, tmp_path
         assert totals_after(1, 1, {8: 99}) == [(1, 2, 36)]
     finally:
         running.stop()
+
+
+def test_a_batch_that_loses_a_race_is_applied_again_on_top_of_the_winner(spark, tmp_path):
+    landing = TableFolder(spark, str(write_tables(tmp_path, {schemas.LEAGUE: [{"league_id": 1}]})))
+    warehouse, rivals = Warehouse.scratch(landing, ()), [{"league_id": 2}]
+
+    def apply_batch(batch, change):
+        change.append(schemas.LEAGUE, batch)
+        if rivals:
+            with warehouse.change() as rival:
+                rival.append(schemas.LEAGUE, frame(spark, schemas.LEAGUE, [rivals.pop()]))
+
+    start_stream(landing.stream(schemas.LEAGUE), warehouse, "copy", apply_batch).awaitTermination()
+    assert tuples(warehouse.read(schemas.LEAGUE), "league_id") == [(1,), (2,)]
+
+
+def test_onboarding_and_the_live_refresh_share_a_warehouse(spark, tmp_path):
+    tables = {
+        schemas.REPORT_REQUESTS: [{"manager_ids": ["1"]}],
+        schemas.LEAGUE_RESPONSES: [response(0, {"league_entries": [{"entry_id": 1}]}, league_id=9)],
+        schemas.ENTRY_RESPONSES: [response(0, profile([9], {1: 30}), manager_id=1)],
+        schemas.PICKS_RESPONSES: [response(0, squad(7), manager_id=1, gameweek=1)],
+        schemas.LIVE_RESPONSES: [response(0, statistics({7: 2}), gameweek=1)],
+    }
+    landing = TableFolder(spark, str(write_tables(tmp_path, tables)))
+    warehouse = Warehouse.scratch(landing)
+    live = LiveStandings(landing, warehouse)
+    for running in [live.start(None), onboarding.onboard_requests(landing, warehouse)]:
+        running.awaitTermination()
+
+    land(tmp_path, schemas.FIXTURE_RESPONSES, [response(1, fixtures(1, "L"), gameweek=1)])
+    assert tuples(live.catch_up().read(schemas.STANDINGS), "manager_id", "pts") == [(1, 30)]

@@ -1,9 +1,14 @@
+from datetime import timedelta
+from functools import partial
+from threading import Barrier
+
 import pytest
 
 from tests.support import land, numbers, settings, tuples
 from touchline.schemas import flat_table
+from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, WriteConflict
 
 SCORES = flat_table("scores", "gameweek bigint, points bigint", key="gameweek")
 OTHER = flat_table("other", SCORES.ddl)
@@ -44,12 +49,29 @@ def test_a_failed_change_publishes_nothing(warehouse, scores):
     assert warehouse.snapshot().version == 0
 
 
-def test_the_slower_of_two_writers_fails(warehouse, scores):
-    with pytest.raises(FileExistsError), warehouse.change() as slower:
+def test_the_slower_of_two_writers_of_a_table_publishes_nothing(warehouse, scores):
+    with pytest.raises(WriteConflict), warehouse.change() as slower:
         slower.replace(SCORES, scores((1, 10)))
+        slower.replace(OTHER, scores((1, 10)))
         with warehouse.change() as faster:
             faster.replace(SCORES, scores((2, 20)))
     assert tuples(warehouse.read(SCORES)) == [(2, 20)]
+    assert tuples(warehouse.read(OTHER)) == []
+
+
+def test_racing_writers_of_different_tables_all_get_through(spark, warehouse, scores):
+    tables = [flat_table(f"table_{number}", SCORES.ddl) for number in range(8)]
+    all_written = Barrier(len(tables), timeout=300)
+
+    def write(table):
+        with warehouse.change() as change:
+            change.replace(table, scores((1, 10)))
+            all_written.wait()
+
+    concurrently(spark, *(partial(write, table) for table in tables))
+    newest = warehouse.snapshot()
+    assert newest.version == len(tables)
+    assert all(tuples(newest.read(table)) == [(1, 10)] for table in tables)
 
 
 def test_adopted_tables_are_extended_without_being_touched(spark, tmp_path, warehouse, scores):
@@ -94,17 +116,17 @@ def test_only_changed_gameweeks_are_written_again(warehouse, scores):
     assert [folder.rpartition("/")[2] for folder in untouched] == ["week=1"]
 
 
-def test_expired_folders_are_those_that_no_kept_version_uses(warehouse, scores):
+def test_expired_folders_are_those_long_out_of_use(warehouse, scores):
     written = []
     for week in (1, 2, 3):
         with warehouse.change() as change:
             change.replace(OTHER, scores((week, 0)))
             change.replace_gameweeks(SCORES, scores((week, 0)), changed=scores((week, 0)))
         written += change.folders[OTHER.name]
-    assert warehouse.expired_folders(keep_versions=2) == written[:1]
+    assert warehouse.expired_folders(keep=timedelta(0)) == sorted(written[:2])
     with warehouse.change() as running:
         running.replace(OTHER, scores())
-        assert warehouse.expired_folders(keep_versions=1) == written[:2]
+        assert warehouse.expired_folders(keep=timedelta(hours=1)) == []
 
 
 def test_times_survive_a_session_in_another_zone(spark, warehouse):

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -141,8 +142,8 @@ def _publish(call: _Call) -> None:
 
 
 def _expired(call: _Call) -> None:
-    """List the folders that the newest versions no longer use."""
-    for folder in call.existing_warehouse.expired_folders(call.keep):
+    """List the folders that are no longer in use."""
+    for folder in call.existing_warehouse.expired_folders(timedelta(hours=call.keep_hours)):
         print(folder)
 
 
@@ -191,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("export", _export, "warehouse")
     command("train", _train, "warehouse").add_argument("what", choices=MODELS)
-    command("expired", _expired, "warehouse").add_argument("--keep", type=int, default=2)
+    command("expired", _expired, "warehouse").add_argument("--keep-hours", type=float, default=24)
 
     publish = command("publish", _publish, "warehouse")
     publish.add_argument("--mode", choices=("append", "replace"), default="replace")

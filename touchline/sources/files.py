@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,14 +27,14 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def matching(self, pattern: str, last: int | None = None) -> list[str]:
-        """The paths that match a glob pattern in name order, or only the `last` ones."""
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The paths that match a glob pattern, from the last in name order to the first."""
         system, located = self._locate(pattern)
         found = system.globStatus(located) or []
-        first = 0 if last is None else max(len(found) - last, 0)
-        return [found[index].getPath().toString() for index in range(first, len(found))]
+        return (status.getPath().toString() for status in reversed(found))
 
     def remove(self, folder: str) -> None:
+        """Delete a folder. Only for folders that the caller has made itself in this run."""
         system, located = self._locate(folder)
         system.delete(located, True)
 
@@ -45,14 +46,18 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if `path` is taken."""
-        system, located = self._locate(path)
-        draft = self._path_class(located.getParent(), f"_{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
+    def create_folder_with(self, folder: str, name: str, text: str) -> bool:
+        """Make a folder with one file appear in one step. False if somebody else made it first.
+
+        Renaming a file can silently replace another, but renaming a folder onto a taken name only
+        moves it inside. So of two racing callers exactly one finds its own text.
+        """
+        system, located = self._locate(folder)
+        draft = self._path_class(located.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = system.create(self._path_class(draft, name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(located) or not system.rename(draft, located):
-            raise FileExistsError(path)
+        system.rename(draft, located)
+        return self.read_text(f"{folder}/{name}") == text

@@ -2,14 +2,17 @@
 
 Jobs replace tables that they are reading and that reports read meanwhile, which overwriting in
 place cannot do safely. So every write goes to a new folder, and a job ends by adding one small
-numbered file that lists the folders of each table. Readers follow the highest number. A job that
-stops midway has published nothing and can simply be started again.
+numbered manifest that lists the folders of each table. Readers follow the highest number. A job
+that stops midway has published nothing and can simply be started again.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +26,33 @@ from touchline.sources.folder import TableFolder
 
 MAX_FOLDERS = 64
 
+_MANIFEST = "manifest.json"
 _WEEK_FOLDER = "week"
 _OUT_OF_SEASON = 0
 
 
+class WriteConflict(RuntimeError):
+    """Two jobs wrote the same table at the same time. The slower one has published nothing."""
+
+
 class Snapshot:
     """All tables as of one version. `notes` holds small values that were committed with them."""
 
     def __init__(self, spark: SparkSession, manifest: dict[str, Any]):
         self.spark = spark
         self.version: int = manifest.get("version", 0)
+        self.published_at: float = manifest.get("published_at", 0.0)
         self.folders: dict[str, list[str]] = dict(manifest.get("folders", {}))
         self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
 
     @property
     def manifest(self) -> dict[str, Any]:
-        return {"version": self.version, "folders": self.folders, "notes": self.notes}
+        return {
+            "version": self.version,
+            "published_at": self.published_at,
+            "folders": self.folders,
+            "notes": self.notes,
+        }
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
@@ -59,7 +73,7 @@ class Change(Snapshot):
         self._root = root
 
     def new_folder(self, name: str) -> str:
-        return f"{self._root}/tables/{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        return f"{self._root}/tables/{name}/{int(time.time())}-{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = self.new_folder(table.name)
@@ -111,11 +125,12 @@ class Change(Snapshot):
         folder = self.new_folder(table.name)
         by_week = _conformed(rows, table).withColumn(_WEEK_FOLDER, week)
         by_week.hint("rebalance", _WEEK_FOLDER).write.partitionBy(_WEEK_FOLDER).parquet(folder)
-        self.folders[table.name] = kept + Files(self.spark).matching(f"{folder}/{_WEEK_FOLDER}=*")
+        written = Files(self.spark).matching(f"{folder}/{_WEEK_FOLDER}=*")
+        self.folders[table.name] = [*kept, *written]
 
 
 class Warehouse:
-    """A folder of versioned tables, for one writer at a time and any number of readers."""
+    """A folder of versioned tables, shared by the jobs that write them and by their readers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -142,14 +157,14 @@ class Warehouse:
                 location = self._files.qualified(source.location(table))
                 change.folders.setdefault(table.name, [location])
 
-    def _newest_versions(self, count: int) -> list[Snapshot]:
-        paths = self._files.matching(f"{self.root}/versions/*.json", last=count)
-        return [Snapshot(self.spark, json.loads(self._files.read_text(path))) for path in paths]
+    def _versions(self) -> Iterator[Snapshot]:
+        """All versions, the newest first."""
+        for path in self._files.matching(f"{self.root}/versions/[0-9]*"):
+            yield Snapshot(self.spark, json.loads(self._files.read_text(f"{path}/{_MANIFEST}")))
 
     def snapshot(self) -> Snapshot:
         """The newest version. Read related tables from one snapshot to keep them consistent."""
-        newest = self._newest_versions(1)
-        return newest[0] if newest else Snapshot(self.spark, {})
+        return next(self._versions(), Snapshot(self.spark, {}))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -158,41 +173,51 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Publish all writes of the block at its end, or none if it raises.
 
-        Raises FileExistsError if another writer has published since the block began.
+        What other jobs have published meanwhile is kept. If one of them wrote a table that the
+        block wrote too, this raises WriteConflict.
         """
         base = self.snapshot()
         change = Change(self.root, base)
         yield change
-        if change.manifest != base.manifest:
-            change.version += 1
-            path = f"{self.root}/versions/{change.version:012d}.json"
-            self._files.create_text(path, json.dumps(change.manifest, indent=1))
+        while (change.folders, change.notes) != (base.folders, base.notes):
+            change.version, change.published_at = base.version + 1, time.time()
+            folder = f"{self.root}/versions/{change.version:012d}"
+            if self._files.create_folder_with(folder, _MANIFEST, json.dumps(change.manifest)):
+                return
+            newer = self.snapshot()
+            _take_over(change.folders, base.folders, newer.folders)
+            _take_over(change.notes, base.notes, newer.notes)
+            base = newer
+
+    def expired_folders(self, keep: timedelta = timedelta(days=1)) -> list[str]:
+        """The folders that have been out of use for `keep`, for a retention job to remove.
+
+        The warehouse itself deletes nothing. `keep` must be longer than any job or reader runs.
+        """
+        cutoff, in_use = time.time() - keep.total_seconds(), set()
+        for version in self._versions():
+            folders = chain.from_iterable(version.folders.values())
+            in_use.update(folder.split(f"/{_WEEK_FOLDER}=")[0] for folder in folders)
+            if version.published_at <= cutoff:
+                break
+        written = self._files.matching(f"{self.root}/tables/*/*")
+        return sorted(f for f in written if f not in in_use and _begun_at(f) <= cutoff)
 
-    def expired_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders that the newest versions no longer use, for a retention job to remove.
 
-        The warehouse itself deletes nothing. The leftovers of failed jobs are listed too, but not
-        the folders of the version that a job may be writing right now.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the newest version must be kept")
-        kept = self._newest_versions(keep_versions)
-        newest = kept[-1].version if kept else 0
-        in_use = {
-            folder.split(f"/{_WEEK_FOLDER}=")[0]
-            for snapshot in kept
-            for folders in snapshot.folders.values()
-            for folder in folders
-        }
-        unused = (f for f in self._files.matching(f"{self.root}/tables/*/*") if f not in in_use)
-        return [folder for folder in unused if _version_of(folder) <= newest]
+def _take_over(ours: dict, base: dict, theirs: dict) -> None:
+    """Copy into `ours` the entries in which `theirs` differs from the common `base`."""
+    for name, value in theirs.items():
+        if value != base.get(name):
+            if ours.get(name) != base.get(name):
+                raise WriteConflict(f"Another job has written {name} meanwhile; run this one again")
+            ours[name] = value
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields))
 
 
-def _version_of(folder: str) -> int:
+def _begun_at(folder: str) -> int:
     return int(folder.rpartition("/")[2].partition("-")[0])
 
 

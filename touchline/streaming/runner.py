@@ -1,6 +1,7 @@
 """Run a stream into the warehouse so that each micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +10,12 @@ from touchline.session import temporary_steps
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import Resource
 from touchline.sources.responses import decode
-from touchline.sources.warehouse import Change, Warehouse
+from touchline.sources.warehouse import Change, Warehouse, WriteConflict
 
 StreamJob = Callable[[TableFolder, Warehouse, float | None], StreamingQuery]
 
+_RETRIES = 4
+
 
 def stream_decoded(landing: TableFolder, resource: Resource) -> DataFrame:
     """The responses of a resource as they land, decoded."""
@@ -31,11 +34,12 @@ def start_stream(
 
     The number of a batch is published in the same version as its writes. Spark repeats the last
     batch after a stop, and that number tells whether it has already been applied. The stream's own
-    checkpoint lies inside the warehouse, so the two cannot get out of step.
+    checkpoint lies inside the warehouse, so the two cannot get out of step. A batch that loses a
+    race with another job is applied again, on top of what that job wrote.
     """
     progress = f"batch.{name}"
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(warehouse.spark), warehouse.change() as change:
             if batch_id > change.notes.get(progress, -1):
                 apply_batch(batch, change)
@@ -44,6 +48,12 @@ def start_stream(
                 # Stateful operators save their state only when their output is consumed.
                 batch.write.format("noop").mode("append").save()
 
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(_RETRIES):
+            with suppress(WriteConflict):
+                return apply_once(batch, batch_id)
+        return apply_once(batch, batch_id)
+
     writer = (
         rows.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
