@@ -12,21 +12,35 @@ pytest.register_assert_rewrite("tests.support")
 _OUTCOME = pytest.StashKey[Future]()
 
 
-@pytest.hookimpl(tryfirst=True)
-def pytest_pyfunc_call(pyfuncitem):
-    """Run all selected cases of a `side_by_side` test at once, sharing the first one's fixtures.
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Start all selected tests of a module at once, as a query on a few rows leaves cores idle.
 
-    A single query on a few rows leaves most cores idle.
+    Such tests may use `tmp_path` and fixtures of module or session scope, and must not change the
+    settings of the Spark session.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
-        return None
+
+    def argument(case, name):
+        if hasattr(case, "callspec") and name in case.callspec.params:
+            return case.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for case in request.session.items:
+        if case.module is request.module:
+            arguments = [argument(case, name) for name in inspect.signature(case.obj).parameters]
+            case.stash[_OUTCOME] = pool.submit(case.obj, *arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """For a test that `side_by_side` has started, wait for its outcome instead of running it."""
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        with ThreadPoolExecutor(6) as pool:
-            for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[_OUTCOME] = pool.submit(test, **arguments | case.callspec.params)
+        return None
     pyfuncitem.stash[_OUTCOME].result()
     return True
 

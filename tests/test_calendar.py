@@ -7,13 +7,14 @@ from touchline.operators.calendar import Calendar, calendar_timeline, play_timel
 from touchline.sources.resources import FIXTURES
 from touchline.sources.responses import decode, good
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def polls(spark, *states: tuple[int, str]):
     rows = [response(n, fixtures(*state), gameweek=state[0]) for n, state in enumerate(states)]
     return good(decode(frame(spark, FIXTURES.table, rows), FIXTURES), FIXTURES)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("first", "second", "expected"),
     [

@@ -11,6 +11,8 @@ from touchline.operators.graphs import breadth_first, connected_components, page
 from touchline.operators.transfers import league_trades, swap_rank
 from touchline.schemas import MANAGER, PLAYER_ALLOCATION
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def groups_of(labels):
     groups = defaultdict(set)

@@ -27,6 +27,8 @@ from touchline.sources.folder import TableFolder
 from touchline.sources.stats_files import FILE_NAME
 from touchline.sources.warehouse import Change, Warehouse
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 WRITTEN = (*schemas.STORED_TABLES, schemas.QUARANTINE, schemas.REJECTED_IDS, schemas.STANDINGS)
 
 
@@ -64,7 +66,6 @@ def contents(warehouse):
     return concurrently(tables.spark, *(lambda t=t: tuples(tables.read(t)) for t in WRITTEN))
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job",
     [
@@ -86,7 +87,6 @@ def test_a_second_run_changes_nothing(spark, season, job):
     assert untouched != after_one_run == contents(warehouse)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [(refresh.refresh, schemas.STANDINGS), (onboarding.register_leagues, schemas.LEAGUE_MEMBER)],
@@ -129,7 +129,6 @@ def test_a_stored_league_adds_nobody_and_leaves_the_picks_alone(spark, tmp_path)
     assert tuples(outcome.tables.read(schemas.MANAGER_HISTORY), "manager_id", "points") == [(1, 30)]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("third_week", "stored", "on_conflict", "expected"),
     [
@@ -149,8 +148,7 @@ def test_sync_merges_everything_only_during_play_or_on_first_load(
         schemas.ENTRY_RESPONSES: [response(1, profile([10], {3: 5, 2: 20, 1: 47}), manager_id=1)],
         schemas.FIXTURE_RESPONSES: [response(1, fixtures(3, third_week), gameweek=3)],
     }
-    folder = write_tables(tmp_path / f"{third_week}-{stored}-{on_conflict}", tables)
-    landing, warehouse = started_from(spark, folder)
+    landing, warehouse = started_from(spark, write_tables(tmp_path, tables))
     synced = loads.sync_history(landing, warehouse, on_conflict)
     assert tuples(synced, "gameweek", "points", "action") == expected
     assert_same_rows(warehouse.read(schemas.MANAGER_HISTORY), synced.drop("action"))

@@ -16,16 +16,18 @@ from touchline.schemas import MANAGER_HISTORY, PLAYER_ALLOCATION, PLAYER_STATS
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SEASON = AwkwardSeason(4).tables()
 LAST_WEEK = 6
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def sample(data_root):
     return data_root / "sf0.1"
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def warehouse(spark, sample):
     return Warehouse.scratch(TableFolder(spark, str(sample)))
 
@@ -146,7 +148,6 @@ def test_recommendations_ignore_the_held_out_picks(spark):
     assert_same_rows(*map(recommendations.recommend, careers))
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("query", "weeks", "rows"),
     [
@@ -172,7 +173,6 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, query, weeks, rows):
         PLAYER_ALLOCATION: [pick for week in season for pick in picks_of(1, week, [7, 8])],
         PLAYER_STATS: [{"player_id": 7, "gameweek": week} for week in season],
     }
-    folder = write_tables(tmp_path / f"{query.__name__}-{weeks}", tables)
-    result = tuples(query(spark, str(folder)))
+    result = tuples(query(spark, str(write_tables(tmp_path, tables))))
     assert len(result) == rows
     assert all(math.isfinite(cell) for row in result for cell in row)

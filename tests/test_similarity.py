@@ -11,8 +11,9 @@ from touchline.operators.cooccurrence import MAX_CELLS, count_together
 from touchline.operators.similarity import similar_squads
 from touchline.schemas import PLAYER_ALLOCATION
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2), Fraction(1)], ids=str)
 def test_similar_squads_finds_every_pair_at_every_size(spark, threshold):
     chance, squads = random.Random(7), []
@@ -35,7 +36,6 @@ def test_similar_squads_finds_every_pair_at_every_size(spark, threshold):
     assert tuples(found) == expected
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("max_cells", [MAX_CELLS, 50])
 def test_count_together_against_brute_force(spark, max_cells):
     chance, ids = random.Random(2), [-(2**63), 0, 2**53, 2**53 + 1, *range(1, 20)]

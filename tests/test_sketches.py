@@ -1,10 +1,14 @@
 import random
 from itertools import product
 
+import pytest
+
 from tests.support import frame, picks_of, tuples
 from touchline.operators.sketches import player_reach, score_percentiles
 from touchline.schemas import MANAGER_HISTORY, PLAYER_ALLOCATION
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_reach_is_close_to_the_true_number_of_managers(spark):
     chance = random.Random(5)

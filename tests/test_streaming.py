@@ -27,6 +27,8 @@ from touchline.streaming import monitors, onboarding, squad_points, upserts
 from touchline.streaming.live import LiveStandings, LiveState
 from touchline.streaming.runner import start_stream
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 STREAMS = {
     "stream_latest_payloads": (upserts.track_squads, upserts.LATEST_SQUADS),
     "stream_history_upsert": (upserts.track_history, upserts.LATEST_HISTORY),
@@ -60,12 +62,11 @@ def run_in_instalments(spark, folder, catch_up, streamed=schemas.LANDED_TABLES):
     return warehouse
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_ends_at_the_batch_answer(spark, tmp_path, name):
-    (job, table), folder = STREAMS[name], tmp_path / name
-    warehouse = run_in_instalments(spark, folder, lambda *where: job(*where).awaitTermination())
-    expected = stated_result(folder, name)
+    job, table = STREAMS[name]
+    warehouse = run_in_instalments(spark, tmp_path, lambda *where: job(*where).awaitTermination())
+    expected = stated_result(tmp_path, name)
     assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
 
 
