@@ -52,7 +52,9 @@ class Resource:
     @cached_property
     def document(self) -> Column:
         """The parsed body of a response; null if the fetch failed or the body is blank."""
-        body = F.expr(r"if(status = 200 AND btrim(body, ' \t\n\r') != '', body, NULL)")
+        # Trimming only the front stops at the first character; trimming the end scans them all.
+        answered = F.expr(r"status = 200 AND trim(LEADING ' \t\n\r' FROM body) != ''")
+        body = F.when(answered, F.col("body"))
         if self.bare_list:
             # Spark reports a wrongly typed value only for documents that are objects.
             body = F.concat(F.lit(f'{{"{self.bare_list}":'), body, F.lit("}"))
