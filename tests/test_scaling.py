@@ -11,7 +11,7 @@ from touchline.operators.ordering import look_back
 from touchline.operators.ratings import manager_ratings
 from touchline.operators.skew import spread_join
 from touchline.queries.catalog import QUERIES
-from touchline.schemas import MANAGER, MANAGER_HISTORY
+from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS
 from touchline.sources.folder import TableFolder
 
 SKEWED = [(1 if number < 600 else number // 4, number) for number in range(1000)]
@@ -73,6 +73,19 @@ def test_ratings_are_the_same_when_leagues_are_too_large_for_a_task(spark, tmp_p
     assert_same_rows(rated, stated_result(tmp_path, "manager_ratings"))
 
 
+def test_ratings_hold_up_over_a_whole_season(spark, tmp_path):
+    tables = {
+        MANAGER: [{"manager_id": manager, "league_id": manager // 4} for manager in range(9)],
+        MANAGER_HISTORY: [
+            {"manager_id": manager, "gameweek": week, "points": manager * week % 7}
+            for manager in range(9)
+            for week in range(manager + 1, SEASON_GAMEWEEKS + 1)
+        ],
+    }
+    rated = QUERIES["manager_ratings"](spark, str(write_tables(tmp_path, tables)))
+    assert_same_rows(rated, stated_result(tmp_path, "manager_ratings"))
+
+
 @pytest.mark.parametrize(
     "name",
     ["league_standings", "free_agents", "missing_gameweeks", "all_play_records", "similar_squads"],
