@@ -112,7 +112,8 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def run_sql(folder: Path, text: str) -> pa.Table:
-    with duckdb.connect() as database:
+    # Without a spill folder, a runaway statement fails instead of filling the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         database.execute("SET timezone = 'UTC'")
         for table in ALL_TABLES:
             path = folder / f"{table.name}.parquet"
