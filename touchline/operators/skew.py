@@ -5,42 +5,47 @@ side that was just aggregated by the join key does not. It also judges by input
 overlooks a key with narrow rows and many partners. Such joins go through `spread_join`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 10_000
+from touchline.session import materialize
 
-_SALTED_KEYS = 1_000
-_MAX_SALTS = 4_096
+ROWS_PER_TASK = 10_000
 
 
 def spread_join(
     rows: DataFrame,
     other: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Return `rows.join(other, key, how)`, with the hot keys of `rows` split over many tasks.
+    """Return `rows.join(other, key, how)`, with every hot key of `rows` split over many tasks.
 
     Each row of a hot key gets a salt from its content, so a retried task salts it the same way,
-    and its partners in `other` are copied once per salt. The list of salted keys has a fixed size
-    so that it can be broadcast; all other keys join as usual. `rows` is read twice, and its rows
-    should differ from each other, since copies share a salt.
+    and its partners in `other` are copied once per salt. If the join fans out, `weight` names the
+    column of `rows` that counts a row's partners, and keys are judged by the rows that they make.
+
+    The hot keys are a table of known size. Spark broadcasts it if it is small, and can otherwise
+    split the lookup, which does not fan out. `rows` is read several times, and its rows should
+    differ from each other, since copies share a salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the other side")
-    sizes = rows.groupBy(key).count().where(F.col("count") > rows_per_task)
-    salts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SALTS))
-    hottest = sizes.orderBy(F.desc("count")).limit(_SALTED_KEYS).select(key, salts.alias("_salts"))
-    hot_keys = hottest.toArrow()
-    if not hot_keys.num_rows:
-        return rows.join(other, key, how)
-
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    keys = [key] if isinstance(key, str) else list(key)
+    load = F.sum(weight) if weight else F.count("*")
+    salts = F.least(F.ceil(load / rows_per_task), F.count("*"))
+    hot = rows.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1")
+    if hot.isEmpty():
+        return rows.join(other, keys, how)
+
+    hot = materialize(hot)
     salt_count = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(*rows.columns), salt_count)
     every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    salted = rows.join(hot, key, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = other.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = other.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
