@@ -46,6 +46,15 @@ class Files:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a file. It is an error if it exists."""
+        system, located = self._locate(path)
+        stream = system.create(located, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_folder_with(self, folder: str, name: str, text: str) -> bool:
         """Make a folder with one file appear in one step. False if somebody else made it first.
 
@@ -54,10 +63,6 @@ class Files:
         """
         system, located = self._locate(folder)
         draft = self._path_class(located.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(self._path_class(draft, name))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(f"{draft.toString()}/{name}", text.encode())
         system.rename(draft, located)
         return self.read_text(f"{folder}/{name}") == text
