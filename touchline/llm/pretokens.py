@@ -5,9 +5,9 @@ corpus repeats its pre-tokens endlessly, so running the two halves separately le
 each one just once.
 """
 
+import codecs
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from touchline.llm.ragged import Ragged, coded_words, offsets_of
+from touchline.llm.ragged import Ragged, coded_words
 
-CACHED_PRETOKENS = 400_000
+# A worker remembers the ids of the pre-tokens that it has met, and starts afresh at this size.
+CACHE_BYTES = 40 << 20
 
 # The settings of lower-casing word BPE tokenizers. They drop white space and never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,8 +37,11 @@ _WORD_PRETOKENIZERS = [
 # of one character. On these, Arrow's kernels and the library agree in every Unicode version.
 _PLAIN = r"!-~\x{A1}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}\x{2010}-\x{2027}"
 
-# Byte-level models spell each invisible byte from 127 on as a character from U+0121 on.
-_BYTE_SPELLING = {byte: 0x121 + n for n, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
+# Byte-level models spell the invisible bytes as characters from U+0100 on, and others as Latin-1.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 _ADDED_MARK = "\0added:"
 
@@ -70,7 +74,10 @@ class PretokenCodec:
             and settings["pre_tokenizer"].get("pretokenizers") == _WORD_PRETOKENIZERS
             and not re.search(r"\s", "".join(longest_first))
         )
-        self._packed_ids = lru_cache(CACHED_PRETOKENS)(self._pack_ids)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def ids(self, pretoken: str) -> list[int]:
         """The ids of the pieces of one pre-token."""
@@ -78,9 +85,6 @@ class PretokenCodec:
             return [self._added_ids[pretoken]]
         return [piece.id for piece in self._model.tokenize(pretoken)]
 
-    def _pack_ids(self, pretoken: str) -> bytes:
-        return array("i", self.ids(pretoken)).tobytes()
-
     def split(self, texts: pa.Array) -> tuple[Ragged, pa.StringArray]:
         """The pre-tokens of each text, as rows of a list of distinct pre-tokens."""
         if self._works_by_word:
@@ -96,10 +100,22 @@ class PretokenCodec:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         codes, pretokens = self.split(texts)
-        packed = list(map(self._packed_ids, pretokens.to_numpy(zero_copy_only=False)))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        table = Ragged(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
-        return codes.expand(table.to_arrow())
+        return codes.expand(self._ids_of_all(pretokens))
+
+    def _ids_of_all(self, pretokens: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct pre-tokens. The model runs only on those that are not known yet."""
+        if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._forget()
+        places = pc.index_in(self._known, pretokens)
+        rows = np.full(len(pretokens), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = pretokens.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array(map(self.ids, new.to_numpy(zero_copy_only=False)), self._known_ids.type)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(rows)
 
     def _pretokens(self, text: str) -> Iterator[str]:
         for number, part in enumerate(self._added.split(text)):
@@ -129,10 +145,10 @@ class PretokenCodec:
 
 
 def _byte_spelled(strings: pa.StringArray) -> pa.StringArray:
-    """Strings without spaces or control characters, with one character for each UTF-8 byte."""
-    joined = " ".join(strings.to_numpy(zero_copy_only=False))
-    spelled = joined.encode().decode("latin-1").translate(_BYTE_SPELLING)
-    return pc.split_pattern(pa.array([spelled]), " ").flatten()
+    """Strings that hold no space, with one character for each of their UTF-8 bytes."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), " ")[0]
+    spelled, _ = codecs.charmap_decode(joined.as_buffer(), "strict", _BYTE_SPELLING)
+    return pc.split_pattern(pa.array([spelled]), _BYTE_SPELLING[ord(" ")]).flatten()
 
 
 @lru_cache(maxsize=1)

@@ -1,8 +1,6 @@
 """Each operator applied to a whole table of a data folder, with its bulky output as digests."""
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,12 +125,8 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum as they are read back from wavelet shards."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     shards = write_token_shards(docs, folder, vocabulary_path(WORD_TOKENIZER), END_OF_DOCUMENT)
-    return shards.documents().select(
-        "doc_id",
-        "start",
-        lists.length("token_ids").alias("n_tokens"),
-        _ids_crc32("token_ids").alias("ids_crc32"),
-    )
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return shards.documents(packed=True).select("doc_id", "start", "n_tokens", checksum)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,22 +154,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
 
-def _packed(id_lists: pa.Array) -> Iterator[bytes]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    return (ids.astype("<u4").tobytes() for ids in Ragged.from_arrow(id_lists))
-
-
 def _ids_sha256(column: str) -> Column:
+    """The SHA-256 of a list of ids as little-endian unsigned 32-bit integers."""
+
     @F.arrow_udf("string")
     def sha256(id_lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in _packed(id_lists)], pa.string())
+        packed = Ragged.from_arrow(id_lists).packed()
+        return pa.array([hashlib.sha256(ids.as_py()).hexdigest() for ids in packed], pa.string())
 
     return sha256(column)
-
-
-def _ids_crc32(column: str) -> Column:
-    @F.arrow_udf("bigint")
-    def crc32(id_lists: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _packed(id_lists)), pa.int64())
-
-    return crc32(column)

@@ -34,6 +34,17 @@ class Ragged:
         values = self.values.astype(np.int32, copy=False)
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), values)
 
+    def packed(self) -> pa.BinaryArray:
+        """Each sequence as little-endian unsigned 32-bit integers."""
+        buffers = ((4 * self.offsets).astype(np.int32), self.values.astype("<u4"))
+        size = len(self.offsets) - 1
+        return pa.Array.from_buffers(pa.binary(), size, [None, *map(pa.py_buffer, buffers)])
+
+    def between(self, first: int, end: int) -> "Ragged":
+        """The sequences from `first` to before `end`."""
+        offsets = self.offsets[first : end + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 

@@ -8,6 +8,7 @@ only successful ones reach the manifest, so a lost or repeated task does no harm
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -122,18 +123,28 @@ class TokenShards:
     def manifest(self) -> DataFrame:
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
 
-    def documents(self) -> DataFrame:
-        """Every document's `doc_id`, the position of its `start`, and its `token_ids`."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every document's `doc_id`, the position of its `start`, `n_tokens` and `token_ids`.
+
+        The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers.
+        """
 
         def unpack(shard: WaveletShard, start: int) -> Iterator[pa.RecordBatch]:
-            starts = shard.doc_offsets[:-1]
-            columns = {"doc_id": _nullable(shard.doc_ids), "start": start + starts}
-            whole = pa.record_batch(columns | {"token_ids": shard.documents().to_arrow()})
-            batches = starts // _TOKENS_PER_BATCH
-            _, firsts, sizes = np.unique(batches, return_index=True, return_counts=True)
-            yield from map(whole.slice, firsts, sizes)
-
-        schema = "doc_id bigint, start bigint, token_ids array<int>"
+            tokens, starts = shard.documents(), shard.doc_offsets[:-1]
+            _, firsts = np.unique(starts // _TOKENS_PER_BATCH, return_index=True)
+            for first, end in pairwise([*firsts, len(starts)]):
+                ids = tokens.between(first, end)
+                yield pa.record_batch(
+                    {
+                        "doc_id": _nullable(shard.doc_ids[first:end]),
+                        "start": start + starts[first:end],
+                        "n_tokens": np.diff(ids.offsets),
+                        "token_ids": ids.packed() if packed else ids.to_arrow(),
+                    }
+                )
+
+        ids_type = "binary" if packed else "array<int>"
+        schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type}"
         return self._scan(self.manifest(), unpack, schema)
 
     def counts(self, token_ids: Sequence[int], start: int = 0, end: int = 2**62) -> DataFrame:
