@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import whole_text
+from touchline.llm.documents import whole_text, with_fields
 from touchline.llm.ragged import Ragged
 from touchline.llm.workers import share_vocabulary
 
@@ -116,7 +116,7 @@ def encode_documents(
         ids = [codec.encode(text.as_py(), chunk_chars) for text in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    return docs.withColumn("token_ids", encode(whole_text()))
+    return with_fields(docs, F.struct(encode(whole_text()).alias("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:

@@ -65,7 +65,7 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns.
 
-    A generator keeps the optimizer from copying the expression into filters on the new columns.
+    A generator keeps the optimizer from copying the expression into every use of the new columns.
     """
     name = spare_name(rows, "fields")
     return _unpacked(rows.withColumn(name, F.explode_outer(F.array(struct))), name)
