@@ -80,7 +80,10 @@ def dedup_substrings(
         "n_removed": lists.total(lengths),
         "kept_text": without_words(F.col("text"), removed),
     }
-    return attach(flagged, key, materialize(removals)).drop(shared).withColumns(results)
+    # The intervals grow with the corpus and are some twenty times larger in memory than in their
+    # files, so they are never broadcast.
+    marked = attach(flagged, key, materialize(removals).hint("merge"))
+    return marked.drop(shared).withColumns(results)
 
 
 def without_words(text: Column, intervals: Column) -> Column:
