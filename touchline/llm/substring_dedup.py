@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions import lists
@@ -38,7 +38,7 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 # Records are columns of a matrix. A place is (id, variant, start), and a window is its hash
 # followed by its place.
 _PLACE_FIELDS = 3
-_PARCELS = "address bigint, windows binary, repeats binary"
+_PARCELS = "address int, windows binary, repeats binary"
 _REMOVALS = "id bigint, variant bigint, removed array<struct<first_word: int, end_word: int>>"
 
 _LEADING_SPACE = r"\A[\x20\x09-\x0D]*"
@@ -133,9 +133,13 @@ class _RepeatSearch:
         parcels = texts.mapInArrow(self._hash_windows, _PARCELS)
         for hop in range(1, 2 * self.route.hops):
             parcels = self._relay(parcels, hop)
-        removals = parcels.select("address", "repeats").groupBy("address")
-        removals = removals.applyInArrow(lambda group: self._merge(group), _REMOVALS)
-        return removals.select(F.struct("id", "variant").alias("key"), "removed")
+        merged = self._delivered(parcels).applyInArrow(lambda group: self._merge(group), _REMOVALS)
+        return merged.select(F.struct("id", "variant").alias("key"), "removed")
+
+    def _delivered(self, parcels: DataFrame) -> GroupedData:
+        """The parcels by address. Groups are of one size, so they are dealt out in turn."""
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return parcels.repartitionById(min(tasks, self.route.groups), "address").groupBy("address")
 
     def _hash_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +166,7 @@ class _RepeatSearch:
             digits = self.route.digit(windows[0], hop) if hop < self.route.hops else None
             return self._settle(windows, digits, repeats, group["address"][0].as_py(), hop)
 
-        return parcels.groupBy("address").applyInArrow(relay, _PARCELS)
+        return self._delivered(parcels).applyInArrow(relay, _PARCELS)
 
     def _settle(
         self,
@@ -183,7 +187,7 @@ class _RepeatSearch:
 
         addresses = sorted({*onward, *homeward})
         contents = (pa.array(map(sent.get, addresses), pa.binary()) for sent in (onward, homeward))
-        columns = [pa.array(addresses, pa.int64()), *contents]
+        columns = [pa.array(addresses, pa.int32()), *contents]
         return pa.table(columns, ["address", "windows", "repeats"])
 
     def _merge(self, group: pa.Table) -> pa.Table:
