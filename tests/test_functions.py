@@ -33,6 +33,12 @@ def test_times_need_a_full_date_and_an_offset(spark):
         "2025-08-01t00:00:01z": at(1),
         "2025-08-01T05:30:00.250000999+05:30": at(0.25),
         "2025-07-31T16:00:00-08:00": at(0),
+        "2025-07-31T00:01:00-23:59": at(0),
+        "2025-07-31T23:30:00-00:30": at(0),
+        "2025-08-01T19:00:02+19:00": at(2),
+        "2025-07-31T23:59:60.5Z": at(0.5),
+        **dict.fromkeys(["2025-08-01T00:00:00+24:00", "2025-08-01T00:00:00+01:60"]),
+        **dict.fromkeys(["2025-08-01T24:00:00Z", "2025-08-01T00:00:61Z"]),
         **dict.fromkeys(["2025-08-01", "2025-08-01T00:00:00", "2025-02-30T00:00:00Z"]),
         **dict.fromkeys(["17", "", None]),
     }

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_RFC_3339 = r"(?i)\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_RFC_3339 = (
+    r"(?i)\A\d{4}-\d\d-\d\dT\d\d:\d\d:([0-5]\d|60)(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
+)
 
 
 def team_label(team_name: str) -> Column:
@@ -32,5 +34,16 @@ def typed_id_fault(text: Column) -> Column:
 
 
 def instant(text: Column) -> Column:
-    """The instant that an RFC 3339 time denotes, or null for any other text."""
-    return F.when(text.rlike(_RFC_3339), F.translate(text, "tz", "TZ").try_cast("timestamp"))
+    """The instant that an RFC 3339 time denotes, or null for any other text.
+
+    Spark's own parser knows neither offsets beyond 18 hours nor leap seconds. So it reads only the
+    local minute, as UTC, and the rest is added. A leap second counts as the second after it.
+    """
+    minute = F.concat(F.upper(F.substring(text, 1, 16)), F.lit(":00Z")).try_cast("timestamp")
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0")
+    micros = F.concat(F.substring(text, 18, 2), fraction).try_cast("bigint")
+    sign = F.substring(text, -6, 1)
+    hours, minutes = (F.concat(sign, F.substring(text, n, 2)).try_cast("bigint") for n in (-5, -2))
+    offset = F.when(sign.isin("+", "-"), 60 * hours + minutes).otherwise(0)
+    utc = F.timestamp_micros(F.unix_micros(minute) + micros - 60_000_000 * offset)
+    return F.when(text.rlike(_RFC_3339), utc)
