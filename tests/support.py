@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -50,12 +52,14 @@ def numbers(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema))
 
 
-def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
+def land(folder: Path, table: Table, rows: Iterable[Mapping], age_days: int = 0) -> None:
     """Add one more file to a table in `folder`. A running stream never sees it half-written."""
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
     pq.write_table(arrow_table(table, rows), target / "_landing")
+    written_at = time.time() - timedelta(days=age_days).total_seconds()
+    os.utime(target / "_landing", (written_at, written_at))
     (target / "_landing").rename(target / f"part-{number:03d}.parquet")
 
 

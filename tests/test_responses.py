@@ -83,12 +83,10 @@ def test_latest_good_response_goes_by_fetch_time_then_landing_number(spark, tmp_
     assert tuples(latest, "manager_id", "first_league") == [(1, 20), (2, 50)]
 
 
-@pytest.mark.parametrize(("limit", "managers"), [(3, [1, 3]), (2, [1, 2, 3])])
-def test_unneeded_keys_are_skipped_only_if_the_needed_ones_are_few(
-    spark, tmp_path, monkeypatch, limit, managers
-):
+@pytest.mark.parametrize("limit", [1, 2])
+def test_only_the_needed_keys_are_read_however_many_they_are(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr("touchline.sources.responses.MAX_BROADCAST_KEYS", limit)
     land(tmp_path, ENTRIES.table, [response(m, profile([9]), manager_id=m) for m in (1, 2, 3)])
     needed = numbers(spark, "manager_id", [(1,), (3,), (3,)])
     found = read_good(TableFolder(spark, str(tmp_path)), ENTRIES, needed=needed)
-    assert [row[0] for row in tuples(found, "manager_id")] == managers
+    assert [row[0] for row in tuples(found, "manager_id")] == [1, 3]

@@ -1,11 +1,15 @@
 """The Spark session, and the shared storage in which jobs keep intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +36,8 @@ _SETTINGS = {
 }
 
 _step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def build_session(
@@ -60,15 +66,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to use where small rows stand for much work, which Spark would merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library. It is sent once per application."""
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to:
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}.zip"
+        Files(spark).write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared storage and return them as a table.
 
     The result survives the loss of any executor and has no lineage. As it is Parquet, each reader
     prunes its own columns, and Spark decides on broadcasts from its real size, not an estimate.
+    Readers that filter on the `partition_by` columns, which come last, skip the other files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     _step_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -90,6 +117,6 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so one's last tasks don't idle the cluster."""
     targets = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -27,6 +27,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def matching(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob pattern, from the last in name order to the first."""
         system, located = self._locate(pattern)

@@ -6,6 +6,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import Table
+from touchline.sources.files import Files
+
+# A file stream ignores files that are this much older than its newest, by default a week. Files
+# that are moved in from a backlog keep their time, and must be read however old they are.
+_MAX_FILE_AGE = "36500d"
 
 
 class Tables(Protocol):
@@ -16,11 +21,17 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Reads tables by their declared schemas. `files_per_batch` paces the streams."""
+    """Reads tables by their declared schemas.
+
+    Attributes:
+        files_per_batch: Paces the streams.
+        spread_up_to_bytes: The size up to which `read_spread` shuffles a table.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    spread_up_to_bytes: int = 32 << 20
 
     def location(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"
@@ -28,9 +39,20 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """The table for a reader that works long on each row. A small one is dealt to all cores.
+
+        JSON compresses so well that a table can be one split and still take long to parse. The
+        splits of larger tables are sized by `spark.sql.files.maxPartitionBytes`.
+        """
+        rows = self.read(table)
+        if Files(self.spark).size(self.location(table)) > self.spread_up_to_bytes:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+
     def stream(self, table: Table) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", _MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern matching it.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.schemas import FETCH_ORDER
-from touchline.sources.folder import Tables
+from touchline.session import materialize
+from touchline.sources.folder import TableFolder
 from touchline.sources.resources import Resource
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -25,22 +26,22 @@ def decode(responses: DataFrame, resource: Resource) -> DataFrame:
     return opened.withColumn("reason", resource.reason).drop("document")
 
 
-def read_decoded(landing: Tables, resource: Resource, needed: DataFrame | None = None) -> DataFrame:
-    """The landed responses of a resource, decoded: all, or at least those of the `needed` keys.
-
-    Other keys are skipped before parsing if the needed ones are few enough to broadcast. If not,
-    parsing every body where it lies is cheaper than shuffling the bodies to find the needed ones.
+def read_decoded(
+    landing: TableFolder, resource: Resource, needed: DataFrame | None = None
+) -> DataFrame:
+    """The landed responses of a resource, decoded: all, or just those of the keys in `needed`.
 
-    JSON compresses so well that a table can be one split and still take long to parse. Only a
-    table with far fewer splits than there are cores is spread out first.
+    The number of keys only decides when the other responses are dropped. Keys that are few enough
+    to broadcast spare their parsing. With more, parsing every body where it lies is cheaper than
+    shuffling the bodies to find the needed ones.
     """
-    responses = landing.read(resource.table)
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores / 2:
-        responses = responses.repartition(cores)
-    if needed is not None and needed.count() <= MAX_BROADCAST_KEYS:
-        responses = responses.join(F.broadcast(needed), resource.key, "left_semi")
-    return decode(responses, resource)
+    responses = landing.read_spread(resource.table)
+    if needed is None:
+        return decode(responses, resource)
+    keys = needed.select(resource.key).distinct()
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return decode(responses.join(F.broadcast(keys), resource.key), resource)
+    return decode(responses, resource).join(materialize(keys), resource.key)
 
 
 def good(decoded: DataFrame, resource: Resource, *columns: str) -> DataFrame:
@@ -60,14 +61,14 @@ def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def read_good(
-    landing: Tables, resource: Resource, *columns: str, needed: DataFrame | None = None
+    landing: TableFolder, resource: Resource, *columns: str, needed: DataFrame | None = None
 ) -> DataFrame:
     """Every good response that has landed, old versions and repeated deliveries included."""
     return good(read_decoded(landing, resource, needed), resource, *columns)
 
 
 def read_latest(
-    landing: Tables, resource: Resource, *columns: str, needed: DataFrame | None = None
+    landing: TableFolder, resource: Resource, *columns: str, needed: DataFrame | None = None
 ) -> DataFrame:
     """The latest good response of each request key. A newer bad response changes nothing."""
     return newest(read_good(landing, resource, *columns, needed=needed), resource.key)
