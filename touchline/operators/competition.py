@@ -1,7 +1,8 @@
 """Managers against their league mates, and leagues against each other.
 
 One open league can hold a large share of all managers, so everything here compares managers
-through the ladders of `ranking` instead of windows or self-joins over a league.
+through the ladders of `ranking` instead of windows or self-joins over a league. Small ladders are
+materialized: knowing their size, Spark broadcasts them without first shuffling all rows by score.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from touchline.operators.leagues import league_names
 from touchline.operators.managers import current_profiles, home_leagues
 from touchline.operators.ordering import number_rows
 from touchline.operators.skew import spread_join
+from touchline.session import materialize
 
 _LEAGUE_WEEK = ["league_id", "gameweek"]
 
@@ -26,7 +28,7 @@ def league_tables(managers: DataFrame) -> DataFrame:
     overall = ranking.ladder(profiles, "pts").selectExpr("pts", "pos AS overall_pos")
     return (
         profiles.join(ranking.with_steps(rungs, ["league_id"]), ["league_id", "pts"])
-        .join(overall, "pts")
+        .join(materialize(overall), "pts")
         .withColumn("dif", ranking.points_gap())
         .selectExpr(
             "manager_id",
@@ -46,7 +48,7 @@ def standings_by_gameweek(history: DataFrame) -> DataFrame:
     totals = scores(history, "total_points")
     rungs = ranking.ladder(totals, "total_points", ["gameweek"])
     movement = week_before("pos", season_of("manager_id")) - F.col("pos")
-    placed = totals.join(rungs, ["gameweek", "total_points"])
+    placed = totals.join(materialize(rungs), ["gameweek", "total_points"])
     return placed.select(*totals.columns, "pos", "behind", movement.alias("movement"))
 
 
@@ -85,18 +87,17 @@ def _league_scores(managers: DataFrame, history: DataFrame) -> DataFrame:
 
 def gameweek_winners(managers: DataFrame, history: DataFrame) -> DataFrame:
     """The top scorers of each league and gameweek, with their lead over the next lower score."""
-    weekly = _league_scores(managers, history)
+    weekly = materialize(_league_scores(managers, history))
     runner_up = F.lead("points").over(ranking.from_the_top("points", _LEAGUE_WEEK))
-    tops = (
+    tops = materialize(
         ranking.ladder(weekly, "points", _LEAGUE_WEEK)
         .withColumn("margin", F.col("points") - runner_up)
         .where("pos = 1")
     )
-    # One row per gameweek, so it is safe to broadcast.
-    records = weekly.groupBy("gameweek").agg(F.max("points").alias("record"))
+    records = materialize(tops.groupBy("gameweek").agg(F.max("points").alias("record")))
     return (
         weekly.join(tops, [*_LEAGUE_WEEK, "points"])
-        .join(F.broadcast(records), "gameweek")
+        .join(records, "gameweek")
         .selectExpr(
             *_LEAGUE_WEEK,
             "manager_id",

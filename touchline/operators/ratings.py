@@ -2,7 +2,8 @@
 
 An update needs just one number from the rest of the league: the sum of the ratings of those who
 play. Ordinary leagues get it from a window, so their whole season is played in one stage. Leagues
-too large for a task stay spread over the cluster and get it from one aggregate per gameweek.
+too large for a task stay spread over the cluster and get it from one aggregate per gameweek. Their
+list and their sums are tables of known size, which Spark broadcasts or joins with skew splitting.
 """
 
 from collections.abc import Callable
@@ -18,9 +19,6 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 32
 RATING_SCALE = 400
 
-# Bounds the broadcasts. Any further leagues are smaller than all of these, and use the window.
-_SPREAD_LEAGUES = 100_000
-
 
 def manager_ratings(
     managers: DataFrame, history: DataFrame, rows_per_task: int = ROWS_PER_TASK
@@ -29,13 +27,12 @@ def manager_ratings(
     seasons = materialize(_seasons(weekly_results(managers, history)))
     played = seasons.select(F.explode(F.map_keys("games")).alias("gameweek"))
     gameweeks = sorted(played.agg(F.collect_set("gameweek")).first()[0])
-    sizes = seasons.groupBy("league_id").count().where(F.col("count") > rows_per_task)
-    large = materialize(sizes.orderBy(F.desc("count")).limit(_SPREAD_LEAGUES))
+    large = materialize(seasons.groupBy("league_id").count().where(F.col("count") > rows_per_task))
 
-    in_ordinary = seasons.join(F.broadcast(large), "league_id", "left_anti")
+    in_ordinary = seasons.join(large, "league_id", "left_anti")
     rated = _play(in_ordinary, gameweeks, _total_by_window)
     if not large.isEmpty():
-        in_large = seasons.join(F.broadcast(large), "league_id", "left_semi")
+        in_large = seasons.join(large, "league_id", "left_semi")
         rated = rated.unionByName(_play(in_large, gameweeks, _total_by_aggregate))
     return rated.selectExpr("manager_id", "league_id", "bigint(size(games)) AS rounds", "rating")
 
@@ -56,7 +53,7 @@ def _total_by_window(rated: DataFrame, stake: Column) -> DataFrame:
 def _total_by_aggregate(rated: DataFrame, stake: Column) -> DataFrame:
     rated = materialize(rated)
     totals = rated.groupBy("league_id").agg(F.sum(stake).alias("total"))
-    return rated.join(F.broadcast(totals), "league_id")
+    return rated.join(materialize(totals), "league_id")
 
 
 def _play(

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions import lists
 from touchline.operators.cooccurrence import count_together
-from touchline.operators.skew import spread_join
+from touchline.operators.skew import fan_out_join, spread_join
 from touchline.operators.squads import current_picks, filled_slots, squads
 from touchline.schemas import EMPTY_SLOT, STARTERS
 from touchline.session import materialize
 
 _SIGNATURE_LENGTH = 6
 _SIGNATURES_PER_SET = 128
-# Each manager of a much-copied squad fans out to all the others, so few of them fill a task.
-_COPIES_PER_TASK = 1_000
 
 
 def player_pairs(allocation: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
@@ -63,14 +61,14 @@ def similar_squads(
     distinct = materialize(
         held.groupBy("items").agg(F.min("manager_id").alias("id"), F.count("*").alias("copies"))
     )
-    managers = spread_join(held, distinct, "items").select("id", "manager_id")
+    managers = materialize(spread_join(held, distinct, "items").select("id", "manager_id"))
 
     copied = distinct.where("copies > 1").selectExpr(
         "id AS a", "id AS b", "bigint(size(items)) AS shared", "1D AS similarity"
     )
     matches = similar_sets(distinct.select("id", "items"), threshold).unionByName(copied)
-    half = materialize(spread_join(managers.toDF("a", "one"), matches, "a"))
-    pairs = spread_join(half, managers.toDF("b", "other"), "b", rows_per_task=_COPIES_PER_TASK)
+    half = materialize(fan_out_join(managers.toDF("a", "one"), materialize(matches), ["a"]))
+    pairs = fan_out_join(half, managers.toDF("b", "other"), ["b"])
     return pairs.where("a != b OR one < other").selectExpr(
         "least(one, other) AS manager_a",
         "greatest(one, other) AS manager_b",
@@ -82,11 +80,27 @@ def similar_squads(
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs (a, b) of the sets (id, items) whose Jaccard similarity reaches `threshold`.
 
-    All sets must list their items in one common order, ideally the rarest first. If two sets share
-    t items, the first k of these lie within the first (size - t + k) items of both. So each set is
-    filed under every choice of k items from that stretch, and only sets filed together are
-    compared. No pair is missed, and with k at 6 unrelated squads hardly ever meet, although they
-    all draw on a few hundred players.
+    All sets must list their items in one common order, ideally the rarest first.
+    """
+    shared = lists.length(F.array_intersect("items_a", "items_b"))
+    either = F.size("items_a") + F.size("items_b") - shared
+    return (
+        candidate_pairs(sets, threshold)
+        .distinct()
+        .join(sets.toDF("a", "items_a"), "a")
+        .join(sets.toDF("b", "items_b"), "b")
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("a", "b", shared.alias("shared"), (shared / either).alias("similarity"))
+    )
+
+
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (a, b), some of them repeated, among which are all that reach `threshold`.
+
+    If two sets share t items, the first k of these lie within the first (size - t + k) items of
+    both. So each set is filed under every choice of k items from that stretch, and only sets filed
+    together are paired. With k at 6 unrelated squads hardly ever meet, although they all draw on a
+    few hundred players. The many variants of a popular team do, and are paired block by block.
     """
     sizes = sets.agg(F.collect_set(F.size("items"))).first()[0]
     plan = [row for size in sizes for row in _signature_plan(size, sizes, threshold)]
@@ -102,18 +116,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     smaller = filed.where("NOT larger").selectExpr("signature", "size AS size_a", "id AS a")
     larger = filed.where("larger").selectExpr("signature", "size AS size_b", "id AS b")
-    candidates = smaller.join(larger, "signature").where("(size_a, a) < (size_b, b)")
-
-    shared = lists.length(F.array_intersect("items_a", "items_b"))
-    either = F.size("items_a") + F.size("items_b") - shared
-    return (
-        candidates.select("a", "b")
-        .distinct()
-        .join(sets.toDF("a", "items_a"), "a")
-        .join(sets.toDF("b", "items_b"), "b")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("a", "b", shared.alias("shared"), (shared / either).alias("similarity"))
-    )
+    filed_together = fan_out_join(smaller, larger, ["signature"])
+    return filed_together.where("(size_a, a) < (size_b, b)").select("a", "b")
 
 
 def _signature_length(size: int, threshold: Fraction) -> int:

@@ -1,51 +1,88 @@
-"""A join that stays balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-side that was just aggregated by the join key does not. It also judges by input bytes, and so
-overlooks a key with narrow rows and many partners. Such joins go through `spread_join`.
+side that was just aggregated by the join key does not. Such joins go through `spread_join`. It also
+judges by input bytes, and so overlooks a key with narrow rows and many partners on both sides.
+Such joins go through `fan_out_join`.
+
+Both keep their hot keys as a table of known size, however many there are. Spark broadcasts it if
+it is small, and can otherwise split the lookup, which does not fan out. A row is placed by its
+content, so a retried task places it the same way, and copies of a row stay together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_tasks
 
 ROWS_PER_TASK = 10_000
 
+# With this many blocks for each task, a key is spread evenly, and more would only copy more rows.
+_BLOCKS_PER_TASK = 16
+
 
 def spread_join(
     rows: DataFrame,
     other: DataFrame,
-    key: str | Sequence[str],
+    key: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
-    weight: str | None = None,
 ) -> DataFrame:
     """Return `rows.join(other, key, how)`, with every hot key of `rows` split over many tasks.
 
-    Each row of a hot key gets a salt from its content, so a retried task salts it the same way,
-    and its partners in `other` are copied once per salt. If the join fans out, `weight` names the
-    column of `rows` that counts a row's partners, and keys are judged by the rows that they make.
-
-    The hot keys are a table of known size. Spark broadcasts it if it is small, and can otherwise
-    split the lookup, which does not fan out. `rows` is read several times, and its rows should
-    differ from each other, since copies share a salt.
+    Each row of a hot key gets a salt, and its partners in `other` are copied once per salt. `rows`
+    is read several times.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made of the other side")
-    keys = [key] if isinstance(key, str) else list(key)
-    load = F.sum(weight) if weight else F.count("*")
-    salts = F.least(F.ceil(load / rows_per_task), F.count("*"))
-    hot = rows.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1")
+    salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
+    hot = rows.groupBy(key).agg(salts).where("_salts > 1")
     if hot.isEmpty():
-        return rows.join(other, keys, how)
+        return rows.join(other, key, how)
 
     hot = materialize(hot)
-    salt_count = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salt_count)
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = other.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, key, "left").withColumn("_salt", _own_part(rows, "_salts"))
+    copied = other.join(hot, key, "left").withColumn("_salt", _every_part("_salts"))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Return `left.join(right, keys)`, with every key that makes many rows cut into blocks.
+
+    The rows that a key makes form a rectangle, which is cut into near-square blocks so that the
+    fewest input rows are copied. Both sides are read several times.
+    """
+    keys, tasks = list(keys), shuffle_tasks(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    height, width = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    blocks = F.least(height / rows_per_task * width, F.lit(_BLOCKS_PER_TASK * tasks))
+    down = F.ceil(F.least(F.sqrt(F.try_divide(blocks * height, width)), blocks))
+    grid = (down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
+    hot = sides.groupBy(keys).agg(*grid).where("_down * _across > 1")
+    if hot.isEmpty():
+        return left.join(right, keys)
+
+    hot, block = materialize(hot), ["_row", "_column", "_task"]
+    # Blocks are dealt in turn to a fixed number of tasks, which Spark will not merge again.
+    task = F.pmod(F.hash(*keys) + F.expr("_row * coalesce(_across, 1) + _column"), tasks)
+
+    def dealt(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = rows.join(hot, keys, "left").withColumns({"_row": row, "_column": column})
+        assigned = placed.withColumn("_task", task.cast("int")).drop("_down", "_across")
+        return assigned.repartitionById(tasks, "_task")
+
+    lefts = dealt(left, _own_part(left, "_down"), _every_part("_across"))
+    rights = dealt(right, _every_part("_down"), _own_part(right, "_across"))
+    return lefts.join(rights, [*keys, *block]).drop(*block)
+
+
+def _own_part(rows: DataFrame, parts: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(parts, F.lit(1)))
+
+
+def _every_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))

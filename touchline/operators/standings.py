@@ -9,7 +9,7 @@ from touchline.operators import ranking
 from touchline.operators.form import season_form
 from touchline.operators.managers import current_profiles
 from touchline.operators.players import squad_totals
-from touchline.operators.skew import spread_join
+from touchline.operators.skew import fan_out_join
 from touchline.schemas import STANDINGS
 from touchline.session import materialize
 
@@ -65,16 +65,17 @@ def requested_standings(
     `pos` stays the rank over all leagues, while `dif` is worked out anew over all rows of the
     request's leagues. Only then is the result narrowed to `shown`, by default the complete rows.
     The gaps are settled on the leagues' ladders, so the wide rows are never shuffled per request.
+    A large league that many requests name makes its rows in many tasks.
     """
     league_rungs = standings.groupBy("league_id", "pts").agg(ranking.rung_opener())
     same_points = ranking.from_the_top("pts", ["request_id"]).rangeBetween(0, 0)
-    request_rungs = spread_join(request_leagues, league_rungs, "league_id").withColumn(
+    request_rungs = fan_out_join(request_leagues, league_rungs, ["league_id"]).withColumn(
         "opener", F.min("opener").over(same_points)
     )
     shown = complete_rows(standings) if shown is None else shown
+    steps = materialize(ranking.with_steps(request_rungs, ["request_id"]))
     return (
-        ranking.with_steps(request_rungs, ["request_id"])
-        .join(shown, ["league_id", "pts"])
+        fan_out_join(steps, shown, ["league_id", "pts"])
         .withColumn("dif", ranking.points_gap())
         .select("request_id", *STANDINGS.columns)
     )
