@@ -52,16 +52,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def breadth_first(seeds: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """All nodes that can be reached from the distinct `seeds`, with their fewest `hops`.
 
-    `expand` maps a frame of nodes to the distinct nodes one step further.
+    `expand` maps a frame of nodes to the nodes one step further. It may leave out those that it has
+    returned before.
     """
-    frontier = materialize(seeds)
-    levels = []
-    while True:
-        levels.append(frontier.withColumn("hops", F.lit(len(levels)).cast("bigint")))
-        reached = stack(levels)
-        frontier = materialize(expand(frontier).join(reached, seeds.columns, "left_anti"))
-        if frontier.isEmpty():
-            return reached
+    visited, hops = materialize(seeds.withColumn("hops", F.lit(0).cast("bigint"))), 0
+    while not (frontier := visited.where(F.col("hops") == hops).drop("hops")).isEmpty():
+        hops += 1
+        sightings = stack([visited, expand(frontier).withColumn("hops", F.lit(hops))])
+        visited = materialize(sightings.groupBy(seeds.columns).agg(F.min("hops").alias("hops")))
+    return visited
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

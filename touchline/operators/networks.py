@@ -1,5 +1,7 @@
 """How leagues hang together: through the requests that combine them, and through their members."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from touchline.operators.managers import home_leagues
 from touchline.operators.registry import stored_leagues
 from touchline.operators.requests import first_leagues, request_leagues, requested_leagues
 from touchline.operators.skew import spread_join
-from touchline.session import materialize
+from touchline.session import concurrently, materialize
 
 
 def league_clusters(requests: DataFrame, managers: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def onboarding_reach(
     """The leagues found by following every league of every member, from the requested ones on.
 
     Each step goes from leagues to distinct managers and back. Linking leagues directly would pair
-    up all the leagues of a manager who sits in very many.
+    up all the leagues of a manager who sits in very many. Managers who have been followed are
+    dropped with all their seats, so the steps read less and less.
     """
     seats = materialize(member_ids(latest_leagues))
     profiles = materialize(
@@ -52,9 +55,16 @@ def onboarding_reach(
     )
 
     def leagues_of_members(frontier: DataFrame) -> DataFrame:
-        members = seats.join(frontier, "league_id", "left_semi").select("manager_id").distinct()
+        nonlocal seats, profiles
+        seated = seats.join(frontier, "league_id", "left_semi")
+        members = materialize(seated.select("manager_id").distinct())
         theirs = profiles.join(members, "manager_id", "left_semi")
-        return theirs.select(F.explode("league_set").alias("league_id")).distinct()
+        seats, profiles = concurrently(
+            members.sparkSession,
+            partial(materialize, seats.join(members, "manager_id", "left_anti")),
+            partial(materialize, profiles.join(members, "manager_id", "left_anti")),
+        )
+        return theirs.select(F.explode("league_set").alias("league_id"))
 
     requested = requested_leagues(requests, first_leagues(profiles))
     reached = breadth_first(requested, leagues_of_members)
