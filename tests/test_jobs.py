@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 from touchline import schemas
-from touchline.plans import loads, onboarding, publishing, refresh
+from touchline.plans import intake, loads, onboarding, publishing, refresh
 from touchline.session import concurrently
 from touchline.sources.database import Database
 from touchline.sources.folder import TableFolder
@@ -180,6 +180,23 @@ def test_merging_replaces_whole_squads(spark, tmp_path):
     assert picks == [(1, 5), (1, 6), (2, 9), (3, 5), (3, 7)]
 
 
+def test_merging_writes_as_many_picks_as_it_reports(spark, tmp_path):
+    tables = {schemas.PLAYER_ALLOCATION: picks_of(1, 1, [5, 6]) * 2}
+    landing, warehouse = started_from(spark, write_tables(tmp_path, tables))
+    assert tuples(loads.merge_squads(landing, warehouse), "action", "picks") == [("kept", 2)]
+    assert warehouse.read(schemas.PLAYER_ALLOCATION).count() == 2
+
+
+@pytest.mark.parametrize("words_per_pass", [intake.BITMAP_WORDS_PER_PASS, 8])
+def test_compaction_writes_the_winning_bodies_byte_for_byte(spark, season, words_per_pass):
+    written = intake.compact_responses(*started_from(spark, season), words_per_pass)
+    winners = tuples(stated_result(season, "latest_payloads"), "resource", "seq")
+    landed = tuples(stated_result(season, "all_responses"), "resource", "seq", "body")
+    bodies = {(resource, seq): body for resource, seq, body in landed}
+    found = tuples(written.selectExpr("resource", "seq", "binary(body)"))
+    assert found == [(*winner, bodies[winner].encode()) for winner in winners]
+
+
 def test_damaged_statistics_files_are_logged_and_stop_nothing(spark, tmp_path):
     sound = json.dumps(statistics({7: 2, 8: -1}), indent=2)
     files = {

@@ -3,16 +3,17 @@
 import math
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.awkward import AwkwardSeason
 from tests.support import assert_same_rows, frame, picks_of, run_sql, tuples, write_tables
-from touchline.models import drops, forecasts, recommendations, segments
+from touchline.models import drops, forecasts, recommendations, segments, titles
 from touchline.plans import learning
 from touchline.queries import predictions
-from touchline.schemas import MANAGER_HISTORY, PLAYER_ALLOCATION, PLAYER_STATS
+from touchline.schemas import MANAGER, MANAGER_HISTORY, PLAYER_ALLOCATION, PLAYER_STATS
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
 
@@ -73,12 +74,68 @@ def test_drop_probabilities_separate_and_are_calibrated(warehouse):
     assert reported == pytest.approx(area, abs=0.005)
 
 
-def test_recommendations_beat_chance(warehouse):
+def test_recommendations_beat_chance_over_several_held_out_gameweeks(spark, sample):
+    picks = tuples(run_sql(sample, "FROM player_allocation WHERE player_id <> 0"))
+    allocation = TableFolder(spark, str(sample)).read(PLAYER_ALLOCATION)
+
+    def figures(last_week):
+        held, last_squads = defaultdict(set), defaultdict(set)
+        for player, manager, week, _ in picks:
+            if week <= last_week:
+                (held if week < last_week else last_squads)[manager].add(player)
+        pool = set().union(*held.values())
+        pickups = {(m, player) for m in held for player in last_squads[m] & pool - held[m]}
+        by_chance = sum(min(5 / len(pool - held[manager]), 1) for manager, _ in pickups)
+
+        careers = recommendations.careers(allocation.where(f"gameweek <= {last_week}"))
+        offered = tuples(recommendations.recommend(careers), "manager_id", "player_id")
+        return len(pickups), len(pickups.intersection(offered)), by_chance
+
+    pickups, hits, by_chance = np.sum([figures(week) for week in range(7, 13)], axis=0)
+    assert pickups >= 10_000
+    assert hits >= 1.2 * by_chance
+
+
+def test_published_recommendations_come_with_their_quality(warehouse):
     learning.recommend_players(warehouse)
     quality = warehouse.snapshot().notes["quality.recommendations"]
     assert quality["hits"] >= 1.2 * quality["hits_by_chance"]
 
 
+@pytest.mark.parametrize(("played", "heat_size"), [(36, 1000), (36, 2), (38, 2), (4, 1000)])
+def test_title_odds_match_the_exact_distribution(spark, played, heat_size):
+    weeks_left = 38 - played
+    entrants = {1: (10, [0, 3]), 2: (10, [1, 1, 2]), -3: (12, []), 4: (12, [-2, 4, 2, 1])}
+    managers = [{"manager_id": m, "league_id": 1, "pts": pts} for m, (pts, _) in entrants.items()]
+    history = [
+        {"manager_id": manager, "gameweek": played - n, "points": points}
+        for manager, (_, record) in entrants.items()
+        for n, points in enumerate(record)
+    ]
+    ignored = [{"manager_id": 1, "gameweek": week, "points": 99} for week in (0, 39)]
+    odds = titles.title_odds(
+        frame(spark, MANAGER, [*managers * 2, {"manager_id": 5, "league_id": 2}]),
+        frame(spark, MANAGER_HISTORY, history * 2 + ignored),
+        heat_size=heat_size,
+    )
+    found = {row[0]: row[3:] for row in tuples(odds)}
+    assert found.pop(5) == (weeks_left, 0, 1)
+    assert sum(chance for *_, chance in found.values()) == pytest.approx(1)
+
+    # The probability of each final total from -100 on.
+    totals = {manager: np.eye(400)[100 + pts] for manager, (pts, _) in entrants.items()}
+    for _, (manager, (_, record)) in product(range(weeks_left), entrants.items()):
+        totals[manager] = np.mean([np.roll(totals[manager], n) for n in record or [0]], axis=0)
+    for manager, own in totals.items():
+        rivals = [(other.cumsum() - other, other) for m, other in totals.items() if m != manager]
+        share = sum(
+            math.prod(rival[tied] for rival, tied in zip(rivals, ties)) / (1 + sum(ties))
+            for ties in product((0, 1), repeat=len(rivals))
+        )
+        assert found[manager][:2] == pytest.approx((weeks_left, own @ np.arange(-100, 300)))
+        assert found[manager][2] == pytest.approx(own @ share, abs=0.012)
+
+
 def test_segments_are_tight_and_settled(spark, sample):
     rows = predictions.manager_segments(spark, str(sample)).toPandas()
     features = rows[segments.STYLE_FEATURES]

@@ -1,5 +1,7 @@
 """Streams end at the batch answer however their input is cut, ordered, repeated or interrupted."""
 
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -21,9 +23,12 @@ from tests.support import (
     write_tables,
 )
 from touchline import schemas
+from touchline.plans import loads
+from touchline.plans.onboarding import write_fetch_list
 from touchline.sources.folder import TableFolder
+from touchline.sources.resources import ALL_RESOURCES
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import monitors, onboarding, squad_points, upserts
+from touchline.streaming import monitors, onboarding, serving, squad_points, upserts
 from touchline.streaming.live import LiveStandings, LiveState
 from touchline.streaming.runner import start_stream
 
@@ -35,6 +40,7 @@ STREAMS = {
     "stream_in_progress": (monitors.track_play, monitors.PLAY_STATE),
     "stream_fetch_health": (monitors.track_fetch_health, monitors.FETCH_HEALTH),
     "stream_squad_points": (squad_points.track_squad_points, squad_points.LIVE_SQUAD_POINTS),
+    "stream_serve_requests": (serving.serve_requests, serving.REQUEST_ANSWERS),
 }
 
 
@@ -42,7 +48,7 @@ def run_in_instalments(spark, folder, catch_up, streamed=schemas.LANDED_TABLES):
     """Land the shuffled season in three parts, and start the job anew after each.
 
     After the first part, Spark is made to forget that it finished its batch, as if it had been
-    stopped right after the warehouse was written.
+    stopped right after the warehouse was written. The files of the last part are 30 days old.
     """
     tables = AwkwardSeason(0).tables()
     write_tables(folder, {table: rows for table, rows in tables.items() if table not in streamed})
@@ -51,7 +57,7 @@ def run_in_instalments(spark, folder, catch_up, streamed=schemas.LANDED_TABLES):
     warehouse.adopt(landing)
     for part in range(3):
         for table in streamed:
-            land(folder, table, tables[table][part::3])
+            land(folder, table, tables[table][part::3], age_days=30 * (part == 2))
         catch_up(landing, warehouse)
         if part == 0:
             records = list(Path(urlparse(warehouse.root).path).glob("streams/*/commits/*"))
@@ -109,26 +115,185 @@ def test_live_standings_end_at_the_batch_answer(spark, tmp_path):
     assert quarantined == [row for row in failures if row[0] != "league"]
 
 
+class OneManager:
+    """A live refresh for one manager, who has finished gameweek 1 with 10 points."""
+
+    def __init__(self, spark, folder):
+        tables = {
+            schemas.LEAGUE_MEMBER: [{"manager_id": 1}],
+            schemas.ENTRY_RESPONSES: [response(0, profile([9], {1: 10}), manager_id=1)],
+            schemas.PICKS_RESPONSES: [response(0, squad(7), manager_id=1, gameweek=1)],
+            schemas.LIVE_RESPONSES: [response(0, statistics({7: 2}), gameweek=1)],
+            schemas.FIXTURE_RESPONSES: [response(0, fixtures(1, "F"), gameweek=1)],
+        }
+        self._folder, self._numbers = write_tables(folder, tables), count(1)
+        self.landing = TableFolder(spark, str(folder))
+        self.warehouse = Warehouse.scratch(self.landing)
+        self.job = LiveStandings(self.landing, self.warehouse)
+
+    def land(self, table, body, **key):
+        land(self._folder, table, [response(next(self._numbers), body, **key)])
+
+    def poll(self, state):
+        self.land(schemas.FIXTURE_RESPONSES, fixtures(2, state), gameweek=2)
+
+    def score(self, points):
+        self.land(schemas.ENTRY_RESPONSES, profile([9], points), manager_id=1)
+
+    def run_once(self):
+        self.job.start(period_seconds=None).awaitTermination()
+
+    @contextmanager
+    def running(self):
+        stream = self.job.start(period_seconds=0.2)
+        try:
+            stream.processAllAvailable()
+            yield stream.processAllAvailable
+        finally:
+            stream.stop()
+
+    def shown(self):
+        """The points in the standings, and the number of refreshes so far."""
+        tables = self.warehouse.snapshot()
+        return tables.read(schemas.STANDINGS).first().pts, LiveState.of(tables).refreshes
+
+
 def test_live_standings_refresh_at_the_start_during_play_and_once_after(spark, tmp_path):
+    live, seen = OneManager(spark, tmp_path), []
+    with live.running() as wait:
+        for event in [{1: 11}, "N", "L", "N", "F", "F", {1: 12}]:
+            (live.poll if isinstance(event, str) else live.score)(event)
+            wait()
+            seen.append(live.shown())
+    assert seen == [(10, 1), (10, 1), (11, 2), (11, 3), (11, 4), (11, 4), (11, 4)]
+    live.job.catch_up()
+    live.job.catch_up()
+    assert live.shown() == (12, 5)
+
+
+@pytest.mark.parametrize("polls", ["LF", "F"])
+def test_a_restart_brings_in_a_gameweek_that_the_job_has_missed(spark, tmp_path, polls):
+    live = OneManager(spark, tmp_path)
+    live.run_once()
+    for state in polls:
+        live.poll(state)
+    live.score({1: 10, 2: 50})
+    live.run_once()
+    assert live.shown() == (60, 2)
+
+
+def test_play_that_starts_and_ends_within_one_batch_causes_a_refresh(spark, tmp_path):
+    live = OneManager(spark, tmp_path)
+    with live.running() as wait:
+        live.score({1: 10, 2: 50})
+        wait()
+        polls = [response(n, fixtures(2, state), gameweek=2) for n, state in enumerate("LF", 7)]
+        land(tmp_path, schemas.FIXTURE_RESPONSES, polls)
+        wait()
+    assert live.shown() == (60, 2)
+
+
+def test_history_that_another_job_wrote_survives_a_live_refresh(spark, tmp_path):
+    live = OneManager(spark, tmp_path)
+    live.run_once()
+    live.poll("F")
+    live.score({1: 10, 2: 20})
+    loads.backfill_history(live.landing, live.warehouse)
+    live.score({1: 11, 3: 30})
+    live.run_once()
+    history = live.warehouse.read(schemas.MANAGER_HISTORY)
+    assert tuples(history, "gameweek", "points") == [(1, 11), (2, 20), (3, 30)]
+
+
+def test_a_live_refresh_rewrites_only_what_the_batch_has_changed(spark, tmp_path):
+    live = OneManager(spark, tmp_path)
+    live.poll("L")
+    before = live.job.catch_up().folders
+    live.land(schemas.PICKS_RESPONSES, squad(8), manager_id=1, gameweek=2)
+    after = live.job.catch_up()
+    assert tuples(after.read(schemas.PLAYER_ALLOCATION), "player_id") == [(7,), (8,)]
+    replaced = {name for name in before if not set(before[name]) <= set(after.folders[name])}
+    assert replaced == {"player_stats", "standings", "standings_csv"}
+
+    live.poll("FN")
+    assert tuples(live.job.catch_up().read(schemas.PLAYER_ALLOCATION), "player_id") == [(7,)]
+
+
+@pytest.mark.parametrize("name", ["stream_latest_payloads", "stream_history_upsert"])
+def test_an_upsert_writes_only_the_winners_of_its_own_batch(spark, tmp_path, name):
+    for seq, managers in [(0, range(5)), (9, [2])]:
+        scores = [response(seq + m, profile([9], {1: seq}), manager_id=m) for m in managers]
+        picks = [response(seq + m, squad(seq), manager_id=m, gameweek=1) for m in managers]
+        write_tables(tmp_path, {schemas.ENTRY_RESPONSES: scores, schemas.PICKS_RESPONSES: picks})
+    (job, table), landing = STREAMS[name], TableFolder(spark, str(tmp_path), files_per_batch=1)
+    warehouse = Warehouse.scratch(landing)
+    job(landing, warehouse).awaitTermination()
+
+    folders = warehouse.snapshot().folders[table.name]
+    assert sorted(spark.read.parquet(folder).count() for folder in folders) == [1, 5]
+    assert tuples(warehouse.read(table), "seq") == [(0,), (1,), (3,), (4,), (11,)]
+
+
+def test_onboarding_reads_no_response_twice(spark, tmp_path):
     tables = {
-        schemas.LEAGUE_MEMBER: [{"manager_id": 1}],
-        schemas.PICKS_RESPONSES: [response(0, squad(7), manager_id=1, gameweek=1)],
-        schemas.LIVE_RESPONSES: [response(0, statistics({7: 2}), gameweek=1)],
-        schemas.FIXTURE_RESPONSES: [response(0, fixtures(1, "F"), gameweek=1)],
+        schemas.ENTRY_RESPONSES: [response(0, profile([9]), manager_id=1)],
+        schemas.LEAGUE_RESPONSES: [response(0, {"league_entries": [{"entry_id": 1}]}, league_id=9)],
     }
     landing = TableFolder(spark, str(write_tables(tmp_path, tables)))
     warehouse = Warehouse.scratch(landing)
-    job, shown = LiveStandings(landing, warehouse), []
-    for batch, state in enumerate(["N", "N", "L", "N", "F", "F"], start=1):
-        land(tmp_path, schemas.FIXTURE_RESPONSES, [response(batch, fixtures(2, state), gameweek=2)])
-        rescored = response(batch, profile([9], {1: batch}), manager_id=1)
-        land(tmp_path, schemas.ENTRY_RESPONSES, [rescored])
-        job.start(period_seconds=None).awaitTermination()
-        shown.append(warehouse.read(schemas.STANDINGS).first().pts)
-
-    assert shown == [1, 1, 3, 4, 5, 5]
-    assert job.catch_up().read(schemas.STANDINGS).first().pts == 6
-    assert LiveState.of(job.catch_up()) == LiveState(refreshes=5)
+    onboarding.onboard_requests(landing, warehouse).awaitTermination()
+
+    for old_file in tmp_path.glob("*_responses.parquet/*"):
+        old_file.write_text("deliberately made unreadable for the test")
+    land(tmp_path, schemas.REPORT_REQUESTS, [{"manager_ids": ["1"]}])
+    onboarding.onboard_requests(landing, warehouse).awaitTermination()
+    assert tuples(warehouse.read(schemas.LEAGUE_MEMBER), "league_id", "manager_id") == [(9, 1)]
+
+
+def test_a_fetcher_that_follows_the_fetch_list_gets_a_new_request_served(spark, tmp_path):
+    service = {
+        "entry/1/history": profile([9], {1: 30}),
+        "entry/2/history": profile([9], {1: 45}),
+        "league/9/details": {"league_entries": [{"entry_id": 1}, {"entry_id": 2}]},
+        "entry/1/event/1": squad(7),
+        "entry/2/event/1": squad(7),
+    }
+    tables = {
+        schemas.REPORT_REQUESTS: [{"request_id": 1, "manager_ids": ["1"]}],
+        schemas.FIXTURE_RESPONSES: [response(0, fixtures(1, "F"), gameweek=1)],
+        schemas.PLAYER_STATS: [{"player_id": 7, "gameweek": 1}],
+    }
+    landing = TableFolder(spark, str(write_tables(tmp_path, tables)))
+    warehouse, numbers = Warehouse.scratch(landing), count(1)
+    resources = {resource.name: resource for resource in ALL_RESOURCES}
+
+    def fetch():
+        wanted = write_fetch_list(landing, warehouse).where("NOT landed").collect()
+        for row in wanted:
+            resource = resources[row.resource]
+            key = {name: row[name] for name in resource.key}
+            land(tmp_path, resource.table, [response(next(numbers), service[row.path], **key)])
+        return sorted(row.path for row in wanted)
+
+    def serve():
+        serving.serve_requests(landing, warehouse).awaitTermination()
+        answers = warehouse.read(serving.REQUEST_ANSWERS)
+        return tuples(answers, "request_id", "line", "status", "manager_id", "dif")
+
+    assert fetch() == ["entry/1/history"]
+    assert serve() == [(1, 0, "waiting", None, None)]
+    assert fetch() == ["league/9/details"]
+    assert fetch() == ["entry/1/event/1", "entry/2/event/1", "entry/2/history"]
+    table = [(1, "served", 2, 0), (2, "served", 1, -15)]
+    assert serve() == [(1, *line) for line in table]
+    assert fetch() == []
+
+    before = warehouse.snapshot().folders
+    later = [{"request_id": 2, "manager_ids": ["2"]}, {"request_id": 3, "manager_ids": ["two"]}]
+    land(tmp_path, schemas.REPORT_REQUESTS, later)
+    assert serve()[2:] == [*((2, *line) for line in table), (3, 0, "rejected", None, None)]
+    after = warehouse.snapshot().folders
+    assert all(set(folders) <= set(after[name]) for name, folders in before.items())
 
 
 def test_a_running_stream_follows_corrections_and_reloaded_picks(spark, tmp_path):

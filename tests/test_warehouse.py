@@ -8,7 +8,7 @@ from tests.support import land, numbers, settings, tuples
 from touchline.schemas import flat_table
 from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
-from touchline.sources.warehouse import Warehouse, WriteConflict
+from touchline.sources.warehouse import Warehouse, WriteConflict, weeks_between, weeks_of
 
 SCORES = flat_table("scores", "gameweek bigint, points bigint", key="gameweek")
 OTHER = flat_table("other", SCORES.ddl)
@@ -101,16 +101,34 @@ def test_appended_folders_are_merged_when_they_pile_up(warehouse, scores, monkey
     assert tuples(warehouse.read(SCORES)) == rows
 
 
+def test_the_newest_row_wins_before_and_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("touchline.sources.warehouse.MAX_FOLDERS", 3)
+    latest = flat_table("last", "id bigint, fetched_at bigint, seq bigint", "id", newest_wins=True)
+    seen = []
+    with warehouse.change() as change:
+        for row in [(1, 5, 1), (1, 4, 2), (1, 5, 3), (2, 1, 4)]:
+            change.append(latest, numbers(spark, "id fetched_at seq", [row]))
+            seen.append([seq for (seq,) in tuples(change.read(latest), "seq")])
+    assert seen == [[1], [1], [3], [3, 4]]
+    assert spark.read.parquet(*change.folders[latest.name]).count() == 2
+
+
+def test_a_moving_horizon_touches_the_weeks_that_it_passes():
+    moves = {(3, 3): set(), (5, 3): {4, 5}, (-1, 1): {1}, (37, 40): {38, 0}, (40, 40): set()}
+    assert {move: weeks_between(*move) for move in moves} == moves
+
+
 def test_only_changed_gameweeks_are_written_again(warehouse, scores):
     first = scores((-1, 0), (1, 10), (2, 20), (3, 30), (99, 0))
     with warehouse.change() as change:
         change.replace(SCORES, first)
-        change.replace_gameweeks(SCORES, first, changed=scores((2, 0)))
+        change.replace_gameweeks(SCORES, first, weeks=[2])
     before = set(change.folders[SCORES.name])
 
     second = [(-1, 0), (1, 10), (2, 21), (4, 40), (99, 1)]
     with warehouse.change() as change:
-        change.replace_gameweeks(SCORES, scores(*second), scores((2, 0), (3, 0), (4, 0), (99, 0)))
+        changed = weeks_of(scores((2, 0), (3, 0), (4, 0), (99, 0)))
+        change.replace_gameweeks(SCORES, scores(*second), changed)
     assert tuples(warehouse.read(SCORES)) == second
     untouched = before.intersection(change.folders[SCORES.name])
     assert [folder.rpartition("/")[2] for folder in untouched] == ["week=1"]
@@ -121,7 +139,7 @@ def test_expired_folders_are_those_long_out_of_use(warehouse, scores):
     for week in (1, 2, 3):
         with warehouse.change() as change:
             change.replace(OTHER, scores((week, 0)))
-            change.replace_gameweeks(SCORES, scores((week, 0)), changed=scores((week, 0)))
+            change.replace_gameweeks(SCORES, scores((week, 0)), weeks=[week])
         written += change.folders[OTHER.name]
     assert warehouse.expired_folders(keep=timedelta(0)) == sorted(written[:2])
     with warehouse.change() as running:

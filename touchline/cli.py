@@ -16,7 +16,7 @@ from touchline.session import build_session, temporary_steps
 from touchline.sources.database import URL_SETTING, Database
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import monitors, squad_points, upserts
+from touchline.streaming import monitors, serving, squad_points, upserts
 from touchline.streaming.live import LiveStandings
 from touchline.streaming.onboarding import onboard_requests
 
@@ -32,6 +32,7 @@ LOADS = {
     "quarantine": intake.quarantine_failures,
     "compacted-responses": intake.compact_responses,
     "fetch-manifest": loads.write_fetch_manifest,
+    "onboarding-manifest": onboarding.write_fetch_list,
 }
 STREAMS = {
     "squads": upserts.track_squads,
@@ -40,6 +41,7 @@ STREAMS = {
     "play-state": monitors.track_play,
     "fetch-health": monitors.track_fetch_health,
     "onboarding": onboard_requests,
+    "requests": serving.serve_requests,
 }
 MODELS = {
     "manager-forecasts": learning.forecast_managers,
@@ -130,7 +132,10 @@ def _standings(call: _Call) -> None:
 
 def _export(call: _Call) -> None:
     """Export the standings as CSV, and print the folder."""
-    print(reports.export_standings(call.existing_warehouse))
+    warehouse = call.existing_warehouse
+    if not (call.current and reports.CSV_EXPORT in warehouse.snapshot().folders):
+        reports.export_standings(warehouse)
+    print(reports.export_folder(warehouse.snapshot()))
 
 
 def _publish(call: _Call) -> None:
@@ -190,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     standings.add_argument("--page", type=int, default=1)
     standings.add_argument("--size", type=int, default=views.PAGE_SIZE)
 
-    command("export", _export, "warehouse")
+    command("export", _export, "warehouse").add_argument(
+        "--current", action="store_true", help="only look up the last export, if there is one"
+    )
     command("train", _train, "warehouse").add_argument("what", choices=MODELS)
     command("expired", _expired, "warehouse").add_argument("--keep-hours", type=float, default=24)
 

@@ -10,11 +10,18 @@ from touchline.functions.gameweeks import latest_gameweek
 from touchline.functions.numbers import or_zero
 from touchline.operators.form import scores
 from touchline.operators.frames import stack
+from touchline.operators.leagues import reported_tables
+from touchline.operators.managers import current_profiles
 from touchline.operators.picks import SQUAD_KEY
 from touchline.operators.players import PLAYER_WEEK, join_player_week
+from touchline.operators.ranking import ladder
 from touchline.operators.registry import registered_managers
+from touchline.operators.skew import spread_join
 from touchline.operators.squads import lineups
-from touchline.schemas import EMPTY_SLOT, SQUAD_SIZE, Table
+from touchline.schemas import EMPTY_SLOT, SQUAD_SIZE, VACANT_SEAT, Table
+from touchline.session import materialize
+
+_TABLE_CELLS = ("pos", "pts", "gw_points")
 
 
 def census(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -98,6 +105,42 @@ def reconcile_squad_points(
     return compared.withColumn("difference", difference).where("difference != 0")
 
 
+def reconcile_league_tables(latest_leagues: DataFrame, managers: DataFrame) -> DataFrame:
+    """The managers on whom a fetched league's own table and the stored managers disagree."""
+    line = F.expr("struct(league_rank AS pos, total AS pts, event_total AS gw_points)")
+    reported = (
+        reported_tables(latest_leagues)
+        .where(F.col("manager_id") != VACANT_SEAT)
+        .groupBy("league_id", "manager_id")
+        .agg(F.min_by(line, "ordinal").alias("reported"))
+    )
+    profiles = materialize(current_profiles(managers))
+    fetched = latest_leagues.select("league_id")
+    rungs = materialize(ladder(profiles, "pts", ["league_id"]).join(fetched, "league_id"))
+    placed = profiles.join(rungs, ["league_id", "pts"])
+    stored = placed.select("league_id", "manager_id", F.struct(*_TABLE_CELLS).alias("stored"))
+
+    paired = reported.join(stored, ["league_id", "manager_id"], "full")
+    differing = materialize(paired.where(~F.equal_null("reported", "stored")))
+    homes = profiles.selectExpr("manager_id", "league_id AS home")
+    verdict = (
+        F.when(F.isnull("reported"), "not_reported")
+        .when(F.isnull("home"), "not_stored")
+        .when(F.isnull("stored"), "other_league")
+        .when(F.expr("reported.pts != stored.pts"), "points")
+        .when(F.expr("reported.gw_points != stored.gw_points"), "points")
+        .otherwise("position")
+    )
+    sides = ("reported", "stored")
+    return spread_join(differing, homes, "manager_id", "left").select(
+        "league_id",
+        "manager_id",
+        verdict.alias("verdict"),
+        *(F.col(side)[cell].alias(f"{side}_{cell}") for cell in _TABLE_CELLS for side in sides),
+        F.expr("reported.pts - stored.pts AS difference"),
+    )
+
+
 def faulty_squads(
     allocation: DataFrame, stats: DataFrame, squad_size: int = SQUAD_SIZE
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The list of responses that a full refresh needs, for the fetcher to work through."""
+"""The lists of responses that a refresh or onboarding needs, for the fetcher to work through."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,27 @@ from touchline.functions.lists import or_empty
 from touchline.operators.frames import stack
 from touchline.operators.registry import registered_managers
 
-# Paths of the service's endpoints, relative to its base address.
-_ENTRY_PATH = "entry/%s/history"
-_PICKS_PATH = "entry/%s/event/%s"
-_LIVE_PATH = "event/%s/live"
+# Paths of the service's endpoints, relative to its base address, and the columns that fill them.
+_PATHS = {
+    "entry": ("entry/%s/history", "manager_id"),
+    "league": ("league/%s/details", "league_id"),
+    "picks": ("entry/%s/event/%s", "manager_id", "gameweek"),
+    "live": ("event/%s/live", "gameweek"),
+}
+
+
+def _with_path(keys: DataFrame, resource: str) -> DataFrame:
+    path = F.format_string(*_PATHS[resource])
+    return keys.withColumns({"resource": F.lit(resource), "path": path})
+
+
+def fetch_progress(resource: str, needed: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The `path` of each needed request key, its number of `attempts`, and whether one `landed`."""
+    outcomes = attempts.groupBy(needed.columns).agg(
+        F.count_distinct("seq").alias("attempts"), F.bool_or("landed").alias("landed")
+    )
+    progress = needed.join(outcomes, needed.columns, "left")
+    return _with_path(progress.na.fill({"attempts": 0, "landed": False}), resource)
 
 
 def required_payloads(
@@ -42,12 +59,5 @@ def required_payloads(
     snapshots = good_live.groupBy("gameweek").agg(F.lit(True).alias("landed"))
     live = gameweeks.join(snapshots, "gameweek", "left")
 
-    needed = stack(
-        rows.withColumns({"resource": F.lit(resource), "path": path})
-        for resource, rows, path in (
-            ("entry", entries, F.format_string(_ENTRY_PATH, "manager_id")),
-            ("picks", picks, F.format_string(_PICKS_PATH, "manager_id", "gameweek")),
-            ("live", live, F.format_string(_LIVE_PATH, "gameweek")),
-        )
-    )
+    needed = stack(map(_with_path, (entries, picks, live), ("entry", "picks", "live")))
     return needed.select("path", "resource", "manager_id", "gameweek", "landed").na.fill(False)

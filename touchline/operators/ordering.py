@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
+from touchline.operators.skew import spread_join
 from touchline.session import materialize
 
 
@@ -34,6 +35,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, number.alias(name))
 
 
+def number_within(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column `name`, which numbers the rows of each key from 1, and their `group_size`."""
+    numbered = number_rows(rows, [key, *order], name)
+    extent = (F.min(name).alias("_first"), F.count("*").alias("group_size"))
+    placed = spread_join(numbered, numbered.groupBy(key).agg(*extent), key)
+    return placed.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:

@@ -53,11 +53,13 @@ def merge_squads(allocation: DataFrame, latest_picks: DataFrame) -> DataFrame:
     """Replace stored squads whole by fetched ones, giving the resulting `slots` and what changed.
 
     A squad here is a set of (player, position) pairs, so the pool of players bounds its size
-    however often it was stored. An empty fetched squad deletes the stored one.
+    however often it was stored. An empty fetched squad deletes the stored one. `repeated` tells
+    whether the table holds some pair of the stored squad more than once.
     """
     stored_slots = F.collect_set(_slot("player_id", "squad_position"))
     fresh_slots = lists.or_empty(F.array_distinct(F.zip_with("players", "positions", _slot)))
-    stored = allocation.groupBy(*SQUAD_KEY).agg(stored_slots.alias("stored"))
+    repeated = (F.count("*") > F.size(stored_slots)).alias("repeated")
+    stored = allocation.groupBy(*SQUAD_KEY).agg(stored_slots.alias("stored"), repeated)
     fresh = latest_picks.select(*SQUAD_KEY, fresh_slots.alias("fresh"))
 
     picks, stayed = F.col("picks"), F.col("stayed")
@@ -76,7 +78,9 @@ def merge_squads(allocation: DataFrame, latest_picks: DataFrame) -> DataFrame:
         .when(F.col("added") + F.col("removed") == 0, "unchanged")
         .otherwise("replaced")
     )
-    return compared.select(*SQUAD_KEY, action.alias("action"), "picks", "added", "removed", "slots")
+    return compared.select(
+        *SQUAD_KEY, action.alias("action"), "picks", "added", "removed", "slots", "repeated"
+    )
 
 
 def merged_rows(merged_squads: DataFrame) -> DataFrame:

@@ -85,6 +85,34 @@ def resolve_leagues(
     return stack([managers.where(~valid), looked_up]).na.fill(False)
 
 
+def statuses(
+    requests: DataFrame,
+    latest_entries: DataFrame,
+    latest_leagues: DataFrame,
+    members: DataFrame,
+    leagues: DataFrame,
+) -> DataFrame:
+    """Each request's `status`: `rejected` without a usable id, else `waiting` or `served`.
+
+    It waits while one of its managers has no good profile, or is unregistered and in a league that
+    is neither stored nor fetched.
+    """
+    managers = materialize(resolve_leagues(requests, latest_entries, members, leagues))
+    outsiders = managers.where("league_id IS NOT NULL AND NOT (registered OR league_stored)")
+    unfetched = spread_join(outsiders, latest_leagues.select("league_id"), "league_id", "left_anti")
+    awaited = stack([managers.where("league_id IS NULL"), unfetched]).select("manager_id")
+
+    flagged = awaited.withColumn("waits", F.lit(True))
+    mentions = spread_join(named_managers(requests), flagged, "manager_id", "left")
+    status = (
+        F.when(F.count("manager_id") == 0, "rejected")
+        .when(F.bool_or("waits"), "waiting")
+        .otherwise("served")
+    )
+    everything = stack([requests.select("request_id"), mentions])
+    return everything.groupBy("request_id").agg(status.alias("status"))
+
+
 def frequent_managers(requests: DataFrame, share: Fraction = Fraction(1, 500)) -> DataFrame:
     """The managers who account for at least `share` of all mentions, with exact counts."""
     counts = request_counts(requests)

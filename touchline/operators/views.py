@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordering import number_rows, top_per_group
+from touchline.operators.frames import stack
+from touchline.operators.ordering import number_rows, number_within, top_per_group
 from touchline.operators.ranking import table_order
+from touchline.operators.skew import spread_join
 from touchline.operators.standings import complete_rows, requested_standings
 from touchline.schemas import STANDINGS
+from touchline.session import materialize
 
 VIEW_COLUMNS = STANDINGS.columns[STANDINGS.columns.index("pos") + 1 :]
 DEFAULT_SORT = "league_name"
@@ -65,3 +68,42 @@ def first_pages(
     candidates = requested_standings(standings, request_leagues, shown=league_pages)
     pages = top_per_group(candidates, "request_id", order, size, "display_rank")
     return pages.select("request_id", "display_rank", *STANDINGS.columns)
+
+
+def browse(
+    standings: DataFrame,
+    request_leagues: DataFrame,
+    text: str = "",
+    column: str = DEFAULT_SORT,
+    descending: bool = False,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Search and sort within each request's table, and divide all its `hits` into pages.
+
+    `table_rows` counts the request's rows before the search, from the sizes of its leagues.
+    """
+    if size < 1:
+        raise ValueError("The page size must be at least 1")
+    order = _view_order(column, descending)
+    league_sizes = complete_rows(standings).groupBy("league_id").count()
+    sized = spread_join(request_leagues, league_sizes, "league_id")
+    table_sizes = materialize(sized.groupBy("request_id").agg(F.sum("count").alias("table_rows")))
+
+    hits = matching(requested_standings(standings, request_leagues), text)
+    numbered = number_within(hits.join(table_sizes, "request_id"), "request_id", order, "number")
+    return numbered.selectExpr(
+        "request_id",
+        f"(number - 1) DIV {size:d} + 1 AS page",
+        "number AS display_rank",
+        "group_size AS hits",
+        "table_rows",
+        *STANDINGS.columns,
+    )
+
+
+def answer_lines(request_tables: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each request's rows with its `status`, by `line` from 1; without rows, just a line 0."""
+    rows = request_tables.join(statuses, "request_id")
+    lines = materialize(number_within(rows, "request_id", table_order(), "line").drop("group_size"))
+    unanswered = statuses.join(lines.where("line = 1"), "request_id", "left_anti")
+    return stack([lines, unanswered.withColumn("line", F.lit(0))])

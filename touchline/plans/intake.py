@@ -1,9 +1,11 @@
 """The first step of every load: parse responses once, quarantine the bad, keep the latest good."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.calendar import Calendar
@@ -16,6 +18,7 @@ from touchline.sources.responses import newest, read_decoded
 from touchline.sources.warehouse import Change, Warehouse
 
 REQUEST_KEY = ["resource", *REQUEST_COLUMNS]
+BITMAP_WORDS_PER_PASS = 1_000_000
 
 COMPACTED_RESPONSES = flat_table(
     "compacted_responses",
@@ -27,18 +30,23 @@ COMPACTED_RESPONSES = flat_table(
 
 @dataclass(frozen=True)
 class Latest:
-    """The latest good response per request key, for several resources in one frame."""
+    """The latest good response per request key, for several resources."""
 
-    rows: DataFrame
+    read: Callable[[Resource], DataFrame]
 
     def __getitem__(self, resource: Resource) -> DataFrame:
-        own = self.rows.where(F.col("resource") == resource.name)
-        return own.select(*resource.key, *FETCH_ORDER, f"{resource.name}.*")
+        return self.read(resource)
 
     def calendar(self) -> Calendar:
         return Calendar.of(self[FIXTURES])
 
 
+def of_resource(responses: DataFrame, resource: Resource) -> DataFrame:
+    """Request key, fetch order and content of one resource's rows among screened responses."""
+    own = responses.where(F.col("resource") == resource.name)
+    return own.select(*resource.key, *FETCH_ORDER, f"{resource.name}.*")
+
+
 def _labelled(rows: DataFrame, resource: Resource) -> DataFrame:
     """Add the resource's name, and as nulls the request columns that it does not have."""
     absent = (f"bigint(NULL) AS {name}" for name in REQUEST_COLUMNS if name not in resource.key)
@@ -70,17 +78,25 @@ def quarantine(responses: DataFrame, change: Change) -> None:
     change.append_missing(QUARANTINE, failures.distinct())
 
 
-def sort_out(responses: DataFrame, change: Change) -> Latest:
+def sorted_out(responses: DataFrame, change: Change, every_row_of: Sequence[str] = ()) -> DataFrame:
     """Quarantine the bad ones among screened responses, and return the latest good ones.
 
     One aggregate does both: good responses compete within their request key, while each bad one is
-    a group of its own, which merely drops its repeated deliveries.
+    a group of its own, which merely drops its repeated deliveries. So is each row of the resources
+    in `every_row_of`. Readers of one resource open only its files, which are in gameweek order.
     """
     is_bad = F.isnotnull("reason")
-    keyed = responses.withColumn("bad_seq", F.when(is_bad, F.col("seq")))
-    kept = materialize(newest(keyed, [*REQUEST_KEY, "bad_seq"]))
+    stands_alone = is_bad | F.col("resource").isin(*every_row_of)
+    keyed = responses.withColumn("own_seq", F.when(stands_alone, F.col("seq")))
+    groups = ["resource", "gameweek", "manager_id", "league_id", "own_seq"]
+    kept = materialize(newest(keyed, groups), partition_by=["resource"])
     change.append_missing(QUARANTINE, kept.where(is_bad))
-    return Latest(kept.where(~is_bad).drop("bad_seq", "status", "reason", "body"))
+    return kept.where(~is_bad)
+
+
+def sort_out(responses: DataFrame, change: Change) -> Latest:
+    """The result of `sorted_out`, by resource."""
+    return Latest(partial(of_resource, sorted_out(responses, change)))
 
 
 def take_in(landing: TableFolder, change: Change, *resources: Resource) -> Latest:
@@ -95,10 +111,13 @@ def quarantine_failures(landing: TableFolder, warehouse: Warehouse) -> DataFrame
     return change.read(QUARANTINE)
 
 
-def compact_responses(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
+def compact_responses(
+    landing: TableFolder, warehouse: Warehouse, words_per_pass: int = BITMAP_WORDS_PER_PASS
+) -> DataFrame:
     """Write the latest good response of every request key, body unchanged, to one table.
 
-    The winners are chosen on narrow columns, so a body is shuffled at most once.
+    The winners are chosen on narrow columns, and a bitmap of their landing numbers picks them out
+    at the scan. So only winning bodies are shuffled, to drop repeated deliveries.
     """
     winners = materialize(
         _all_screened(landing, ALL_RESOURCES)
@@ -111,7 +130,35 @@ def compact_responses(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     )
     landed = stack(_labelled(landing.read(r.table), r) for r in ALL_RESOURCES)
     answered = landed.where("status = 200").select("resource", "seq", "body")
-    chosen = answered.dropDuplicates(["resource", "seq"]).join(winners, ["resource", "seq"])
+    parts = (
+        chosen.dropDuplicates(["resource", "seq"])
+        .join(winners.where(in_pass), ["resource", "seq"])
+        .withColumn("body_bytes", F.octet_length("body"))
+        for in_pass, chosen in _picked_by_bitmap(answered, winners, words_per_pass)
+    )
     with warehouse.change() as change:
-        change.replace(COMPACTED_RESPONSES, chosen.withColumn("body_bytes", F.octet_length("body")))
+        change.replace(COMPACTED_RESPONSES, *parts)
     return change.read(COMPACTED_RESPONSES)
+
+
+def _picked_by_bitmap(
+    responses: DataFrame, winners: DataFrame, words_per_pass: int
+) -> Iterator[tuple[Column, DataFrame]]:
+    """Ranges of `seq`, each with its responses that are among the winners, found without a shuffle.
+
+    A range has about `words_per_pass` words of the bitmap at most, which bounds its broadcast.
+    Files hold runs of landing numbers, so each pass skips nearly all the files of the others.
+    """
+    word, bit = F.expr("seq & ~63"), F.expr("shiftleft(1L, int(seq & 63))")
+    by_word = winners.groupBy(F.col("resource").alias("owner"), word.alias("word"))
+    bitmap = materialize(by_word.agg(F.bit_or(bit).alias("bits")))
+    passes = -(-bitmap.count() // words_per_pass)
+    shares = [number / passes for number in range(1, passes)]
+    cuts = shares and bitmap.agg(F.percentile_approx("word", shares, 100 * passes)).first()[0]
+
+    is_winner = F.expr("resource = owner") & (word == F.col("word"))
+    is_winner &= bit.bitwiseAND(F.col("bits")) != 0
+    for low, end in pairwise(sorted({-(2**63), *cuts, 2**63})):
+        words = F.broadcast(bitmap.where(F.col("word").between(low, end - 1)))
+        in_pass = F.col("seq").between(low, end - 1)
+        yield in_pass, responses.where(in_pass).join(words, is_winner, "left_semi")

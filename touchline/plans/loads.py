@@ -29,7 +29,7 @@ from touchline.sources.folder import TableFolder, Tables
 from touchline.sources.resources import ENTRIES, FIXTURES, LIVE, PICKS
 from touchline.sources.responses import read_good, read_latest
 from touchline.sources.stats_files import read_stats_files
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, weeks_of
 
 FETCH_MANIFEST = flat_table(
     "fetch_manifest",
@@ -44,6 +44,9 @@ STATS_FILE_LOG = flat_table(
     key="file_name",
 )
 
+# The history table with one more column, which its other readers pass over.
+_SYNCED_HISTORY = Table(MANAGER_HISTORY.name, (*MANAGER_HISTORY.fields, ("action", "string")))
+
 
 def landed_calendar(landing: TableFolder) -> Calendar:
     """The state of the season according to the landed fixture responses."""
@@ -139,22 +142,22 @@ def sync_history(
     """
     with warehouse.change() as change:
         latest = take_in(landing, change, ENTRIES, FIXTURES)
-        synced = materialize(synced_history(change, latest, latest.calendar(), on_conflict))
-        change.replace(MANAGER_HISTORY, synced)
-    return synced
+        synced = synced_history(change, latest, latest.calendar(), on_conflict)
+        change.replace(_SYNCED_HISTORY, synced)
+    return change.read(_SYNCED_HISTORY)
 
 
 def merge_squads(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     """Upsert whole squads into the picks table, and return what happened to each.
 
-    Only the gameweeks in which some squad changed are written again.
+    Only the gameweeks in which some squad changed or was stored twice are written again.
     """
     with warehouse.change() as change:
         fresh = of_registered(take_in(landing, change, PICKS)[PICKS], change.read(LEAGUE_MEMBER))
         merged = materialize(picks.merge_squads(change.read(PLAYER_ALLOCATION), fresh))
-        changed = merged.where(~F.col("action").isin("kept", "unchanged"))
-        change.replace_gameweeks(PLAYER_ALLOCATION, picks.merged_rows(merged), changed)
-    return merged.drop("slots")
+        changed = merged.where(~F.col("action").isin("kept", "unchanged") | F.col("repeated"))
+        change.replace_gameweeks(PLAYER_ALLOCATION, picks.merged_rows(merged), weeks_of(changed))
+    return merged.drop("slots", "repeated")
 
 
 def load_stats_files(folder: str, warehouse: Warehouse) -> DataFrame:

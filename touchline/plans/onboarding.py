@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import lists
-from touchline.operators import leagues, registry, requests
+from touchline.functions.gameweeks import gameweek_series
+from touchline.operators import leagues, manifest, registry, requests
+from touchline.operators.frames import stack
 from touchline.operators.managers import manager_rows
 from touchline.operators.standings import requested_standings
 from touchline.plans import loads, reports
-from touchline.plans.intake import take_in
+from touchline.plans.intake import Latest, take_in
 from touchline.schemas import (
+    FETCH_ORDER,
     LEAGUE,
     LEAGUE_MEMBER,
     MANAGER,
@@ -19,12 +22,21 @@ from touchline.schemas import (
     PLAYER_ALLOCATION,
     REJECTED_IDS,
     REPORT_REQUESTS,
+    flat_table,
 )
 from touchline.session import concurrently, materialize
 from touchline.sources.folder import TableFolder
-from touchline.sources.resources import ENTRIES, FIXTURES, LEAGUES, PICKS
+from touchline.sources.resources import ENTRIES, FIXTURES, LEAGUES, PICKS, Resource
+from touchline.sources.responses import newest, read_decoded
 from touchline.sources.warehouse import Change, Snapshot, Warehouse
 
+ONBOARDING_MANIFEST = flat_table(
+    "onboarding_manifest",
+    """path string, resource string, manager_id bigint, league_id bigint, gameweek bigint,
+    attempts bigint, landed boolean""",
+    key="path",
+)
+
 
 @dataclass(frozen=True)
 class Onboarding:
@@ -68,8 +80,12 @@ def add_leagues(change: Change, latest_leagues: DataFrame) -> DataFrame:
     Both go into one version, so a league is never seen without its members.
     """
     new = materialize(registry.new_leagues(latest_leagues, change.read(LEAGUE)))
-    change.append(LEAGUE, leagues.league_rows(new))
-    return change.append(LEAGUE_MEMBER, leagues.member_rows(new))
+    _, seats = concurrently(
+        change.spark,
+        lambda: change.append(LEAGUE, leagues.league_rows(new)),
+        lambda: change.append(LEAGUE_MEMBER, leagues.member_rows(new)),
+    )
+    return seats
 
 
 def leagues_of_unregistered(latest_entries: DataFrame, members: DataFrame) -> DataFrame:
@@ -78,6 +94,20 @@ def leagues_of_unregistered(latest_entries: DataFrame, members: DataFrame) -> Da
     return requests.first_leagues(latest_entries).join(registered, "manager_id", "left_anti")
 
 
+def wanted_leagues(asked: DataFrame, latest: Latest, members: DataFrame) -> DataFrame:
+    """The latest responses of the leagues that requested, unregistered managers belong to."""
+    wanted = requests.requested_leagues(asked, leagues_of_unregistered(latest[ENTRIES], members))
+    return latest[LEAGUES].join(wanted, "league_id", "left_semi")
+
+
+def load_profiles(change: Change, latest_entries: DataFrame, newcomers: DataFrame) -> None:
+    """Give each newcomer with a good profile a fresh manager row, in place of any stored ones."""
+    theirs = latest_entries.join(newcomers, "manager_id", "left_semi")
+    loaded = materialize(manager_rows(theirs, change.read(LEAGUE)))
+    others = change.read(MANAGER).join(loaded, "manager_id", "left_anti")
+    change.replace(MANAGER, others.unionByName(loaded))
+
+
 def register_leagues(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     """Store every fetched league that is not stored yet; return the registry with `is_new`."""
     with warehouse.change() as change:
@@ -97,26 +127,60 @@ def onboard(landing: TableFolder, warehouse: Warehouse) -> Onboarding:
         latest = take_in(landing, change, ENTRIES, LEAGUES, FIXTURES)
         entries, calendar = latest[ENTRIES], latest.calendar()
 
-        outsiders = leagues_of_unregistered(entries, change.read(LEAGUE_MEMBER))
-        wanted = requests.requested_leagues(asked, outsiders)
-        seats = add_leagues(change, latest[LEAGUES].join(wanted, "league_id", "left_semi"))
+        seats = add_leagues(change, wanted_leagues(asked, latest, change.read(LEAGUE_MEMBER)))
         new_leagues = F.count_distinct("league_id").alias("new_leagues")
         newcomers = seats.groupBy("manager_id").agg(new_leagues)
 
-        def load_profiles() -> None:
-            theirs = entries.join(newcomers, "manager_id", "left_semi")
-            loaded = materialize(manager_rows(theirs, change.read(LEAGUE)))
-            others = change.read(MANAGER).join(loaded, "manager_id", "left_anti")
-            change.replace(MANAGER, others.unionByName(loaded))
-
         def reload_picks() -> None:
             squads = take_in(landing, change, PICKS)
             change.replace(PLAYER_ALLOCATION, loads.fresh_allocation(change, squads, calendar))
 
+        for_newcomers = [reload_picks, lambda: load_profiles(change, entries, newcomers)]
         concurrently(
             change.spark,
-            *([] if seats.isEmpty() else [reload_picks, load_profiles]),
+            *([] if seats.isEmpty() else for_newcomers),
             lambda: change.replace(MANAGER_HISTORY, loads.synced_history(change, latest, calendar)),
             lambda: change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries)),
         )
     return Onboarding(change, asked, entries, newcomers)
+
+
+def write_fetch_list(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
+    """Write the list of responses that the requests call for, and return it.
+
+    The list grows as a fetcher works through it: a profile names a league, and that league's
+    response names the newcomers, whose profiles and picks are needed in turn.
+    """
+
+    def attempts(resource: Resource, *columns: str, needed: DataFrame | None = None) -> DataFrame:
+        decoded = read_decoded(landing, resource, needed)
+        outcome = "reason IS NULL AS landed"
+        return materialize(decoded.selectExpr(*resource.key, *FETCH_ORDER, outcome, *columns))
+
+    asked = landing.read(REPORT_REQUESTS)
+    with warehouse.change() as change:
+        profiles = attempts(ENTRIES, "first_league")
+        entries = newest(profiles.where("landed"), ENTRIES.key)
+        outsiders = leagues_of_unregistered(entries, change.read(LEAGUE_MEMBER))
+        wanted = materialize(requests.requested_leagues(asked, outsiders))
+
+        details = attempts(LEAGUES, "league_entries", needed=wanted)
+        fetched = newest(details.where("landed"), LEAGUES.key)
+        new = registry.new_leagues(fetched, change.read(LEAGUE))
+        newcomers = materialize(leagues.member_ids(new).select("manager_id").distinct())
+        named = requests.named_managers(asked).select("manager_id")
+        weeks = F.explode(gameweek_series(loads.landed_calendar(landing).load_horizon))
+        squads = newcomers.withColumn("gameweek", weeks)
+
+        needs = (
+            (ENTRIES, named.union(newcomers).distinct(), profiles),
+            (LEAGUES, wanted, details),
+            (PICKS, squads, attempts(PICKS, needed=squads)),
+        )
+        listed = stack(manifest.fetch_progress(kind.name, keys, made) for kind, keys, made in needs)
+        concurrently(
+            change.spark,
+            lambda: change.replace(ONBOARDING_MANIFEST, listed),
+            lambda: change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries)),
+        )
+    return change.read(ONBOARDING_MANIFEST)

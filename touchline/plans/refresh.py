@@ -1,14 +1,15 @@
 """The full refresh: from landed responses to the four refreshed tables and the report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.calendar import Calendar
 from touchline.operators.history import OnConflict
 from touchline.operators.players import with_points
 from touchline.operators.registry import registered_managers
 from touchline.plans import loads
-from touchline.plans.intake import Latest, take_in
+from touchline.plans.intake import take_in
 from touchline.plans.reports import write_standings
 from touchline.schemas import (
     LEAGUE_MEMBER,
@@ -16,26 +17,16 @@ from touchline.schemas import (
     MANAGER_HISTORY,
     PLAYER_ALLOCATION,
     PLAYER_STATS,
+    Table,
 )
 from touchline.session import concurrently
 from touchline.sources.folder import TableFolder, Tables
 from touchline.sources.resources import ENTRIES, FIXTURES, LIVE, PICKS
-from touchline.sources.warehouse import Change, Snapshot, Warehouse
+from touchline.sources.warehouse import Snapshot, Warehouse
 
 REFRESH_RESOURCES = (ENTRIES, PICKS, LIVE, FIXTURES)
 
 
-def rebuild_tables(change: Change, latest: Latest, calendar: Calendar, history: DataFrame) -> None:
-    """Replace managers, picks and statistics from the latest responses, and the given history."""
-    concurrently(
-        change.spark,
-        lambda: change.replace(PLAYER_ALLOCATION, loads.fresh_allocation(change, latest, calendar)),
-        lambda: change.replace(MANAGER_HISTORY, history),
-        lambda: change.replace(MANAGER, loads.fresh_managers(change, latest)),
-        lambda: change.replace(PLAYER_STATS, loads.fresh_player_stats(latest, calendar)),
-    )
-
-
 def refresh(
     landing: TableFolder,
     warehouse: Warehouse,
@@ -49,8 +40,17 @@ def refresh(
     with warehouse.change() as change:
         latest = take_in(landing, change, *REFRESH_RESOURCES)
         calendar = latest.calendar()
-        history = loads.synced_history(change, latest, calendar, on_conflict)
-        rebuild_tables(change, latest, calendar, history)
+        contents = {
+            PLAYER_ALLOCATION: lambda: loads.fresh_allocation(change, latest, calendar),
+            MANAGER_HISTORY: lambda: loads.synced_history(change, latest, calendar, on_conflict),
+            MANAGER: lambda: loads.fresh_managers(change, latest),
+            PLAYER_STATS: lambda: loads.fresh_player_stats(latest, calendar),
+        }
+
+        def rebuild(table: Table) -> None:
+            change.replace(table, contents[table]())
+
+        concurrently(change.spark, *(partial(rebuild, table) for table in contents))
         if report:
             write_standings(change)
     return change

@@ -56,7 +56,7 @@ def export_standings(warehouse: Warehouse) -> str:
 
 
 def requested_entries(landing: TableFolder, asked: DataFrame) -> DataFrame:
-    """The latest good profile, reduced to its first league, of at least the requested managers."""
+    """The latest good profile, reduced to its first league, of each requested manager."""
     return read_latest(landing, ENTRIES, "first_league", needed=requests.named_managers(asked))
 
 
@@ -66,6 +66,16 @@ def leagues_of_requests(asked: DataFrame, latest_entries: DataFrame) -> DataFram
     return materialize(resolved.drop("requested_at"))
 
 
+def report_and_leagues(data: TableFolder) -> list[DataFrame]:
+    """The standings over a folder's stored tables, and the leagues that its requests lead to."""
+    asked = data.read(REPORT_REQUESTS)
+    return concurrently(
+        data.spark,
+        lambda: standings_from(data),
+        lambda: leagues_of_requests(asked, requested_entries(data, asked)),
+    )
+
+
 def answer_requests(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
     """The table of each request over the stored tables. Unusable ids go to `rejected_ids`."""
     asked = landing.read(REPORT_REQUESTS)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import competition, form, ratings, sketches
-from touchline.schemas import LEAGUE, MANAGER, MANAGER_HISTORY
+from touchline.operators import competition, form, matchday, ratings, sketches
+from touchline.plans.loads import landed_calendar
+from touchline.schemas import LEAGUE, LEAGUE_MEMBER, MANAGER, MANAGER_HISTORY
 from touchline.sources.folder import TableFolder
+from touchline.sources.resources import FIXTURES, LIVE, PICKS
+from touchline.sources.responses import read_latest
 
 
 def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +57,15 @@ def points_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate score percentiles of each gameweek."""
     return sketches.score_percentiles(TableFolder(spark, data_dir).read(MANAGER_HISTORY))
+
+
+def matchday_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league's race in the current gameweek, with the starters who are still to play."""
+    data = TableFolder(spark, data_dir)
+    is_current = f"gameweek = {landed_calendar(data).current_gameweek}"
+    return matchday.board(
+        read_latest(data, PICKS, "picks").where(is_current),
+        read_latest(data, LIVE).where(is_current),
+        read_latest(data, FIXTURES).where(is_current),
+        data.read(LEAGUE_MEMBER),
+    )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import segments
+from touchline.models import segments, titles
 from touchline.plans import learning
-from touchline.schemas import MANAGER_HISTORY
+from touchline.schemas import MANAGER, MANAGER_HISTORY
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
 
@@ -32,3 +32,9 @@ def recommend_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers clustered into five playing styles."""
     return segments.manager_segments(TableFolder(spark, data_dir).read(MANAGER_HISTORY))
+
+
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every manager's expected final points and chance of finishing top of their league."""
+    data = TableFolder(spark, data_dir)
+    return titles.title_odds(data.read(MANAGER), data.read(MANAGER_HISTORY))

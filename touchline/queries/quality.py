@@ -13,7 +13,10 @@ from touchline.schemas import (
     SQUAD_SIZE,
     STORED_TABLES,
 )
+from touchline.session import materialize
 from touchline.sources.folder import TableFolder
+from touchline.sources.resources import LEAGUES
+from touchline.sources.responses import read_latest
 
 
 def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,13 @@ def reconcile_squad_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_squad_points(*map(TableFolder(spark, data_dir).read, inputs))
 
 
+def reconcile_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a league's table as the service reports it differs from the stored managers."""
+    data = TableFolder(spark, data_dir)
+    fetched = materialize(read_latest(data, LEAGUES, "league_entries", "standings"))
+    return audits.reconcile_league_tables(fetched, data.read(MANAGER))
+
+
 def squad_audit(spark: SparkSession, data_dir: str, squad_size: int = SQUAD_SIZE) -> DataFrame:
     """Stored squads that are short, repeated or point to missing statistics."""
     data = TableFolder(spark, data_dir)

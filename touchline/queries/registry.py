@@ -69,6 +69,12 @@ def register_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     return onboarding.register_leagues(data, Warehouse.scratch(data))
 
 
+def onboarding_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles, leagues and picks that the requests call for, and which have landed."""
+    data = TableFolder(spark, data_dir)
+    return onboarding.write_fetch_list(data, Warehouse.scratch(data))
+
+
 def onboard_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onboard the unseen leagues of requested managers, and list what each newcomer got."""
     data = TableFolder(spark, data_dir)

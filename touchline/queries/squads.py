@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import players, similarity, sketches, squads, transfers
+from touchline.operators import matchday, players, similarity, sketches, squads, transfers
 from touchline.schemas import MANAGER, PLAYER_ALLOCATION, PLAYER_STATS
+from touchline.session import materialize
 from touchline.sources.folder import TableFolder
+from touchline.sources.resources import LIVE, PICKS
+from touchline.sources.responses import read_latest
 
 
 def drafted_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +75,10 @@ def player_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers in any leagues whose current squads are nearly the same."""
     return similarity.similar_squads(TableFolder(spark, data_dir).read(PLAYER_ALLOCATION))
+
+
+def captain_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each manager's captains added, against the best captain in their squad."""
+    data = TableFolder(spark, data_dir)
+    snapshots = materialize(read_latest(data, LIVE))
+    return matchday.captain_returns(read_latest(data, PICKS, "picks"), snapshots)

@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import form, players, standings, views
 from touchline.operators.ranking import table_order
 from touchline.plans import reports
-from touchline.schemas import (
-    MANAGER,
-    MANAGER_HISTORY,
-    PLAYER_ALLOCATION,
-    PLAYER_STATS,
-    REPORT_REQUESTS,
-)
-from touchline.session import concurrently
+from touchline.schemas import MANAGER, MANAGER_HISTORY, PLAYER_ALLOCATION, PLAYER_STATS
 from touchline.sources.folder import TableFolder
 from touchline.sources.report_csv import read_report
 from touchline.sources.warehouse import Warehouse
@@ -37,14 +30,20 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requester sees first: ten rows of their table in the default order."""
-    data = TableFolder(spark, data_dir)
-    asked = data.read(REPORT_REQUESTS)
-    report, leagues = concurrently(
-        spark,
-        lambda: reports.standings_from(data),
-        lambda: reports.leagues_of_requests(asked, reports.requested_entries(data, asked)),
-    )
-    return views.first_pages(report, leagues)
+    return views.first_pages(*reports.report_and_leagues(TableFolder(spark, data_dir)))
+
+
+def browse_request_tables(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = "oR 9",
+    column: str = "avg_gw",
+    descending: bool = True,
+    size: int = views.PAGE_SIZE,
+) -> DataFrame:
+    """The rows of each request's table that match a search, sorted and divided into pages."""
+    report, leagues = reports.report_and_leagues(TableFolder(spark, data_dir))
+    return views.browse(report, leagues, text, column, descending, size)
 
 
 def sort_standings(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.schemas import STANDINGS, Table
 from touchline.sources.folder import TableFolder
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import monitors, onboarding, squad_points, upserts
+from touchline.streaming import monitors, onboarding, serving, squad_points, upserts
 from touchline.streaming.live import LiveStandings
 from touchline.streaming.runner import StreamJob
 
@@ -54,3 +54,8 @@ def stream_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leagues that were registered as requests arrived, with the demand for each."""
     data = TableFolder(spark, data_dir)
     return _caught_up(data, onboarding.onboard_requests, onboarding.ONBOARDED_LEAGUES)
+
+
+def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's status and numbered table, once all that has landed has been served."""
+    return _caught_up(TableFolder(spark, data_dir), serving.serve_requests, serving.REQUEST_ANSWERS)

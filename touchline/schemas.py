@@ -20,11 +20,16 @@ VACANT_SEAT = 0
 
 @dataclass(frozen=True)
 class Table:
-    """A named table with its columns as (name, SQL type) pairs."""
+    """A named table with its columns as (name, SQL type) pairs.
+
+    If `newest_wins`, appending is an upsert: of the rows for a key, readers of the warehouse see
+    just the one that was fetched last. One append must not repeat a key.
+    """
 
     name: str
     fields: tuple[tuple[str, str], ...]
     key: tuple[str, ...] = ()
+    newest_wins: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -35,10 +40,11 @@ class Table:
         return ", ".join(f"{column} {kind}" for column, kind in self.fields)
 
 
-def flat_table(name: str, ddl: str, key: str = "") -> Table:
+def flat_table(name: str, ddl: str, key: str = "", newest_wins: bool = False) -> Table:
     """Declare a table from a `column type, ...` list and its space-separated key columns."""
     words = [word.rstrip(",") for word in ddl.split()]
-    return Table(name, tuple(zip(words[::2], words[1::2], strict=True)), tuple(key.split()))
+    fields = tuple(zip(words[::2], words[1::2], strict=True))
+    return Table(name, fields, tuple(key.split()), newest_wins)
 
 
 def _response_table(name: str, request_key: str) -> Table:

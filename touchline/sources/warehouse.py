@@ -9,13 +9,13 @@ that stops midway has published nothing and can simply be started again.
 import json
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import up_to
@@ -23,6 +23,7 @@ from touchline.schemas import SEASON_GAMEWEEKS, STORED_TABLES, Table
 from touchline.session import scratch_folder
 from touchline.sources.files import Files
 from touchline.sources.folder import TableFolder
+from touchline.sources.responses import newest
 
 MAX_FOLDERS = 64
 
@@ -30,6 +31,24 @@ _MANIFEST = "manifest.json"
 _WEEK_FOLDER = "week"
 _OUT_OF_SEASON = 0
 
+ALL_WEEKS = range(_OUT_OF_SEASON, SEASON_GAMEWEEKS + 1)
+
+
+def week_folder() -> Column:
+    """The week under which a row is filed: its gameweek, or one for all outside the season."""
+    return F.when(up_to(SEASON_GAMEWEEKS), F.col("gameweek")).otherwise(_OUT_OF_SEASON)
+
+
+def weeks_of(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set(week_folder())).first()[0]
+
+
+def weeks_between(*horizons: int) -> set[int]:
+    """The weeks with gameweeks that lie within one of the horizons but not within all."""
+    low, high = min(horizons), max(horizons)
+    beyond_season = {_OUT_OF_SEASON} if high > max(low, SEASON_GAMEWEEKS) else set()
+    return {week for week in ALL_WEEKS[1:] if low < week <= high} | beyond_season
+
 
 class WriteConflict(RuntimeError):
     """Two jobs wrote the same table at the same time. The slower one has published nothing."""
@@ -59,7 +78,10 @@ class Snapshot:
         folders = self.folders.get(table.name)
         if not folders:
             return self.spark.createDataFrame([], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        rows = self.spark.read.schema(table.ddl).parquet(*folders)
+        if table.newest_wins and len(folders) > 1:
+            return newest(rows, table.key).select(table.columns)
+        return rows
 
 
 class Change(Snapshot):
@@ -80,16 +102,20 @@ class Change(Snapshot):
         _conformed(rows, table).write.parquet(folder)
         return folder
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.folders[table.name] = [self._write(table, rows)]
+    def replace(self, table: Table, *parts: DataFrame) -> None:
+        """Replace the table by the rows of all parts, which are written one after another."""
+        self.folders[table.name] = [self._write(table, rows) for rows in parts]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in a folder of their own, and return them as they were written.
 
-        When many such folders have piled up they are merged. The first, usually the bulk, stays.
+        When many such folders have piled up they are merged. The first, usually the bulk, stays,
+        unless later rows supersede its own.
         """
         reader, stored = self.spark.read.schema(table.ddl), self.folders.get(table.name, [])
-        if len(stored) >= MAX_FOLDERS:
+        if len(stored) >= MAX_FOLDERS and table.newest_wins:
+            stored = [self._write(table, self.read(table))]
+        elif len(stored) >= MAX_FOLDERS:
             stored = [stored[0], self._write(table, reader.parquet(*stored[1:]))]
         folder = self._write(table, rows)
         self.folders[table.name] = [*stored, folder]
@@ -105,25 +131,22 @@ class Change(Snapshot):
         self.folders.setdefault(kept.name, self.folders.get(table.name, []))
         return self.read(kept)
 
-    def replace_gameweeks(self, table: Table, rows: DataFrame, changed: DataFrame) -> None:
-        """Replace the table by `rows`, which differ from it only in the gameweeks of `changed`.
+    def replace_gameweeks(self, table: Table, rows: DataFrame, weeks: Collection[int]) -> None:
+        """Replace the table by `rows`, which differ from it only in the given `weeks`.
 
         The table is kept as one folder per gameweek, plus one for all numbers outside the season.
         Once it has that layout, only the changed gameweeks are computed and written.
         """
-        in_season = up_to(SEASON_GAMEWEEKS)
-        week = F.when(in_season, F.col("gameweek")).otherwise(_OUT_OF_SEASON)
-        weeks = changed.agg(F.collect_set(week)).first()[0]
         if not weeks:
             return
         stored = {_week_of(folder): folder for folder in self.folders.get(table.name, [])}
         kept = []
         if None not in stored:
             kept = [folder for number, folder in stored.items() if number not in weeks]
-            listed = F.col("gameweek").isin(weeks)
-            rows = rows.where(listed | ~in_season if _OUT_OF_SEASON in weeks else listed)
+            listed, outside = F.col("gameweek").isin(*weeks), ~up_to(SEASON_GAMEWEEKS)
+            rows = rows.where(listed | outside if _OUT_OF_SEASON in weeks else listed)
         folder = self.new_folder(table.name)
-        by_week = _conformed(rows, table).withColumn(_WEEK_FOLDER, week)
+        by_week = _conformed(rows, table).withColumn(_WEEK_FOLDER, week_folder())
         by_week.hint("rebalance", _WEEK_FOLDER).write.partitionBy(_WEEK_FOLDER).parquet(folder)
         written = Files(self.spark).matching(f"{folder}/{_WEEK_FOLDER}=*")
         self.folders[table.name] = [*kept, *written]

@@ -1,10 +1,13 @@
 """Keep the stored tables and the standings fresh while a gameweek is being played.
 
-Every batch adds its good responses to a table of those landed so far. The expensive rebuild runs
-only on the first batch, during play, and once more after it to catch the final scores.
+Every batch adds its good responses to those landed so far. A refresh runs at each start, during
+play, and once more after it to catch the final scores. It rewrites only the tables, and of the
+picks only the gameweeks, whose inputs have changed since the refresh before.
 """
 
-from dataclasses import asdict, dataclass, replace
+import uuid
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators import history
 from touchline.operators.calendar import Calendar, poll_summaries
-from touchline.operators.frames import stack
-from touchline.plans.intake import REQUEST_KEY, Latest, screened, sort_out
-from touchline.plans.loads import fresh_history
-from touchline.plans.refresh import REFRESH_RESOURCES, rebuild_tables
+from touchline.plans import loads
+from touchline.plans.intake import Latest
+from touchline.plans.refresh import REFRESH_RESOURCES
 from touchline.plans.reports import write_standings
-from touchline.schemas import MANAGER_HISTORY, REFRESH_SECONDS, Table
+from touchline.schemas import (
+    LEAGUE,
+    LEAGUE_MEMBER,
+    MANAGER,
+    MANAGER_HISTORY,
+    PLAYER_ALLOCATION,
+    PLAYER_STATS,
+    REFRESH_SECONDS,
+    STORED_TABLES,
+)
+from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
-from touchline.sources.resources import FIXTURES
-from touchline.sources.responses import newest
-from touchline.sources.warehouse import Change, Snapshot, Warehouse
-from touchline.streaming.runner import start_stream, stream_decoded
+from touchline.sources.resources import ENTRIES, FIXTURES
+from touchline.sources.warehouse import ALL_WEEKS, Change, Snapshot, Warehouse, weeks_between
+from touchline.streaming.landed import LandedResponses, News, OtherWriters
+from touchline.streaming.runner import commit, start_stream
 
 _NAME = "live_standings"
 
@@ -32,17 +44,25 @@ class LiveState:
     """What the job remembers between batches. It is published with the tables.
 
     Attributes:
+        run: Which start of the job has handled the last batch.
         live_gameweek: The gameweek that was in progress after the last batch, if any.
-        waiting: Whether responses have landed since the last refresh.
+        load_horizon: Up to where the last refresh has loaded picks.
+        waiting: What has landed since the last refresh.
     """
 
     refreshes: int = 0
+    run: str = ""
     live_gameweek: int | None = None
-    waiting: bool = False
+    load_horizon: int = 0
+    waiting: News = field(default_factory=News)
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "LiveState":
-        return cls(**snapshot.notes.get(_NAME, {}))
+        noted = snapshot.notes.get(_NAME, {})
+        return cls(**noted | {"waiting": News(**noted.get("waiting", {}))})
+
+    def update(self, change: Change, **values: object) -> None:
+        change.notes[_NAME] = asdict(replace(self, **values))
 
 
 class LiveStandings:
@@ -50,48 +70,69 @@ class LiveStandings:
 
     def __init__(self, landing: TableFolder, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._responses = stack(screened(stream_decoded(landing, r), r) for r in REFRESH_RESOURCES)
-        content = self._responses.drop("status", "reason", "body")
-        self._landed = Table("landed_responses", tuple(content.dtypes), tuple(REQUEST_KEY))
+        self._landed = LandedResponses(_NAME, landing, REFRESH_RESOURCES)
 
     def start(self, period_seconds: float | None = REFRESH_SECONDS) -> StreamingQuery:
-        """Run until stopped, looking for new responses once per period."""
-        return start_stream(self._responses, self._warehouse, _NAME, self._land, period_seconds)
+        """Refresh, and run until stopped, looking for new responses once per period."""
+        commit(self._warehouse, self._refresh_if_stale)
+        land = partial(self._land, uuid.uuid4().hex)
+        return start_stream(self._landed.stream, self._warehouse, _NAME, land, period_seconds)
 
     def catch_up(self) -> Snapshot:
         """Process all that has landed, refresh once more if any of it still waits, and stop."""
         self.start(period_seconds=None).awaitTermination()
-        with self._warehouse.change() as change:
-            if LiveState.of(change).waiting:
-                self._refresh(change, self._latest(change).calendar())
-        return change
+        return commit(self._warehouse, self._refresh_if_stale)
 
-    def _latest(self, change: Change) -> Latest:
-        return Latest(newest(change.read(self._landed), REQUEST_KEY))
+    def _refresh_if_stale(self, change: Change) -> None:
+        state, others = LiveState.of(change), OtherWriters(_NAME, change)
+        if state.refreshes and (state.waiting.resources or others.wrote(*STORED_TABLES)):
+            self._refresh(change, self._landed.latest(change).calendar())
 
-    def _land(self, batch: DataFrame, change: Change) -> None:
-        change.append(self._landed, sort_out(batch, change).rows)
-        before, latest = LiveState.of(change), self._latest(change)
+    def _land(self, run: str, batch: DataFrame, change: Change) -> None:
+        arrivals = self._landed.take_in(batch, change)
+        before, latest = LiveState.of(change), self._landed.latest(change)
         calendar = latest.calendar()
-        live_gameweek = _live_gameweek(calendar, latest, before.live_gameweek)
-        change.notes[_NAME] = asdict(replace(before, live_gameweek=live_gameweek, waiting=True))
-        if not before.refreshes or live_gameweek is not None or before.live_gameweek is not None:
+        live = _live_gameweek(calendar, latest, before.live_gameweek)
+        before.update(change, run=run, live_gameweek=live, waiting=before.waiting | arrivals.news)
+        if (
+            before.run != run
+            or live is not None
+            or before.live_gameweek is not None
+            or not poll_summaries(arrivals.polls).where("says_live").isEmpty()
+        ):
             self._refresh(change, calendar)
 
     def _refresh(self, change: Change, calendar: Calendar) -> None:
-        if len(change.folders[self._landed.name]) > 1:
-            change.replace(self._landed, self._latest(change).rows)
-        latest = Latest(change.read(self._landed))
-
-        # Merging into the previous refresh would keep gameweeks that only a superseded profile
-        # showed, and so make the result depend on where batches end.
-        stored = change.as_first_seen(MANAGER_HISTORY, by=_NAME)
-        merged = history.merge(stored, fresh_history(change, latest))
-        rebuild_tables(change, latest, calendar, merged)
+        state, others = LiveState.of(change), OtherWriters(_NAME, change)
+        latest, horizon = self._landed.latest(change), calendar.load_horizon
+
+        def load_picks() -> None:
+            weeks = {*state.waiting.pick_weeks, *weeks_between(state.load_horizon, horizon)}
+            weeks = ALL_WEEKS if others.wrote(LEAGUE_MEMBER, PLAYER_ALLOCATION) else weeks
+            picks = loads.fresh_allocation(change, latest, calendar)
+            change.replace_gameweeks(PLAYER_ALLOCATION, picks, weeks)
+
+        def load_stats() -> None:
+            change.replace(PLAYER_STATS, loads.fresh_player_stats(latest, calendar))
+
+        def load_managers() -> None:
+            change.replace(MANAGER, loads.fresh_managers(change, latest))
+
+        def load_history() -> None:
+            # Merging into the previous refresh would keep gameweeks that only a superseded profile
+            # showed, and so make the result depend on where batches end.
+            stored = others.left(MANAGER_HISTORY).read(MANAGER_HISTORY)
+            fresh = loads.fresh_history(change, latest)
+            change.replace(MANAGER_HISTORY, history.merge(stored, fresh))
+
+        steps = [load_picks, load_stats]
+        profile_tables = (LEAGUE, LEAGUE_MEMBER, MANAGER, MANAGER_HISTORY)
+        if ENTRIES in state.waiting or others.wrote(*profile_tables):
+            steps += [load_managers, load_history]
+        concurrently(change.spark, *steps)
         write_standings(change)
-
-        state = LiveState.of(change)
-        change.notes[_NAME] = asdict(replace(state, refreshes=state.refreshes + 1, waiting=False))
+        others.settle(*STORED_TABLES)
+        state.update(change, refreshes=state.refreshes + 1, load_horizon=horizon, waiting=News())
 
 
 def _live_gameweek(calendar: Calendar, latest: Latest, was_live: int | None) -> int | None:

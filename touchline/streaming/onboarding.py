@@ -1,5 +1,6 @@
 """Register leagues as the requests for them arrive."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,16 @@ from touchline.functions import lists
 from touchline.operators import registry, requests
 from touchline.operators.frames import stack
 from touchline.plans.onboarding import add_leagues, leagues_of_unregistered
-from touchline.plans.reports import requested_entries
-from touchline.schemas import LEAGUE, LEAGUE_MEMBER, REJECTED_IDS, REPORT_REQUESTS, flat_table
+from touchline.schemas import LEAGUE, LEAGUE_MEMBER, REJECTED_IDS, flat_table
 from touchline.session import concurrently, materialize
 from touchline.sources.folder import TableFolder
-from touchline.sources.resources import LEAGUES
-from touchline.sources.responses import read_latest
+from touchline.sources.resources import ENTRIES, LEAGUES
 from touchline.sources.warehouse import Change, Warehouse
+from touchline.streaming.landed import LandedResponses
 from touchline.streaming.runner import start_stream
 
 _NAME = "onboarded_leagues"
+_FIRST_LEAGUES = replace(ENTRIES, stored=("first_league",))
 
 ONBOARDED_LEAGUES = flat_table(
     _NAME,
@@ -35,17 +36,25 @@ def onboard_requests(
     """Append each league that an unregistered manager asks for, once, with its members.
 
     `onboarded_leagues` counts the requests behind each. Who is registered is judged by the registry
-    as the stream first found it, so that the counts do not depend on where batches end. Each batch
-    looks up just the profiles and leagues that it needs, among the responses landed by then.
+    as the stream first found it, so that the counts do not depend on where batches end.
+
+    Each response is parsed once, into tables of first leagues and of latest leagues. A request is
+    judged once, by all responses landed by then; `serving` is the job that waits for later ones.
     """
-    arrivals = landing.stream(REPORT_REQUESTS)
-    return start_stream(arrivals, warehouse, _NAME, partial(_apply_batch, landing), period_seconds)
+    unpaced = replace(landing, files_per_batch=None)
+    landed = LandedResponses(_NAME, unpaced, (_FIRST_LEAGUES, LEAGUES))
+    arrivals = landed.with_requests(landing)
+    return start_stream(arrivals, warehouse, _NAME, partial(_apply_batch, landed), period_seconds)
 
 
-def _apply_batch(landing: TableFolder, batch: DataFrame, change: Change) -> None:
-    entries = materialize(requested_entries(landing, batch))
+def _apply_batch(landed: LandedResponses, batch: DataFrame, change: Change) -> None:
+    asked, latest = landed.take_in(batch, change).requests, landed.latest(change)
+    if asked.isEmpty():
+        return
+    named = requests.named_managers(asked).select("manager_id").distinct()
+    entries = materialize(latest[ENTRIES].join(named, "manager_id", "left_semi"))
     outsiders = leagues_of_unregistered(entries, change.as_first_seen(LEAGUE_MEMBER, by=_NAME))
-    asks = requests.request_leagues(batch, outsiders).selectExpr(
+    asks = requests.request_leagues(asked, outsiders).selectExpr(
         "league_id",
         "1L AS requests",
         "request_id AS first_request_id",
@@ -53,7 +62,7 @@ def _apply_batch(landing: TableFolder, batch: DataFrame, change: Change) -> None
     )
     stored = change.as_first_seen(LEAGUE, by=_NAME)
     unseen = materialize(registry.new_leagues(_demand(asks), stored))
-    wanted = materialize(read_latest(landing, LEAGUES, needed=unseen).join(unseen, "league_id"))
+    wanted = materialize(latest[LEAGUES].join(unseen, "league_id"))
 
     details = {
         "league_name": F.coalesce("league.name", F.lit("")),
@@ -64,7 +73,7 @@ def _apply_batch(landing: TableFolder, batch: DataFrame, change: Change) -> None
         change.spark,
         lambda: add_leagues(change, wanted),
         lambda: change.replace(ONBOARDED_LEAGUES, _demand(all_asks, *details)),
-        lambda: change.append_missing(REJECTED_IDS, requests.rejected_ids(batch, entries)),
+        lambda: change.append_missing(REJECTED_IDS, requests.rejected_ids(asked, entries)),
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,20 @@ def stream_decoded(landing: TableFolder, resource: Resource) -> DataFrame:
     return decode(landing.stream(resource.table), resource)
 
 
+def commit(warehouse: Warehouse, apply: Callable[[Change], None]) -> Change:
+    """Apply and publish a change. If it loses a race, it is applied again on top of the winner."""
+
+    def attempt() -> Change:
+        with temporary_steps(warehouse.spark), warehouse.change() as change:
+            apply(change)
+        return change
+
+    for _ in range(_RETRIES):
+        with suppress(WriteConflict):
+            return attempt()
+    return attempt()
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -34,25 +49,20 @@ def start_stream(
 
     The number of a batch is published in the same version as its writes. Spark repeats the last
     batch after a stop, and that number tells whether it has already been applied. The stream's own
-    checkpoint lies inside the warehouse, so the two cannot get out of step. A batch that loses a
-    race with another job is applied again, on top of what that job wrote.
+    checkpoint lies inside the warehouse, so the two cannot get out of step.
     """
     progress = f"batch.{name}"
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with temporary_steps(warehouse.spark), warehouse.change() as change:
-            if batch_id > change.notes.get(progress, -1):
-                apply_batch(batch, change)
-                change.notes[progress] = batch_id
-            else:
-                # Stateful operators save their state only when their output is consumed.
-                batch.write.format("noop").mode("append").save()
+    def apply_once(batch: DataFrame, batch_id: int, change: Change) -> None:
+        if batch_id > change.notes.get(progress, -1):
+            apply_batch(batch, change)
+            change.notes[progress] = batch_id
+        else:
+            # Stateful operators save their state only when their output is consumed.
+            batch.write.format("noop").mode("append").save()
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        for _ in range(_RETRIES):
-            with suppress(WriteConflict):
-                return apply_once(batch, batch_id)
-        return apply_once(batch, batch_id)
+        commit(warehouse, partial(apply_once, batch, batch_id))
 
     writer = (
         rows.writeStream.foreachBatch(commit_batch)

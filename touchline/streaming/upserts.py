@@ -1,7 +1,8 @@
 """Tables that hold the newest fetched value of each key.
 
 The table itself is the state. There is no watermark, so a correction applies however old its
-gameweek is, and the order of arrival makes no difference.
+gameweek is, and the order of arrival makes no difference. A batch only appends its own winners.
+The warehouse resolves them against the older rows on reading, and compacts them now and then.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.history import history_rows
 from touchline.operators.picks import SQUAD_KEY, squad_listing
 from touchline.plans.intake import quarantine, screened, sort_out
-from touchline.schemas import FETCH_ORDER, MANAGER_HISTORY, Table, flat_table
+from touchline.schemas import FETCH_ORDER, MANAGER_HISTORY, flat_table
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, PICKS
@@ -23,20 +24,16 @@ LATEST_SQUADS = flat_table(
     """manager_id bigint, gameweek bigint, seq bigint, fetched_at timestamp, picks bigint,
     players string""",
     key="manager_id gameweek",
+    newest_wins=True,
 )
 LATEST_HISTORY = flat_table(
     "latest_history",
     f"{MANAGER_HISTORY.ddl}, seq bigint, fetched_at timestamp",
     key="manager_id gameweek",
+    newest_wins=True,
 )
 
 
-def _upsert_newest(change: Change, table: Table, arrivals: DataFrame) -> None:
-    """Keep the row of each key that was fetched last, rewriting only the gameweeks that arrived."""
-    contenders = change.read(table).unionByName(arrivals.select(table.columns))
-    change.replace_gameweeks(table, newest(contenders, table.key), changed=arrivals)
-
-
 def track_squads(
     landing: TableFolder, warehouse: Warehouse, period_seconds: float | None = None
 ) -> StreamingQuery:
@@ -44,8 +41,7 @@ def track_squads(
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         squads = sort_out(batch, change)[PICKS]
-        arrivals = squads.select(*SQUAD_KEY, *FETCH_ORDER, *squad_listing())
-        _upsert_newest(change, LATEST_SQUADS, arrivals)
+        change.append(LATEST_SQUADS, squads.select(*SQUAD_KEY, *FETCH_ORDER, *squad_listing()))
 
     responses = screened(stream_decoded(landing, PICKS), PICKS)
     return start_stream(responses, warehouse, LATEST_SQUADS.name, apply_batch, period_seconds)
@@ -64,7 +60,8 @@ def track_history(
         batch = materialize(batch)
         quarantine(batch, change)
         entries = batch.where("reason IS NULL").select("manager_id", *FETCH_ORDER, "entry.history")
-        _upsert_newest(change, LATEST_HISTORY, history_rows(entries, *FETCH_ORDER))
+        scores = history_rows(entries, *FETCH_ORDER)
+        change.append(LATEST_HISTORY, newest(scores, LATEST_HISTORY.key))
 
     responses = screened(stream_decoded(landing, ENTRIES), ENTRIES)
     return start_stream(responses, warehouse, LATEST_HISTORY.name, apply_batch, period_seconds)
