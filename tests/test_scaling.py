@@ -1,17 +1,23 @@
 """Properties of plans and partitions that decide whether a job holds up on a large cluster."""
 
+import random
 import re
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import AwkwardSeason
 from tests.support import assert_same_rows, numbers, settings, stated_result, write_tables
 from touchline.operators.ordering import look_back
 from touchline.operators.ratings import manager_ratings
-from touchline.operators.skew import spread_join
+from touchline.operators.similarity import candidate_pairs
+from touchline.operators.skew import fan_out_join, spread_join
+from touchline.operators.standings import requested_standings
 from touchline.queries.catalog import QUERIES
-from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS
+from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS, STANDINGS
+from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 
 SKEWED = [(1 if number < 600 else number // 4, number) for number in range(1000)]
@@ -29,7 +35,16 @@ def like_a_cluster(spark):
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, monkeypatch):
+    """The plans of all steps of a query: of everything that it writes, and of its result."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(name):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             QUERIES[name](spark, str(data_root / "sf0.001")).explain()
@@ -62,6 +77,32 @@ def test_spread_join_refuses_joins_that_keep_the_copied_side(spark):
         spread_join(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_fan_out_join_equals_a_plain_join_and_splits_a_hot_key(spark, like_a_cluster):
+    left = numbers(spark, "key a", [*SKEWED, (None, 0), (7, 1), (7, 1)])
+    right = numbers(spark, "key b", [*SKEWED[560:], (None, 0), *((7, n) for n in range(90))])
+    joined = fan_out_join(left, right, ["key"], rows_per_task=20)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_share(joined) < 0.25
+
+
+def test_a_tied_league_that_many_requests_name_is_answered_by_many_tasks(spark):
+    cells = {name: F.lit(1).cast(kind) for name, kind in STANDINGS.fields[1:]}
+    standings = materialize(spark.range(1000).toDF("manager_id").withColumns(cells))
+    asked = spark.range(300).selectExpr("id AS request_id", "1L AS league_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables = requested_standings(standings, asked)
+        assert tables.count() == 300_000
+        assert largest_share(tables) < 0.25
+
+
+def test_the_variants_of_one_team_are_paired_by_many_tasks(spark):
+    chance, team = random.Random(0), range(1000, 1015)
+    variants = [sorted(chance.sample(range(600), 2) + chance.sample(team, 13)) for _ in range(3000)]
+    sets = spark.createDataFrame(list(enumerate(variants)), "id bigint, items array<bigint>")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_share(candidate_pairs(sets, Fraction(3, 4))) < 0.25
+
+
 def test_look_back_splits_a_hot_key(spark, like_a_cluster):
     found = look_back(numbers(spark, "key id", SKEWED), ["key"], ["id"], {"was": F.col("id")})
     assert largest_share(found.where("position > 0")) < 0.4
@@ -91,7 +132,17 @@ def test_ratings_hold_up_over_a_whole_season(spark, tmp_path):
     ["league_standings", "free_agents", "missing_gameweeks", "all_play_records", "similar_squads"],
 )
 def test_plans_have_no_product_of_tables_and_no_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(name))
+    plans = plan_of(name)
+    assert "sf0.001" in plans
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plans)
+
+
+def test_losing_bodies_are_dropped_before_any_body_is_shuffled(plan_of, like_a_cluster):
+    (plan,) = (step for step in plan_of("latest_payloads").split("==\n") if "first(body" in step)
+    below_the_first_shuffle = plan[plan.index("partial_first(body") :].split("\n         +- ")[0]
+    assert below_the_first_shuffle.count("_responses.parquet") == 5
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_first_shuffle)
+    assert not re.search(r"\bExchange", below_the_first_shuffle)
 
 
 @pytest.mark.parametrize("name", ["read_picks", "validate_managers", "season_calendar"])
