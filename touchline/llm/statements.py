@@ -2,18 +2,21 @@
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT is_item, id, row_number() OVER () AS number, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT true, item_id, text FROM benchmark
           UNION ALL SELECT false, doc_id, text FROM documents) AS both_tables(is_item, id, text)
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT *, list(word) OVER (PARTITION BY number ORDER BY start
+        ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT is_item, id, number, len(words) AS n_words, unnest(words) AS word,
+              generate_subscripts(words, 1) AS start FROM texts)
 ), windows AS (
-    SELECT is_item, id, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[n:n + size - 1], ' ')
-                FOR n IN range(1, len(words) - size + 2)]) AS passage
-    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+    SELECT is_item, id, size, start, array_to_string(run[:size], ' ') AS passage
+    FROM runs JOIN sizes ON size <= len(run) AND (NOT is_item OR size = least(n_words, 10))
 ), hit_words AS (
     SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS n
     FROM windows AS doc JOIN windows AS item USING (passage)

@@ -25,7 +25,7 @@ from touchline.llm.intervals import merge_intervals
 from touchline.llm.parcels import MAX_FAN_OUT, Route, unpack
 from touchline.llm.ragged import coded_words
 from touchline.llm.workers import prepare_workers
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_tasks
 
 WINDOW_WORDS = 20
 
@@ -138,8 +138,8 @@ class _RepeatSearch:
 
     def _delivered(self, parcels: DataFrame) -> GroupedData:
         """The parcels by address. Groups are of one size, so they are dealt out in turn."""
-        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return parcels.repartitionById(min(tasks, self.route.groups), "address").groupBy("address")
+        tasks = min(shuffle_tasks(parcels.sparkSession), self.route.groups)
+        return parcels.repartitionById(tasks, "address").groupBy("address")
 
     def _hash_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from touchline.llm.ragged import Ragged, offsets_of
 from touchline.llm.wavelet import WaveletShard, write_shard
 from touchline.llm.workers import create_file, open_file, prepare_workers, share_vocabulary
 from touchline.operators.ordering import earlier_rows
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_tasks
 from touchline.sources.files import Files
 
 SHARD_TOKENS = 1 << 23
@@ -208,7 +208,7 @@ class TokenShards:
                     yield from visit(WaveletShard(file), entry["start"])
 
         prepare_workers(self.spark)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.spark)
         return shards.repartitionByRange(tasks, "start").mapInArrow(read, schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from touchline.llm.warc_format import ArchiveRange
 from touchline.llm.workers import open_file, prepare_workers
 from touchline.operators.skew import spread_join
-from touchline.session import materialize
+from touchline.session import materialize, shuffle_tasks
 
 RANGE_BYTES = 8 << 20
 
@@ -68,8 +68,7 @@ def read_archives(
     ranges = materialize(files.withColumn("start", starts).select("path", "start", end))
 
     def spread(listed: DataFrame) -> DataFrame:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return listed.repartitionByRange(tasks, "path", "start")
+        return listed.repartitionByRange(shuffle_tasks(spark), "path", "start")
 
     candidates = materialize(spread(ranges).mapInArrow(_candidates, _CANDIDATES))
     range_start = (F.col("offset") - F.col("offset") % range_bytes).alias("start")

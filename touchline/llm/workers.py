@@ -1,10 +1,7 @@
 """What Python tasks need on the executors: this package, vocabularies and shared files."""
 
-import io
 import os
 import re
-import threading
-import zipfile
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,39 +9,22 @@ from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from touchline.session import scratch_folder
-from touchline.sources.files import Files
+from touchline.session import ship_library
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, and keep their batches small.
+    """Send the library to the executors, and keep their batches small.
 
     Tasks need several times a batch's text in memory. A batch size set by the user is respected.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    with _shipping:
-        if spark.sparkContext.applicationId not in _shipped_to:
-            archive = f"{scratch_folder(spark, 'code')}/touchline.zip"
-            Files(spark).write_bytes(archive, _zipped_library())
-            spark.sparkContext.addPyFile(archive)
-            _shipped_to.add(spark.sparkContext.applicationId)
-
-
-def _zipped_library() -> bytes:
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return content.getvalue()
+    ship_library(spark)
 
 
 def vocabulary_path(file_name: str) -> Path:
