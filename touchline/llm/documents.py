@@ -5,7 +5,7 @@ all its columns and add their own, which replace input columns of the same name.
 
 Ids need not be unique or present. Rows equal in id and text are one document, counted once, and
 each of them gets its result. Rows that only share an id are separate documents, ordered by a hash
-of their texts. A null id comes before all others.
+of their texts. A null id comes before all others, and the smallest 64-bit number stands for it.
 """
 
 from collections.abc import Callable

@@ -3,11 +3,11 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark brings equal hashes together,
 where all occurrences but the first are marked, and then brings the marks of each document together,
 where they merge into maximal intervals. Each batch settles its own repeats before it sends
-anything, so a passage that is everywhere leaves a batch only once.
+anything, so the hashes of a passage that is everywhere leave a batch only once.
 
 Windows are equal if their 64-bit hashes agree and they meet, which a second hash decides. On a
 route of one hop, a window is mistaken for one of the million others in its group with a chance of
-about 1 in 10^13.
+about 1 in 10^13. Each further hop multiplies that chance by its fan-out.
 """
 
 from collections.abc import Iterator
@@ -130,7 +130,8 @@ class _RepeatSearch:
 
     def run(self, texts: DataFrame) -> DataFrame:
         """The `key` and the `removed` intervals of every document with a repeated window."""
-        parcels = texts.mapInArrow(self._hash_windows, _PARCELS)
+        # What a parcel holds depends on the batch, so a retried task must cut the same batches.
+        parcels = texts.sortWithinPartitions("key").mapInArrow(self._hash_windows, _PARCELS)
         for hop in range(1, 2 * self.route.hops):
             parcels = self._relay(parcels, hop)
         merged = self._delivered(parcels).applyInArrow(lambda group: self._merge(group), _REMOVALS)
