@@ -67,18 +67,19 @@ def test_a_broken_chain_is_reported_or_ends_the_file(spark, tmp_path, content, s
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path, compress):
-    quoting, long = PAYLOADS[0].decode(), prose(1, 3000)
+    quoting, long, long_url = PAYLOADS[0].decode(), prose(1, 3000), "u" * 2_000_000
     rows = [
         *((1, "http://a/x y\r\nWARC-Type: z", quoting), (2, None, quoting), (None, "", quoting)),
         *((3, "http://b/", "tiny"), (4, "http://c/", "tiny"), (5, "http://é/", None)),
-        *((7, "http://d/", long), (7, "http://d/", long), (7, "http://e/", long), (6, "u", long)),
+        *((7, "http://d/", long), (7, "http://d/", long), (7, "http://e/", long)),
+        (6, long_url, long),
     ]
     pages = rows_of(spark, "pages", rows).selectExpr("*", "1 AS size", "2 AS original", "3 AS key")
     archives = write_archives(pages.coalesce(1), f"{tmp_path}/out", compress, 5, file_bytes=4000)
     assert archives.count() > 2
 
     page_id = F.col("fields")["warc-page-id"].cast("bigint")
-    records = materialize(read_archives(archives, 5000).withColumn("page_id", page_id))
+    records = materialize(read_archives(archives, 20_000).withColumn("page_id", page_id))
     resolved = with_original(records, "page_id", "payload").selectExpr(
         "page_id", "url", "record_type", "original.page_id AS holder", "string(original.payload)"
     )
@@ -89,7 +90,7 @@ def test_pages_come_back_with_revisits_resolved(spark, tmp_path, compress):
         (3, "http://b/", "response", 3, "tiny"),
         (4, "http://c/", "response", 4, "tiny"),
         (5, "http://é/", "response", 5, ""),
-        (6, "u", "revisit", 7, long),
+        (6, long_url, "revisit", 7, long),
         (7, "http://d/", "response", 7, long),
         (7, "http://d/", "response", 7, long),
         (7, "http://e/", "response", 7, long),

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -13,10 +14,10 @@ BLANK_LINE = b"\r\n\r\n"
 _RECORD_MAGIC = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[^\r\n:\t ]+:|[\t ])[^\r\n]*\r\n)+)\r\n")
+_HEADER = regex.compile(rb"WARC/1\.[01]\r\n((?:(?:[^\r\n:\t ]+:|[\t ])[^\r\n]*\r\n)+)\r\n")
 _HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n")
-_MAX_HEADER_BYTES = 1 << 20
-_INFLATE_BYTES = 1 << 13
+_CHUNK_BYTES = 1 << 13
+_READ_AHEAD_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,9 @@ class Record:
         return self.block[end.end() :] if end else b""
 
 
-def _header(data: bytes, start: int) -> tuple[dict[str, str], int, int] | None:
-    """The fields of a well-formed header at `start`, and where in `data` its block lies."""
-    match = _HEADER.match(data, start, start + _MAX_HEADER_BYTES)
-    if not match:
+def _header(match: regex.Match | None) -> tuple[dict[str, str], int, int] | None:
+    """The fields of a well-formed header, and where its block begins and ends after its start."""
+    if not match or match.partial:
         return None
     unfolded = re.sub(r"\r\n[\t ]+", " ", match[1].decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
@@ -53,7 +53,7 @@ class ArchiveRange:
 
     def __init__(self, file: pa.NativeFile, start: int, end: int):
         self._file, self._size, self._start, self._end = file, file.size(), start, end
-        self._held = file.read_at(min(end + _MAX_HEADER_BYTES, self._size) - start, start)
+        self._held = file.read_at(min(end + _READ_AHEAD_BYTES, self._size) - start, start)
         self._gzipped = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
 
     def candidates(self) -> Iterator[tuple[int, int]]:
@@ -86,24 +86,31 @@ class ArchiveRange:
 
     def _framed(self, offset: int) -> tuple[dict[str, str], int, int] | None:
         """Fields, start of block and successor of a plain record, without reading its block."""
-        if not (header := _header(self._held, offset - self._start)):
+        size = _CHUNK_BYTES
+        while match := _HEADER.match(self._bytes(offset, offset + size), partial=True):
+            if not match.partial or offset + size >= self._size:
+                break
+            size *= 4
+        if not (header := _header(match)):
             return None
         fields, block_start, block_end = header
-        successor = self._start + block_end + len(BLANK_LINE)
-        if self._bytes(self._start + block_end, successor) != BLANK_LINE:
+        successor = offset + block_end + len(BLANK_LINE)
+        if self._bytes(offset + block_end, successor) != BLANK_LINE:
             return None
-        return fields, self._start + block_start, successor
+        return fields, offset + block_start, successor
 
     def _unzipped(self, offset: int) -> tuple[Record, int] | None:
-        inflater, parts = zlib.decompressobj(wbits=31), []
+        inflater, data = zlib.decompressobj(wbits=31), bytearray()
         try:
-            while not inflater.eof and (chunk := self._bytes(offset, offset + _INFLATE_BYTES)):
-                parts.append(inflater.decompress(chunk))
+            while not inflater.eof and (chunk := self._bytes(offset, offset + _CHUNK_BYTES)):
+                data += inflater.decompress(chunk)
                 offset += len(chunk)
+                if not _RECORD_MAGIC.startswith(data[: len(_RECORD_MAGIC)]):
+                    return None
         except zlib.error:
             return None
-        data = b"".join(parts)
-        if not inflater.eof or not (header := _header(data, 0)):
+        data = bytes(data)
+        if not inflater.eof or not (header := _header(_HEADER.match(data))):
             return None
         fields, block_start, block_end = header
         if data[block_end:] != BLANK_LINE:

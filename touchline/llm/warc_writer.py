@@ -62,10 +62,10 @@ def write_archives(
     a response, and the others are revisits that refer to it. With `compress`, each record is a gzip
     member. A file is closed after the record that brings it to `file_bytes`.
 
-    Null html is an empty payload, and long html is written whole. A null URL or id leaves its field
-    out, and a null id ranks lowest. Spaces and control characters in a URL are percent-encoded.
-    Rows tied for the largest id are all responses, and repeated rows are each written, under one
-    record id. Other columns are not read. An empty table gives no files.
+    Null html is an empty payload, and long html and URLs are written whole. A null URL or id leaves
+    its field out, and a null id ranks lowest. Spaces and control characters in a URL are
+    percent-encoded. Rows tied for the largest id are all responses, and repeated rows are each
+    written, under one record id. Other columns are not read. An empty table gives no files.
     """
     spark, files = pages.sparkSession, Files(pages.sparkSession)
     if files.exists(folder):
