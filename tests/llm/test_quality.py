@@ -37,6 +37,12 @@ def test_a_bad_rate_blocks_a_large_host_but_not_a_small_one(spark):
     assert found[None][0] is None
 
 
+def test_clean_documents_stay_where_all_hosts_are_equally_poor(spark):
+    rows = [(n, prose(n, 60) if n < 9 else "too short", None, f"site{n % 3}") for n in range(90)]
+    judged = judge_quality(rows_of(spark, "documents", rows), F.col("source"))
+    assert tuples(judged.where("kept"), "doc_id") == [(n,) for n in range(9)]
+
+
 def test_the_prior_recovers_the_distribution_of_the_rates(spark):
     rng = np.random.default_rng(1)
     sizes = rng.integers(1, 80, 20_000)

@@ -65,13 +65,15 @@ def judge_quality(
     docs: DataFrame,
     host: Column,
     rules: Mapping[str, str] = BASE_RULES,
-    max_host_failure_rate: float = 0.5,
+    min_relative_pass_rate: float = 0.5,
 ) -> DataFrame:
     """Add the fields of `signals`, the rules that each document fails, and its host's verdict.
 
-    `failed_rules` names the rules, and `base_failed` says whether there are any. A host whose
-    shrunk `host_failure_rate` exceeds the maximum is `host_blocked`. A document is `kept` if it
-    fails no rule and its host is not blocked. For a table of URLs, pass `urls.url_host` of them.
+    `failed_rules` names the rules, and `base_failed` says whether there are any. A host is
+    `host_blocked` if, by its shrunk `host_failure_rate`, it passes less than
+    `min_relative_pass_rate` times as often as the typical host. So a corpus that is poor throughout
+    blocks no host. A document is `kept` if it fails no rule and its host is not blocked. For a
+    table of URLs, pass `urls.url_host` of them.
 
     A null text has no words, and a long one is measured whole. Hosts are compared without regard
     to case. A document with a null or empty host has no rate and answers only for itself. Repeated
@@ -91,11 +93,13 @@ def judge_quality(
         .groupBy("host")
         .agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures"))
     )
-    rate = BetaPrior.fit(hosts).shrink(F.col("failures"), F.col("documents"))
+    prior = BetaPrior.fit(hosts)
+    rate = prior.shrink(F.col("failures"), F.col("documents"))
     rates = hosts.select("host", rate.alias("host_failure_rate"))
     rated = spread_join(measured, rates, "host", "left").drop("host")
 
-    blocked = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))
+    highest_rate = 1 - min_relative_pass_rate * (1 - prior.mean)
+    blocked = F.coalesce(F.col("host_failure_rate") > highest_rate, F.lit(False))
     verdicts = {"host_blocked": blocked, "kept": ~F.col("base_failed") & ~blocked}
     return attach(docs, key, rated.withColumns(verdicts))
 
