@@ -3,8 +3,12 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given, whatever their names. An empty table
 passes through all stages.
+
+    python corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from touchline.llm.line_dedup import dedup_lines
 from touchline.llm.quality import judge_quality
 from touchline.llm.queries import read_table, round_trip
 from touchline.llm.simhash import drop_near_duplicates
-from touchline.session import materialize
+from touchline.session import build_session, materialize, temporary_steps
 
 
 def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
@@ -83,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments, spark = parser.parse_args(), build_session()
+    with temporary_steps(spark):
+        run(spark, arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

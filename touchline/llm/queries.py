@@ -59,8 +59,13 @@ def round_trip(docs: DataFrame) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule on its URL or on one of its aliases."""
-    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
-    judged = filter_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged_pages(read_table(spark, data_dir, "pages"))
+
+
+def judged_pages(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+    """The verdict on each page under `URL_RULES`, with the rule or other reason behind it."""
+    rules = pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"])
+    judged = filter_urls(pages, pages.sparkSession.createDataFrame(rules), redirects)
     return judged.select("page_id", "host", "path", "rule", "verdict", "reason")
 
 
