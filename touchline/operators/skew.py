@@ -57,12 +57,7 @@ def fan_out_join(
     fewest input rows are copied. Both sides are read several times.
     """
     keys, tasks = list(keys), shuffle_tasks(left.sparkSession)
-    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
-    height, width = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    blocks = F.least(height / rows_per_task * width, F.lit(_BLOCKS_PER_TASK * tasks))
-    down = F.ceil(F.least(F.sqrt(F.try_divide(blocks * height, width)), blocks))
-    grid = (down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
-    hot = sides.groupBy(keys).agg(*grid).where("_down * _across > 1")
+    hot = fanning_keys(left, right, keys, rows_per_task)
     if hot.isEmpty():
         return left.join(right, keys)
 
@@ -80,6 +75,19 @@ def fan_out_join(
     return lefts.join(rights, [*keys, *block]).drop(*block)
 
 
+def fanning_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The keys whose join makes too many rows for a task, with their blocks down and across."""
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    height, width = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    enough = F.lit(_BLOCKS_PER_TASK * shuffle_tasks(left.sparkSession))
+    blocks = F.least(height / rows_per_task * width, enough)
+    down = F.ceil(F.least(F.sqrt(F.try_divide(blocks * height, width)), blocks))
+    grid = (down.alias("_down"), F.ceil(F.try_divide(blocks, down)).alias("_across"))
+    return sides.groupBy(*keys).agg(*grid).where("_down * _across > 1")
+
+
 def _own_part(rows: DataFrame, parts: str) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.coalesce(parts, F.lit(1)))
 

@@ -9,7 +9,7 @@ from touchline.operators import ranking
 from touchline.operators.form import season_form
 from touchline.operators.managers import current_profiles
 from touchline.operators.players import squad_totals
-from touchline.operators.skew import fan_out_join
+from touchline.operators.skew import fan_out_join, fanning_keys
 from touchline.schemas import STANDINGS
 from touchline.session import materialize
 
@@ -67,15 +67,21 @@ def requested_standings(
     The gaps are settled on the leagues' ladders, so the wide rows are never shuffled per request.
     A large league that many requests name makes its rows in many tasks.
     """
+    crowded = not fanning_keys(request_leagues, standings, ["league_id"]).isEmpty()
+
+    def joined(asked: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+        if crowded:
+            return fan_out_join(materialize(asked), offered, keys)
+        return asked.join(offered, keys)
+
     league_rungs = standings.groupBy("league_id", "pts").agg(ranking.rung_opener())
     same_points = ranking.from_the_top("pts", ["request_id"]).rangeBetween(0, 0)
-    request_rungs = fan_out_join(request_leagues, league_rungs, ["league_id"]).withColumn(
+    request_rungs = joined(request_leagues, league_rungs, ["league_id"]).withColumn(
         "opener", F.min("opener").over(same_points)
     )
     shown = complete_rows(standings) if shown is None else shown
-    steps = materialize(ranking.with_steps(request_rungs, ["request_id"]))
     return (
-        fan_out_join(steps, shown, ["league_id", "pts"])
+        joined(ranking.with_steps(request_rungs, ["request_id"]), shown, ["league_id", "pts"])
         .withColumn("dif", ranking.points_gap())
         .select("request_id", *STANDINGS.columns)
     )

@@ -78,25 +78,24 @@ def quarantine(responses: DataFrame, change: Change) -> None:
     change.append_missing(QUARANTINE, failures.distinct())
 
 
-def sorted_out(responses: DataFrame, change: Change, every_row_of: Sequence[str] = ()) -> DataFrame:
-    """Quarantine the bad ones among screened responses, and return the latest good ones.
+def thinned(responses: DataFrame, every_row_of: Sequence[str] = ()) -> DataFrame:
+    """Of screened responses, the latest good one per request key and each bad one once.
 
     One aggregate does both: good responses compete within their request key, while each bad one is
     a group of its own, which merely drops its repeated deliveries. So is each row of the resources
     in `every_row_of`. Readers of one resource open only its files, which are in gameweek order.
     """
-    is_bad = F.isnotnull("reason")
-    stands_alone = is_bad | F.col("resource").isin(*every_row_of)
+    stands_alone = F.isnotnull("reason") | F.col("resource").isin(*every_row_of)
     keyed = responses.withColumn("own_seq", F.when(stands_alone, F.col("seq")))
     groups = ["resource", "gameweek", "manager_id", "league_id", "own_seq"]
-    kept = materialize(newest(keyed, groups), partition_by=["resource"])
-    change.append_missing(QUARANTINE, kept.where(is_bad))
-    return kept.where(~is_bad)
+    return materialize(newest(keyed, groups), partition_by=["resource"])
 
 
 def sort_out(responses: DataFrame, change: Change) -> Latest:
-    """The result of `sorted_out`, by resource."""
-    return Latest(partial(of_resource, sorted_out(responses, change)))
+    """Quarantine the bad ones among screened responses, and return the latest good ones."""
+    kept = thinned(responses)
+    change.append_missing(QUARANTINE, kept.where("reason IS NOT NULL"))
+    return Latest(partial(of_resource, kept.where("reason IS NULL")))
 
 
 def take_in(landing: TableFolder, change: Change, *resources: Resource) -> Latest:

@@ -82,8 +82,12 @@ def answer_requests(landing: TableFolder, warehouse: Warehouse) -> DataFrame:
 
     def resolve_ids() -> DataFrame:
         entries = materialize(requested_entries(landing, asked))
-        change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries))
-        return leagues_of_requests(asked, entries)
+        _, leagues = concurrently(
+            change.spark,
+            lambda: change.replace(REJECTED_IDS, requests.rejected_ids(asked, entries)),
+            lambda: leagues_of_requests(asked, entries),
+        )
+        return leagues
 
     with warehouse.change() as change:
         report, leagues = concurrently(change.spark, lambda: standings_from(change), resolve_ids)

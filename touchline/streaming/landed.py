@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.frames import stack
-from touchline.plans.intake import Latest, of_resource, screened, sorted_out
-from touchline.schemas import REPORT_REQUESTS, Table
+from touchline.plans.intake import Latest, of_resource, screened, thinned
+from touchline.schemas import QUARANTINE, REPORT_REQUESTS, Table
 from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import FIXTURES, PICKS, Resource
@@ -81,7 +81,8 @@ class LandedResponses:
 
     def take_in(self, batch: DataFrame, change: Change) -> Arrivals:
         """Quarantine a batch's bad responses and append its winners. No stored row is rewritten."""
-        rows = sorted_out(batch, change, every_row_of=[FIXTURES.name, _REQUEST])
+        kept = thinned(batch, every_row_of=[FIXTURES.name, _REQUEST])
+        rows, failures = kept.where("reason IS NULL"), kept.where("reason IS NOT NULL")
         pick_week = F.when(F.col("resource") == PICKS.name, week_folder())
         names, weeks = rows.agg(F.collect_set("resource"), F.collect_set(pick_week)).first()
         news = News(sorted(set(names) - {_REQUEST}), sorted(weeks))
@@ -91,7 +92,11 @@ class LandedResponses:
             winners = newest(own, resource.key) if resource is FIXTURES else own
             change.append(self._tables[resource.name], winners)
 
-        concurrently(change.spark, *(partial(keep, r) for r in self._resources if r in news))
+        concurrently(
+            change.spark,
+            lambda: change.append_missing(QUARANTINE, failures),
+            *(partial(keep, resource) for resource in self._resources if resource in news),
+        )
         return Arrivals(rows, news)
 
     def latest(self, tables: Snapshot) -> Latest:
