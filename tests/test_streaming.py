@@ -349,3 +349,36 @@ def test_onboarding_and_the_live_refresh_share_a_warehouse(spark, tmp_path):
 
     land(tmp_path, schemas.FIXTURE_RESPONSES, [response(1, fixtures(1, "L"), gameweek=1)])
     assert tuples(live.catch_up().read(schemas.STANDINGS), "manager_id", "pts") == [(1, 30)]
+
+
+def test_serving_and_the_live_refresh_do_not_reload_each_others_picks(spark, tmp_path):
+    live = OneManager(spark, tmp_path)
+    live.land(schemas.ENTRY_RESPONSES, profile([8], {1: 70}), manager_id=2)
+    live.land(schemas.LEAGUE_RESPONSES, {"league_entries": [{"entry_id": 2}]}, league_id=8)
+    live.land(schemas.PICKS_RESPONSES, squad(7), manager_id=2, gameweek=1)
+    assert tuples(live.job.catch_up().read(schemas.STANDINGS), "manager_id") == [(1,)]
+    land(tmp_path, schemas.REPORT_REQUESTS, [{"manager_ids": ["2"]}])
+    serving.serve_requests(live.landing, live.warehouse).awaitTermination()
+
+    served, refreshed = live.warehouse.snapshot(), live.job.catch_up()
+    assert tuples(refreshed.read(schemas.STANDINGS), "manager_id", "pts") == [(1, 10), (2, 70)]
+    assert refreshed.folders["player_allocation"] == served.folders["player_allocation"]
+
+
+def test_a_later_profile_takes_back_a_registration(spark, tmp_path):
+    tables = {
+        schemas.PLAYER_ALLOCATION: picks_of(5, 1, [7]),
+        schemas.REPORT_REQUESTS: [{"manager_ids": ["1"]}],
+        schemas.ENTRY_RESPONSES: [response(0, profile([9], {1: 30}), manager_id=1)],
+        schemas.LEAGUE_RESPONSES: [response(0, {"league_entries": [{"entry_id": 1}]}, league_id=9)],
+    }
+    landing = TableFolder(spark, str(write_tables(tmp_path, tables)))
+    warehouse = Warehouse.scratch(landing)
+    serving.serve_requests(landing, warehouse).awaitTermination()
+    assert tuples(warehouse.read(schemas.LEAGUE), "league_id") == [(9,)]
+
+    land(tmp_path, schemas.ENTRY_RESPONSES, [response(1, profile([8]), manager_id=1)])
+    serving.serve_requests(landing, warehouse).awaitTermination()
+    assert tuples(warehouse.read(serving.REQUEST_ANSWERS), "status") == [("waiting",)]
+    for table in schemas.STORED_TABLES:
+        assert_same_rows(warehouse.read(table), landing.read(table))

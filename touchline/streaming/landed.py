@@ -7,17 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.calendar import Calendar
 from touchline.operators.frames import stack
 from touchline.plans.intake import Latest, of_resource, screened, thinned
-from touchline.schemas import QUARANTINE, REPORT_REQUESTS, Table
+from touchline.plans.loads import fresh_allocation
+from touchline.schemas import LEAGUE_MEMBER, PLAYER_ALLOCATION, QUARANTINE, REPORT_REQUESTS, Table
 from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import FIXTURES, PICKS, Resource
 from touchline.sources.responses import newest
-from touchline.sources.warehouse import Change, Snapshot, week_folder
+from touchline.sources.warehouse import ALL_WEEKS, Change, Snapshot, week_folder, weeks_between
 from touchline.streaming.runner import stream_decoded
 
 _REQUEST = "request"
+_LOADED_PICKS = "loaded_picks"
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,23 @@ class LandedResponses:
         return Latest(lambda resource: tables.read(self._tables[resource.name]))
 
 
+def update_picks(change: Change, latest: Latest, calendar: Calendar, news: News) -> None:
+    """Bring the picks table to the latest squads of the registered managers.
+
+    If it was last loaded here, by whichever stream, and for the same registry, then only the weeks
+    with new responses and those that the horizon has passed are written again.
+    """
+
+    def folders() -> list[list[str]]:
+        return [change.folders.get(table.name, []) for table in (LEAGUE_MEMBER, PLAYER_ALLOCATION)]
+
+    last, weeks = change.notes.get(_LOADED_PICKS), ALL_WEEKS
+    if last and last["folders"] == folders():
+        weeks = {*news.pick_weeks, *weeks_between(last["horizon"], calendar.load_horizon)}
+    change.replace_gameweeks(PLAYER_ALLOCATION, fresh_allocation(change, latest, calendar), weeks)
+    change.notes[_LOADED_PICKS] = {"folders": folders(), "horizon": calendar.load_horizon}
+
+
 class OtherWriters:
     """Tells a job which tables others have written since it last called `settle`."""
 

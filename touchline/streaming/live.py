@@ -24,7 +24,6 @@ from touchline.schemas import (
     LEAGUE_MEMBER,
     MANAGER,
     MANAGER_HISTORY,
-    PLAYER_ALLOCATION,
     PLAYER_STATS,
     REFRESH_SECONDS,
     STORED_TABLES,
@@ -32,8 +31,8 @@ from touchline.schemas import (
 from touchline.session import concurrently
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, FIXTURES
-from touchline.sources.warehouse import ALL_WEEKS, Change, Snapshot, Warehouse, weeks_between
-from touchline.streaming.landed import LandedResponses, News, OtherWriters
+from touchline.sources.warehouse import Change, Snapshot, Warehouse
+from touchline.streaming.landed import LandedResponses, News, OtherWriters, update_picks
 from touchline.streaming.runner import commit, start_stream
 
 _NAME = "live_standings"
@@ -46,14 +45,12 @@ class LiveState:
     Attributes:
         run: Which start of the job has handled the last batch.
         live_gameweek: The gameweek that was in progress after the last batch, if any.
-        load_horizon: Up to where the last refresh has loaded picks.
         waiting: What has landed since the last refresh.
     """
 
     refreshes: int = 0
     run: str = ""
     live_gameweek: int | None = None
-    load_horizon: int = 0
     waiting: News = field(default_factory=News)
 
     @classmethod
@@ -104,13 +101,10 @@ class LiveStandings:
 
     def _refresh(self, change: Change, calendar: Calendar) -> None:
         state, others = LiveState.of(change), OtherWriters(_NAME, change)
-        latest, horizon = self._landed.latest(change), calendar.load_horizon
+        latest = self._landed.latest(change)
 
         def load_picks() -> None:
-            weeks = {*state.waiting.pick_weeks, *weeks_between(state.load_horizon, horizon)}
-            weeks = ALL_WEEKS if others.wrote(LEAGUE_MEMBER, PLAYER_ALLOCATION) else weeks
-            picks = loads.fresh_allocation(change, latest, calendar)
-            change.replace_gameweeks(PLAYER_ALLOCATION, picks, weeks)
+            update_picks(change, latest, calendar, state.waiting)
 
         def load_stats() -> None:
             change.replace(PLAYER_STATS, loads.fresh_player_stats(latest, calendar))
@@ -132,7 +126,7 @@ class LiveStandings:
         concurrently(change.spark, *steps)
         write_standings(change)
         others.settle(*STORED_TABLES)
-        state.update(change, refreshes=state.refreshes + 1, load_horizon=horizon, waiting=News())
+        state.update(change, refreshes=state.refreshes + 1, waiting=News())
 
 
 def _live_gameweek(calendar: Calendar, latest: Latest, was_live: int | None) -> int | None:

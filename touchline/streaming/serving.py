@@ -32,8 +32,8 @@ from touchline.schemas import (
 from touchline.session import concurrently, materialize
 from touchline.sources.folder import TableFolder
 from touchline.sources.resources import ENTRIES, FIXTURES, LEAGUES, PICKS
-from touchline.sources.warehouse import ALL_WEEKS, Change, Warehouse, weeks_between
-from touchline.streaming.landed import LandedResponses, News, OtherWriters
+from touchline.sources.warehouse import Change, Warehouse
+from touchline.streaming.landed import LandedResponses, News, OtherWriters, update_picks
 from touchline.streaming.runner import start_stream
 
 _NAME = "request_answers"
@@ -94,7 +94,7 @@ def _onboard(change: Change, others: OtherWriters, latest: Latest, news: News) -
         change.replace(_REGISTERED, wanted)
         onboarding.add_leagues(change, wanted)
 
-    calendar, earlier = latest.calendar(), change.notes.get(_CALENDAR, {})
+    calendar, earlier = latest.calendar(), change.notes.get(_CALENDAR)
     change.notes[_CALENDAR] = asdict(calendar)
     newcomers = leagues.member_ids(wanted).select("manager_id").distinct()
 
@@ -107,11 +107,7 @@ def _onboard(change: Change, others: OtherWriters, latest: Latest, news: News) -
 
     def load_picks() -> None:
         if not newcomers.isEmpty():
-            moved = weeks_between(earlier.get("load_horizon", 0), calendar.load_horizon)
-            whole = new_registry or others.wrote(PLAYER_ALLOCATION)
-            weeks = ALL_WEEKS if whole else {*news.pick_weeks, *moved}
-            picks = loads.fresh_allocation(change, latest, calendar)
-            change.replace_gameweeks(PLAYER_ALLOCATION, picks, weeks)
+            update_picks(change, latest, calendar, news)
 
     concurrently(change.spark, load_profiles, load_picks)
 
