@@ -43,6 +43,8 @@ def count_tokens(
     vocabulary = materialize(_pieces_per_pretoken(texts.select("text"), tokenizer))
     common = _commonest(vocabulary, broadcast_bytes)
 
+    # Each join multiplies the rows that it finds by their pieces, and passes the others on. The
+    # rows without a pre-token count the copies of a document, whose pieces all add up.
     pieces = F.sum(F.col("frequency") * F.coalesce("pieces", F.lit(1)))
     is_rare = F.isnull("pieces") & F.isnotnull("pretoken")
     partly_counted = (
