@@ -64,14 +64,14 @@ def drop_near_duplicates(
 
     Of repeated rows that differ only in further columns, the one that is least as text stays.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select("leader").distinct()
-    key, number = spare_name(docs, "key"), spare_name(docs, "copy")
-    leading = docs.withColumn(key, document_key()).join(leaders.toDF(key), key, "left_semi")
-    as_text = F.struct("*").dropFields("text").cast("string")
-    numbered = leading.withColumn(number, as_text).withColumn(
-        number, F.row_number().over(Window.partitionBy(key).orderBy(number))
-    )
-    return numbered.where(F.col(number) == 1).drop(key, number)
+    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select("leader.*")
+    key = {spare_name(docs, field): document_key()[field] for field in leaders.columns}
+    copy, as_text = spare_name(docs, "copy"), F.struct("*").dropFields("text").cast("string")
+    # Spark drops further copies in every task before it shuffles, and joins in the same partitions.
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(copy))
+    numbered = docs.withColumns(key | {copy: as_text}).withColumn(copy, number)
+    leading = numbered.where(F.col(copy) == 1).join(leaders.distinct().toDF(*key), list(key))
+    return leading.drop(*key, copy)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
