@@ -108,5 +108,5 @@ def _alias_verdicts(pointers: DataFrame, rules: DataFrame) -> DataFrame:
     groups = materialize(connected_components(materialize(pointers.select(*ends))))
     ruled = _with_rule(groups.withColumnRenamed("node", "url"), rules).where("rule IS NOT NULL")
     verdicts = ruled.groupBy("component").agg(F.bool_or("allowed").alias("alias_allowed"))
-    members = spread_join(groups, verdicts, "component")
+    members = spread_join(groups, materialize(verdicts), "component")
     return materialize(members.selectExpr("node AS address", "alias_allowed"))
