@@ -64,8 +64,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_pages(pages: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """The verdict on each page under `URL_RULES`, with the rule or other reason behind it."""
-    rules = pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"])
-    judged = filter_urls(pages, pages.sparkSession.createDataFrame(rules), redirects)
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = pages.sparkSession.range(1).select(F.inline(listed).alias("host", "path", "verdict"))
+    judged = filter_urls(pages, rules, redirects)
     return judged.select("page_id", "host", "path", "rule", "verdict", "reason")
 
 
