@@ -37,19 +37,24 @@ class Route:
 
     def digit(self, hashes: np.ndarray, place: int) -> np.ndarray:
         """One digit of the addresses that well-mixed 64-bit hashes stand for."""
-        return (hashes.view(np.uint64) >> 16) // self.fan_out**place % self.fan_out
+        digits = (hashes.view(np.uint64) >> 16) // self.fan_out**place % self.fan_out
+        return digits.astype(np.min_scalar_type(self.fan_out))
 
-    def parcels(self, records: np.ndarray, sender: int, digits: np.ndarray) -> dict[int, bytes]:
-        """Pack the records, one in each column of a 64-bit matrix, by the group they go to next.
+    def parcels(
+        self, records: np.ndarray, sender: int, digits: np.ndarray, only: np.ndarray | None = None
+    ) -> dict[int, bytes]:
+        """Pack the records, or `only` the flagged ones, by the group that they go to next.
 
-        A hop pushes the record's digit into the sender's address and the oldest digit out. After
-        all hops, the address no longer depends on where the record set out from.
+        Each record is a column of a 64-bit matrix. A hop pushes the record's digit into the
+        sender's address and the oldest digit out. After all hops, the address no longer depends on
+        where the record set out from.
         """
-        digits = digits.astype(np.min_scalar_type(self.fan_out))
-        ordered = records.take(np.argsort(digits, kind="stable"), axis=1)
-        bounds = pairwise(offsets_of(np.bincount(digits)))
+        order = np.argsort(digits, kind="stable")
+        if only is not None:
+            order = order[only[order]]
+        bounds = pairwise(offsets_of(np.bincount(digits[order])))
         return {
-            (sender * self.fan_out + digit) % self.groups: _pack(ordered[:, start:end])
+            (sender * self.fan_out + digit) % self.groups: _pack(records.take(order[start:end], 1))
             for digit, (start, end) in enumerate(bounds)
             if start < end
         }

@@ -131,7 +131,7 @@ class _RepeatSearch:
     def run(self, texts: DataFrame) -> DataFrame:
         """The `key` and the `removed` intervals of every document with a repeated window."""
         # What a parcel holds depends on the batch, so a retried task must cut the same batches.
-        parcels = texts.sortWithinPartitions("key").mapInArrow(self._hash_windows, _PARCELS)
+        parcels = texts.sortWithinPartitions("key").mapInArrow(self._send_off, _PARCELS)
         for hop in range(1, 2 * self.route.hops):
             parcels = self._relay(parcels, hop)
         merged = self._delivered(parcels).applyInArrow(lambda group: self._merge(group), _REMOVALS)
@@ -142,23 +142,27 @@ class _RepeatSearch:
         tasks = min(shuffle_tasks(parcels.sparkSession), self.route.groups)
         return parcels.repartitionById(tasks, "address").groupBy("address")
 
-    def _hash_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _send_off(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        no_repeats = unpack([], _PLACE_FIELDS)
         for batch in batches:
-            codes, distinct = coded_words(batch["text"])
-            spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-            values = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[codes.values]
-
-            counts = np.maximum(np.diff(codes.offsets) - self.window + 1, 0)
-            windows = np.empty((1 + _PLACE_FIELDS, counts.sum()), np.int64)
-            windows[1] = np.repeat(batch["key"].field("id").to_numpy(), counts)
-            windows[2] = np.repeat(batch["key"].field("variant").to_numpy(), counts)
-            windows[3] = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            starts = windows[3] + np.repeat(codes.offsets[:-1], counts)
-            windows[0] = rolling_hashes(values, self.window, _BASES[0])[starts].view(np.int64)
-            digits = self.route.digit(rolling_hashes(values, self.window, _BASES[1])[starts], 0)
-
-            sender, repeats = int(values.sum()) % self.route.groups, unpack([], _PLACE_FIELDS)
-            yield from self._settle(windows, digits, repeats, sender, hop=0).to_batches()
+            sender = xxhash.xxh3_64_intdigest(str(batch["key"][0]).encode()) % self.route.groups
+            yield from self._settle(*self._hashed(batch), no_repeats, sender, hop=0).to_batches()
+
+    def _hashed(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """All windows of a batch, and the first digit of each one's address."""
+        codes, distinct = coded_words(batch["text"])
+        spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        values = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[codes.values]
+        pa.default_memory_pool().release_unused()
+
+        counts = np.maximum(np.diff(codes.offsets) - self.window + 1, 0)
+        windows = np.empty((1 + _PLACE_FIELDS, counts.sum()), np.int64)
+        windows[1] = np.repeat(batch["key"].field("id").to_numpy(), counts)
+        windows[2] = np.repeat(batch["key"].field("variant").to_numpy(), counts)
+        windows[3] = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        starts = windows[3] + np.repeat(codes.offsets[:-1], counts)
+        windows[0] = rolling_hashes(values, self.window, _BASES[0])[starts].view(np.int64)
+        return windows, self.route.digit(rolling_hashes(values, self.window, _BASES[1])[starts], 0)
 
     def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
         def relay(group: pa.Table) -> pa.Table:
@@ -181,7 +185,7 @@ class _RepeatSearch:
         is_first, found = _first_occurrences(windows)
         onward = {}
         if digits is not None:
-            onward = self.route.parcels(windows.compress(is_first, 1), sender, digits[is_first])
+            onward = self.route.parcels(windows, sender, digits, only=is_first)
         repeats = _sorted(np.concatenate([repeats, found], axis=1))
         homes = self.route.digit(_document_hashes(repeats), hop % self.route.hops)
         homeward = self.route.parcels(repeats, sender, homes)
