@@ -28,6 +28,11 @@ COLUMNS = {
 }
 
 
+def tables_of(model) -> list[str]:
+    """The tables that a brute-force version takes, which its parameters are named after."""
+    return list(inspect.signature(model).parameters)
+
+
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
     root = tmp_path_factory.mktemp("corpora")
@@ -47,7 +52,7 @@ def test_query_matches_brute_force(spark, folders, data, name):
     assert result.dtypes[: len(declared)] == declared
 
     found = result.toArrow().select(range(len(declared)))
-    tables = (brute_force.read_rows(folder, table) for table in inspect.signature(model).parameters)
+    tables = (brute_force.read_rows(folder, table) for table in tables_of(model))
     assert tuples(found) == sorted(model(*tables))
 
     if statement := getattr(statements, name.upper(), None):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import (
+    as_text,
     ascii_lower,
     attach,
     document_key,
@@ -62,7 +63,8 @@ def find_contamination(
     """Add where, and from which items, windows of the benchmark occur in each `text`.
 
     `benchmark` has an `item_id` and the text columns `fields`, such as a question and an answer.
-    A field with fewer words than `window` is one window, and a null or wordless one has none.
+    A field with fewer words than `window` is one window, and a null or wordless one has none. A
+    number is read as its digits.
 
     `n_words` counts a document's words and `n_hit` those inside an occurrence; it is `contaminated`
     if there are any. `item_ids` lists the items as sorted strings. `spans` are the maximal runs of
@@ -98,7 +100,8 @@ def find_contamination(
 def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
     """The distinct (`pattern`, `item_id`). Spaces around a pattern make it match whole words."""
     texts = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field")
+        F.make_valid_utf8(F.col("item_id").cast("string")).alias("item_id"),
+        F.explode(F.array(*(as_text(F.col(name)) for name in fields))).alias("field"),
     )
     listed = F.regexp_extract_all(ascii_lower(F.col("field")), F.lit(_WORD), 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))

@@ -6,6 +6,10 @@ all its columns and add their own, which replace input columns of the same name.
 Ids need not be unique or present. Rows equal in id and text are one document, counted once, and
 each of them gets its result. Rows that only share an id are separate documents, ordered by a hash
 of their texts. A null id comes before all others, and the smallest 64-bit number stands for it.
+
+Spark does not check that a string is UTF-8, and crawled text often is not. Operators read each
+invalid sequence as U+FFFD. A column of nothing but nulls may have any type, as writers that infer
+types give it none.
 """
 
 from collections.abc import Callable
@@ -21,9 +25,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 NULL_ID = -(2**63)
 
 
+def as_text(value: Column) -> Column:
+    """A value as a string of valid UTF-8, with null read as empty."""
+    return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(""))
+
+
 def whole_text() -> Column:
-    """The document's text, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The document's text as operators read it."""
+    return as_text(F.col("text"))
 
 
 def words(text: Column) -> Column:

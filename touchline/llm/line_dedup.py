@@ -51,7 +51,7 @@ def dedup_lines(
             "keep_bitmap": bitmap,
             "n_lines": F.size(lines(whole_text())).cast("bigint"),
             "n_dropped": or_zero("n_dropped"),
-            "kept_text": kept_text(F.col("text"), bitmap),
+            "kept_text": kept_text(F.col("text").cast("string"), bitmap),
         }
     )
 

@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import WORD, attach, bind, document_key, lines, whole_text, words
+from touchline.llm.documents import (
+    WORD,
+    as_text,
+    attach,
+    bind,
+    document_key,
+    lines,
+    whole_text,
+    words,
+)
 from touchline.operators.skew import spread_join
 from touchline.session import materialize
 
@@ -79,7 +88,7 @@ def judge_quality(
     to case. A document with a null or empty host has no rate and answers only for itself. Repeated
     rows count once for their host. See `documents` for null or shared ids and for clashing names.
     """
-    host = F.coalesce(F.lower(host), F.lit(""))
+    host = F.lower(as_text(host))
     key = F.struct(document_key().alias("document"), host.alias("host"))
     failed = F.array(*(F.when(F.expr(test), name) for name, test in rules.items()))
     measured = materialize(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions import lists
 from touchline.llm import byte_bpe, simhash
 from touchline.llm.decontamination import find_contamination
-from touchline.llm.documents import words
+from touchline.llm.documents import as_text, words
 from touchline.llm.line_dedup import dedup_lines
 from touchline.llm.quality import judge_quality
 from touchline.llm.ragged import Ragged
@@ -137,7 +137,7 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what stays."""
-    kept = F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256")
+    kept = F.sha2(as_text(F.col("kept_text")), 256).alias("kept_sha256")
     deduplicated = dedup_lines(read_table(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "n_lines", "n_dropped", kept)
 
@@ -145,7 +145,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the others."""
     deduplicated = dedup_substrings(read_table(spark, data_dir, "documents"))
-    return deduplicated.withColumn("kept", words(F.coalesce("kept_text", F.lit("")))).select(
+    return deduplicated.withColumn("kept", words(as_text(F.col("kept_text")))).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",

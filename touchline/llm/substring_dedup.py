@@ -78,7 +78,7 @@ def dedup_substrings(
     results = {
         "removed": removed,
         "n_removed": lists.total(lengths),
-        "kept_text": without_words(F.col("text"), removed),
+        "kept_text": without_words(F.col("text").cast("string"), removed),
     }
     # The intervals grow with the corpus and are some twenty times larger in memory than in their
     # files, so they are never broadcast.

@@ -7,7 +7,7 @@ components. Everything here is built from Spark's own functions.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import ascii_lower, attach
+from touchline.llm.documents import as_text, ascii_lower, attach
 from touchline.llm.urls import address, alias_references, resolved_address, url_host, url_path
 from touchline.operators.graphs import connected_components
 from touchline.operators.skew import spread_join
@@ -36,15 +36,15 @@ def filter_urls(
     row is returned, repeated ones included, and the new columns replace any of the same name.
     """
     rules = materialize(_distinct_rules(rules))
-    url = F.coalesce("url", F.lit(""))
+    url = as_text(F.col("url"))
     # The page's id is part of the key only to spread a URL that was fetched very often.
     key = F.struct(url.alias("url"), F.xxhash64("page_id").alias("spread"))
-    references = alias_references(F.col("html")).alias("references")
+    references = alias_references(as_text(F.col("html"))).alias("references")
     crawled = materialize(pages.select(key.alias("key"), url.alias("url"), references))
 
     pointers = crawled.select("url", F.explode("references").alias("location"))
     if redirects is not None:
-        pointers = pointers.union(redirects.select("url", "location"))
+        pointers = pointers.union(redirects.select(url, as_text(F.col("location"))))
     aliases = _alias_verdicts(pointers, rules)
 
     ruled = _with_rule(crawled.select("key", "url"), rules)
@@ -67,10 +67,10 @@ def filter_urls(
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     """One row per `domain` and path `prefix`, `allowed` if any rule for them says so."""
-    domain, prefix = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     return (
-        rules.where("host != '' AND verdict IN ('allow', 'block')")
-        .groupBy(domain.alias("domain"), prefix.alias("prefix"))
+        rules.select(*(as_text(F.col(name)).alias(name) for name in ("host", "path", "verdict")))
+        .where("host != '' AND verdict IN ('allow', 'block')")
+        .groupBy(ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"))
         .agg(F.bool_or(F.col("verdict") == "allow").alias("allowed"))
     )
 

@@ -16,7 +16,7 @@ _REFRESH_TARGET = r"""(?is)\A[\s\d.]*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)"""
 
 
 def _part(url: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, group)
+    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), pattern, group)
 
 
 def url_host(url: Column) -> Column:

@@ -66,6 +66,8 @@ def write_archives(
     its field out, and a null id ranks lowest. Spaces and control characters in a URL are
     percent-encoded. Rows tied for the largest id are all responses, and repeated rows are each
     written, under one record id. Other columns are not read. An empty table gives no files.
+
+    A payload keeps its bytes even if they are not UTF-8, while in a URL such bytes become U+FFFD.
     """
     spark, files = pages.sparkSession, Files(pages.sparkSession)
     if files.exists(folder):
@@ -102,10 +104,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     Revisits are worked out on digests alone. Payloads move only if there are too many revisits to
     broadcast, and then by record id, so a much-copied page is spread out.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
     described = (
-        pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
+        pages.select(F.col("page_id").cast("bigint"), url, payload.alias("payload"))
         .withColumns({"digest": payload_digest(F.col("payload")), "size": F.length("payload")})
         .withColumn("record_id", identity)
     )
