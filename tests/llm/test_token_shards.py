@@ -100,3 +100,14 @@ def test_tokens_are_counted_found_and_read_across_shards(spark, shards):
 def test_an_existing_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_shards(rows_of(spark, "documents", []), str(tmp_path), "unread.json", END)
+
+
+def test_the_copies_of_one_row_are_spread_over_several_shards(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = session.range(0, 800, 1, 8).selectExpr("if(id % 4 = 0, id, 7) AS doc_id", "'a' AS text")
+    shards = write_token_shards(docs, str(tmp_path / "shards"), vocabulary_path(WORD_TOKENIZER), 1)
+    assert max(tuples(shards.manifest(), "n_documents")) <= (200,)
+
+    ids = sorted(7 if n % 4 else n for n in range(800))
+    assert tuples(shards.documents(), "start", "doc_id") == list(zip(range(0, 1600, 2), ids))

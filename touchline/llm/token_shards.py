@@ -71,7 +71,9 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([entry | sizes])
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    in_order = texts.select("key.*", "text").repartitionByRange("id", "variant")
+    # The partition that a row came from lets ranges separate its copies, alike in every attempt.
+    placed = texts.select("key.*", "text", F.spark_partition_id().alias("origin"))
+    in_order = placed.repartitionByRange("id", "variant", "origin").drop("origin")
     written = in_order.sortWithinPartitions("id", "variant").mapInArrow(
         write, "part bigint, number bigint, path string, n_tokens bigint, n_documents bigint"
     )
