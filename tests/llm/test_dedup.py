@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import awkward_corpus, prose, rows_of
 from tests.support import numbers, tuples
-from touchline.llm.line_dedup import dedup_lines
+from touchline.llm.line_dedup import dedup_lines, line_hashes
 from touchline.llm.parcels import Route, unpack
 from touchline.llm.simhash import close_links, drop_near_duplicates, near_duplicates
 from touchline.llm.substring_dedup import dedup_substrings, rolling_hashes
@@ -36,6 +36,13 @@ def test_a_line_is_counted_and_kept_once_across_slices(many_tasks, holders):
     assert sum(text != "short" for _, text in found) == (holders if holders < 5 else 1)
 
 
+def test_the_lines_of_a_much_repeated_row_are_sorted_once(many_tasks):
+    docs = rows_of(many_tasks, "documents", [(0, FOOTER)] * 300 + [(1, FOOTER)]).repartition(6)
+    assert tuples(line_hashes(docs), "id", "position") == [(0, 0), (1, 0)]
+    found = tuples(dedup_lines(docs, min_documents=2), "doc_id", "n_dropped")
+    assert found == [(0, 1)] * 300 + [(1, 0)]
+
+
 def test_a_keep_bitmap_stores_only_the_words_with_a_dropped_line(spark):
     lines = [FOOTER if n in (0, 63, 64 * 900 + 2) else f"line {n}" for n in range(60_000)]
     docs = rows_of(spark, "documents", [(1, "\n".join(lines)), (2, FOOTER)])
@@ -76,6 +83,12 @@ def test_removed_intervals_are_maximal_on_any_route(many_tasks, max_fan_out):
         assert {n for interval in removed for n in range(*interval.values())} == expected[doc_id]
 
 
+def test_copies_of_a_row_in_many_tasks_lose_only_its_own_repeats(many_tasks):
+    docs = rows_of(many_tasks, "documents", [(1, "a b c x a b c")] * 300).repartition(6)
+    found = dedup_substrings(docs, window=3, group_bytes=1000, max_fan_out=2)
+    assert tuples(found, "kept_text", "n_removed") == [("a b c x ", 3)] * 300
+
+
 def test_kept_text_keeps_its_own_white_space(spark):
     texts = ["a b c", "\tx\n\na  b\nc y\r\nz a b c", None]
     docs = rows_of(spark, "documents", enumerate(texts, start=1))

@@ -58,6 +58,12 @@ def document_key() -> Column:
     )
 
 
+def shared_ids(docs: DataFrame) -> DataFrame:
+    """Each `id` of `document_key` that several rows have. No text is read to find them."""
+    counted = docs.groupBy(document_key()["id"].alias("id")).count()
+    return counted.where("count > 1").select("id")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, even where `body` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -20,6 +20,7 @@ from touchline.llm.documents import (
     bind,
     document_key,
     lines,
+    shared_ids,
     whole_text,
 )
 from touchline.operators.ordering import earlier_rows
@@ -60,7 +61,7 @@ def keep_bitmaps(
     docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """The `key`, `keep_bitmap` and `n_dropped` of every document that loses a line."""
-    dropped = _later_occurrences(materialize(_line_hashes(docs, min_chars)), min_documents)
+    dropped = _later_occurrences(materialize(line_hashes(docs, min_chars)), min_documents)
     words = (
         dropped.repartition("id", "variant")
         .groupBy("id", "variant", F.shiftright("position", 6).alias("word"))
@@ -98,16 +99,21 @@ def kept_text(text: Column, keep_bitmap: Column) -> Column:
     return F.when(F.size(keep_bitmap) > 0, shortened).otherwise(text)
 
 
-def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The `hash`, document and `position` of every line that is long enough to be dropped."""
+def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The `hash`, document and `position` of every line that is long enough to be dropped.
+
+    The lines of a repeated row are listed once, since no range could separate their copies. That
+    takes a shuffle, which a table with unique ids is spared.
+    """
     stripped = F.transform(lines(F.col("text")), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     digest = F.substring(F.unhex(F.sha2(ascii_lower(F.col("line")), 256)), 1, _HASH_BYTES)
-    return (
+    hashes = (
         docs.select(document_key().alias("key"), whole_text().alias("text"))
         .select("key", F.posexplode(stripped).alias("position", "line"))
         .where(F.length("line") >= min_chars)
         .select(digest.alias("hash"), "key.id", "key.variant", "position")
     )
+    return hashes if shared_ids(docs).isEmpty() else hashes.distinct()
 
 
 def _later_occurrences(hashes: DataFrame, min_documents: int) -> DataFrame:

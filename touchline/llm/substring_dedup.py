@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions import lists
-from touchline.llm.documents import attach, bind, document_key, spare_name, whole_text
+from touchline.llm.documents import attach, bind, document_key, shared_ids, spare_name, whole_text
 from touchline.llm.intervals import merge_intervals
 from touchline.llm.parcels import MAX_FAN_OUT, Route, unpack
 from touchline.llm.ragged import coded_words
@@ -67,7 +67,8 @@ def dedup_substrings(
     search = _RepeatSearch(window, Route.to_groups(-(-text_bytes // group_bytes), max_fan_out))
 
     shared = spare_name(docs, "id_is_shared")
-    flagged = attach(docs, document_key()["id"], _shared_ids(docs, shared))
+    flags = shared_ids(docs).select(F.col("id").alias("key"), F.lit(True).alias(shared))
+    flagged = attach(docs, document_key()["id"], materialize(flags))
     # Every window carries its document's key, and a variant of 0 takes no room in a parcel.
     variant = F.when(F.col(shared), document_key()["variant"]).otherwise(0)
     key = F.struct(document_key()["id"].alias("id"), variant.alias("variant"))
@@ -116,11 +117,6 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def _shared_ids(docs: DataFrame, flag: str) -> DataFrame:
-    counted = docs.groupBy(document_key()["id"].alias("key")).count()
-    return materialize(counted.where("count > 1").select("key", F.lit(True).alias(flag)))
-
-
 @dataclass(frozen=True)
 class _RepeatSearch:
     """Windows travel the route by their hash, and then the repeats travel it by their document."""
@@ -186,7 +182,7 @@ class _RepeatSearch:
         onward = {}
         if digits is not None:
             onward = self.route.parcels(windows, sender, digits, only=is_first)
-        repeats = _sorted(np.concatenate([repeats, found], axis=1))
+        repeats = _distinct(np.concatenate([repeats, found], axis=1))
         homes = self.route.digit(_document_hashes(repeats), hop % self.route.hops)
         homeward = self.route.parcels(repeats, sender, homes)
 
@@ -197,7 +193,7 @@ class _RepeatSearch:
 
     def _merge(self, group: pa.Table) -> pa.Table:
         """Turn the repeated windows of some documents into maximal intervals."""
-        repeats = _sorted(unpack(_contents(group["repeats"]), _PLACE_FIELDS))
+        repeats = _distinct(unpack(_contents(group["repeats"]), _PLACE_FIELDS))
         opens_document = _differs_from_previous(repeats[:2])
         # With the document's number in the high bits, no interval runs into the next document.
         starts = (np.cumsum(opens_document) - 1) << 32 | repeats[2]
@@ -230,8 +226,10 @@ def _differs_from_previous(records: np.ndarray) -> np.ndarray:
     return differs
 
 
-def _sorted(records: np.ndarray) -> np.ndarray:
-    return records.take(np.lexsort(records[::-1]), 1)
+def _distinct(records: np.ndarray) -> np.ndarray:
+    """The records in order and once each, so those of a repeated row thin out at every hop."""
+    ordered = records.take(np.lexsort(records[::-1]), 1)
+    return ordered.compress(_differs_from_previous(ordered), 1)
 
 
 def _document_hashes(places: np.ndarray) -> np.ndarray:
