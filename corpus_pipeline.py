@@ -4,10 +4,12 @@ Every stage takes the session, the documents that the stage before it kept, and
 All but the last return the columns that they were given, whatever their names. An empty table
 passes through all stages.
 
-    python corpus_pipeline.py DATA OUTPUT
+    python corpus_pipeline.py DATA OUTPUT [--stages FOLDER]
 """
 
 import argparse
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from touchline.llm.line_dedup import dedup_lines
 from touchline.llm.quality import judge_quality
 from touchline.llm.queries import read_table, round_trip
 from touchline.llm.simhash import drop_near_duplicates
+from touchline.llm.stages import StageResults
 from touchline.session import build_session, materialize, temporary_steps
+from touchline.sources.files import Files
 
 
 def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
@@ -89,13 +93,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The name and result of each stage, running only those that `folder` does not hold yet."""
+    finished, docs = StageResults(spark, folder, sf_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = finished.result(name, partial(stage, spark, docs, sf_dir))
+        yield name, docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    arguments, spark = parser.parse_args(), build_session()
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, to resume from")
+    arguments, spark = parser.parse_args(argv), build_session()
+    if Files(spark).exists(arguments.output):
+        parser.error(f"{arguments.output} exists already")
     with temporary_steps(spark):
-        run(spark, arguments.data).write.parquet(arguments.output)
+        if arguments.stages:
+            for name, docs in resume(spark, arguments.data, arguments.stages):
+                print(f"{name}: {docs.count()} documents", flush=True)
+        else:
+            docs = run(spark, arguments.data)
+        docs.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

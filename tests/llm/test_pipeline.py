@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import awkward_corpus, prose, rows_of, write_corpus
 from tests.support import tuples
+from touchline.llm.stages import StageResults
 from touchline.session import materialize
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -47,3 +48,30 @@ def test_stages_hand_on_all_columns_of_odd_rows(spark, tmp_path):
     shortened = [(n or None, body, None, None, len(body)) for n, body in enumerate(bodies[:4])]
     assert tuples(docs) == [(*row, *"x" * len(clashing)) for row in [*shortened, rows[4]]]
     assert corpus_pipeline.encode(spark, docs, folder).count() == 5
+
+
+def test_the_command_keeps_its_stages_and_a_later_run_reuses_them(spark, tmp_path):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (3, "too short"), (4, prose(4, 60))]
+    data = write_corpus(tmp_path / "data", {"documents": rows, "benchmark": [(1, prose(4, 12))]})
+    stages, output = tmp_path / "stages", str(tmp_path / "encoded")
+    corpus_pipeline.main([str(data), output, "--stages", str(stages)])
+    assert tuples(spark.read.parquet(output), "doc_id") == [(1,)]
+
+    written = set(stages.rglob("*"))
+    counts = [docs.count() for _, docs in corpus_pipeline.resume(spark, str(data), str(stages))]
+    assert counts == [3, 3, 2, 1, 1]
+    assert set(stages.rglob("*")) == written
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(data), output])
+
+
+def test_a_stage_that_failed_while_writing_is_run_again(spark, tmp_path):
+    def result(value: str, source: str = "crawl"):
+        stages = StageResults(spark, str(tmp_path), source)
+        return tuples(stages.result("only", lambda: spark.range(2).selectExpr(f"{value} AS n")))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        result("if(id = 0, id, raise_error('made-up failure'))")
+    assert result("id + 1") == result("id + 100") == [(1,), (2,)]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        result("id", source="another crawl")
