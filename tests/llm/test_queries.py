@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import SCHEMAS, awkward_corpus, write_corpus
+from tests.llm.corpus import SCHEMAS, awkward_corpus, prose, write_corpus
 from tests.support import assert_same_rows, tuples
 from touchline.llm import queries, statements
 
@@ -33,6 +33,13 @@ def tables_of(model) -> list[str]:
     return list(inspect.signature(model).parameters)
 
 
+def stated(folder, statement):
+    with duckdb.connect(config={"temp_directory": ""}) as database:
+        for table in SCHEMAS:
+            database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        return database.sql(statement).to_arrow_table()
+
+
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
     root = tmp_path_factory.mktemp("corpora")
@@ -51,12 +58,22 @@ def test_query_matches_brute_force(spark, folders, data, name):
     declared = [tuple(f"{column}:bigint".split(":")[:2]) for column in COLUMNS[name].split()]
     assert result.dtypes[: len(declared)] == declared
 
-    found = result.toArrow().select(range(len(declared)))
+    found = result.toArrow()
     tables = (brute_force.read_rows(folder, table) for table in tables_of(model))
-    assert tuples(found) == sorted(model(*tables))
+    assert tuples(found.select(range(len(declared)))) == sorted(model(*tables))
 
     if statement := getattr(statements, name.upper(), None):
-        with duckdb.connect(config={"temp_directory": ""}) as database:
-            for table in SCHEMAS:
-                database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
-            assert_same_rows(found, database.sql(statement).to_arrow_table())
+        assert_same_rows(found, stated(folder, statement))
+
+
+def test_blocked_hosts_are_those_that_the_sql_blocks(spark, tmp_path):
+    texts = [
+        (prose(n, 55) if n >= host**3 // 50 else "too short", f"site{host}")
+        for host in range(14)
+        for n in range(10 + 3 * host)
+    ]
+    rows = [(n, text, None, host) for n, (text, host) in enumerate(texts)]
+    folder = write_corpus(tmp_path, {"documents": rows})
+    found = queries.quality_verdicts(spark, str(folder)).toArrow()
+    assert_same_rows(found, stated(folder, statements.QUALITY_VERDICTS))
+    assert {(False, False), (False, True)} <= set(tuples(found, "base_failed", "kept"))

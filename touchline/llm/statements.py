@@ -1,5 +1,68 @@
 """What some of the queries return, stated in plain DuckDB SQL with no regard for scale."""
 
+# For pages without canonical links or redirects.
+URL_VERDICTS = r"""
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), parts AS (
+    SELECT page_id, row_number() OVER () AS number,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict,
+    if(rule IS NULL, 'default', 'rule') AS reason
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY length(domain || prefix) DESC) = 1
+"""
+
+QUALITY_VERDICTS = r"""
+WITH texts AS (
+    SELECT doc_id, lower(coalesce(source, '')) AS host, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, n, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS triple
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM texts)
+    WINDOW w AS (PARTITION BY doc_id ORDER BY n)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT n + step) AS covered
+    FROM (FROM windows QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1),
+        unnest([0, 1, 2]) AS steps(step)
+    GROUP BY doc_id
+), signals AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(covered, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, host
+    FROM texts LEFT JOIN repeats USING (doc_id)
+), hosts AS (
+    SELECT host, count(*) AS size, count_if(base_failed) AS failures
+    FROM signals WHERE host != '' GROUP BY host
+), moments AS (
+    SELECT *, round(avg(failures / size) OVER (), 10) AS mean,
+        round(var_pop(failures / size) OVER (), 10) AS spread,
+        round(avg(1 / size) OVER (), 10) AS noise
+    FROM hosts
+), shrunk AS (
+    SELECT host, mean,
+        (spread / nullif(mean * (1 - mean), 0) - noise) / nullif(1 - noise, 0) AS correlation,
+        if(correlation > 0, least(greatest(1 / correlation - 1, 2), 1000), 1000) AS strength,
+        (failures + mean * strength) / (size + strength) AS rate
+    FROM moments
+)
+SELECT signals.* EXCLUDE (host),
+    NOT (base_failed OR coalesce(1 - rate < (1 - mean) / 2, false)) AS kept,
+    rate AS host_failure_rate
+FROM signals LEFT JOIN shrunk USING (host)
+"""
+
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
     SELECT is_item, id, row_number() OVER () AS number, regexp_extract_all(
