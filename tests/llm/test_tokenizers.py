@@ -70,6 +70,13 @@ def test_pretokens_give_the_ids_of_the_library(name, texts):
     assert [ids.tolist() for ids in found] == [library_ids(text, name) for text in texts]
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr("touchline.llm.pretokens.CACHE_BYTES", 0)
+    for text in (f"the {prose(n // 2, 9)} end" for n in range(4)):
+        found = pretoken_codec(WORD_TOKENIZER).encode(pa.array([text]))
+        assert found.values.tolist() == library_ids(text)
+
+
 def test_every_character_up_to_the_marks_is_split_as_the_library_does():
     texts = [f"{c} A{c}b 1{c}{c}'S .{c}" for c in map(chr, range(0x2100))]
     found = pretoken_codec(WORD_TOKENIZER).encode(pa.array(texts))

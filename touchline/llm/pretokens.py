@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from touchline.llm.ragged import Ragged, coded_words
 
-# A worker remembers the ids of the pre-tokens that it has met, and starts afresh at this size.
+# A worker remembers the ids of the pre-tokens that it has met; at this size, just those in use.
 CACHE_BYTES = 40 << 20
 
 # The settings of lower-casing word BPE tokenizers. They drop white space and never look across it.
@@ -74,9 +74,6 @@ class PretokenCodec:
             and settings["pre_tokenizer"].get("pretokenizers") == _WORD_PRETOKENIZERS
             and not re.search(r"\s", "".join(longest_first))
         )
-        self._forget()
-
-    def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def ids(self, pretoken: str) -> list[int]:
@@ -105,7 +102,9 @@ class PretokenCodec:
     def _ids_of_all(self, pretokens: pa.StringArray) -> pa.ListArray:
         """The ids of distinct pre-tokens. The model runs only on those that are not known yet."""
         if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
-            self._forget()
+            in_use = pc.is_in(self._known, pretokens)
+            self._known = self._known.filter(in_use)
+            self._known_ids = self._known_ids.filter(in_use)
         places = pc.index_in(self._known, pretokens)
         rows = np.full(len(pretokens), -1)
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
@@ -131,13 +130,16 @@ class PretokenCodec:
 
     def _split_words(self, words: pa.StringArray) -> pa.ListArray:
         """Split plain words with Arrow's kernels, and leave the few others to the library."""
-        is_odd = pc.match_substring_regex(words, f"[^{_PLAIN}]")
+        is_odd = pc.match_substring_regex(words, f"^$|[^{_PLAIN}]")
         for string in self._added_strings:
             is_odd = pc.or_(is_odd, pc.match_substring(words, string))
         lowered = pc.utf8_lower(words.filter(pc.invert(is_odd)))
-        spaced = pc.replace_substring_regex(lowered, _WORD_PATTERN, r"\0 ")
-        codes, matches = coded_words(spaced)
-        plain = pa.ListArray.from_arrays(codes.offsets, _byte_spelled(matches).take(codes.values))
+        # A word of only letters is one match, so most words need no regular expression.
+        is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+        spaced = pc.replace_substring_regex(lowered.filter(is_mixed), _WORD_PATTERN, r"\0 ")
+        parted = pc.replace_with_mask(lowered, is_mixed, pc.ascii_rtrim_whitespace(spaced))
+        matches = pc.ascii_split_whitespace(parted)
+        plain = pa.ListArray.from_arrays(matches.offsets, _byte_spelled(matches.flatten()))
 
         both = pa.concat_arrays([plain, self._split_by_library(words.filter(is_odd))])
         odd = is_odd.to_numpy(zero_copy_only=False)
