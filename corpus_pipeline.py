@@ -73,7 +73,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    return round_trip(docs)
+    return round_trip(docs, with_ids=True)
 
 
 STAGES = [

@@ -39,7 +39,7 @@ def test_no_step_runs_python_or_a_product_of_tables(plans_of, name):
 )
 def test_texts_are_processed_once_where_they_lie(plans_of, name, call):
     plan = plans_of(getattr(queries, name))[-1]
-    assert plan.count(call) == 1
+    assert plan.count(call) == plan.count("EvalPython") == 1
     assert "Exchange" not in plan
 
 

@@ -1,5 +1,6 @@
 """Tokenizing in parts gives exactly what the libraries give for whole texts."""
 
+import struct
 from functools import cache
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import library_ids, rank_encoding
 from tests.llm.corpus import ODD_TEXTS, prose, rows_of
 from tests.support import tuples
-from touchline.llm.byte_bpe import GPT2_SPLIT, BytePairCodec, decode_documents
+from touchline.llm.byte_bpe import GPT2_SPLIT, BytePairCodec, decode_documents, encode_documents
 from touchline.llm.pretokens import PretokenCodec
 from touchline.llm.queries import RANK_FILE, WORD_TOKENIZER
 from touchline.llm.token_counts import count_tokens
@@ -52,6 +53,23 @@ def test_a_run_of_white_space_too_long_for_the_library_survives_a_round_trip():
     assert byte_codec().decode(byte_codec().encode(text)) == text.encode()
 
 
+def test_all_outputs_of_an_encoding_hold_the_same_ids(spark):
+    texts = [None, *ODD_TEXTS]
+    docs, outputs = rows_of(spark, "documents", enumerate(texts)), ["decoded", "packed_ids"]
+    encoded = encode_documents(docs, vocabulary_path(RANK_FILE), outputs=[*outputs, "token_ids"])
+    found = tuples(encoded, "doc_id", "token_ids", *outputs)
+    for text, (_, ids, decoded, packed) in zip(texts, found, strict=True):
+        assert list(ids) == rank_encoding().encode_ordinary(text or "")
+        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        assert decoded == (text or "").encode()
+
+
+@pytest.mark.parametrize("outputs", [[], ["token_ids", "offsets"]])
+def test_unknown_outputs_are_refused(spark, outputs):
+    with pytest.raises(ValueError, match="Choose the outputs"):
+        encode_documents(rows_of(spark, "documents", []), "unread.tiktoken", outputs=outputs)
+
+
 def test_decoding_gives_raw_bytes_even_inside_a_character(spark):
     ids = rank_encoding().encode_ordinary("\U0001d518")
     rows = [(1, ids[:1]), (2, [None, *ids[1:]]), (3, None)]

@@ -5,7 +5,7 @@ Both directions work row by row where the rows lie, without a shuffle.
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import whole_text, with_fields
-from touchline.llm.ragged import Ragged
+from touchline.llm.ragged import Ragged, offsets_of
 from touchline.llm.workers import share_vocabulary
 
 CHUNK_CHARS = 16_384
 
+_OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -90,6 +92,13 @@ class BytePairCodec:
         chunks = (ids[start : start + CHUNK_CHARS].tolist() for start in starts)
         return b"".join(map(self._encoding.decode_bytes, chunks))
 
+    def encode_all(self, texts: pa.Array, chunk_chars: int = CHUNK_CHARS) -> Ragged:
+        ids = [self.encode(text.as_py(), chunk_chars) for text in texts]
+        return Ragged(np.concatenate([np.empty(0, np.int32), *ids]), offsets_of([*map(len, ids)]))
+
+    def decode_all(self, ids: Ragged) -> pa.BinaryArray:
+        return pa.array(map(self.decode, ids), pa.binary())
+
 
 @lru_cache(maxsize=1)
 def _codec(rank_file: bytes, split: SplitRule) -> BytePairCodec:
@@ -101,22 +110,36 @@ def encode_documents(
     rank_file: str | Path,
     split: SplitRule = GPT2_SPLIT,
     chunk_chars: int = CHUNK_CHARS,
+    outputs: Sequence[str] = ("token_ids",),
 ) -> DataFrame:
-    """Add `token_ids`, the ids of the whole `text`, replacing any column of that name.
+    """Encode each whole `text` and add the chosen `outputs`, replacing columns of the same name.
+
+        token_ids     the ids
+        packed_ids    the ids as the bytes of little-endian unsigned 32-bit integers
+        decoded       the raw bytes that the ids decode to, for checking the round trip
+
+    All outputs come from one Python worker per task, so the ranks are held in memory only once.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. A long
     text is encoded in chunks of about `chunk_chars`, which changes no id. Other columns are not
     read, and repeated rows are each encoded.
     """
+    if not outputs or not set(outputs) <= set(_OUTPUT_TYPES):
+        raise ValueError(f"Choose the outputs from {', '.join(_OUTPUT_TYPES)}")
     ranks = share_vocabulary(docs.sparkSession, rank_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs))
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks.value, split)
-        ids = [codec.encode(text.as_py(), chunk_chars) for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ids = codec.encode_all(texts, chunk_chars)
+        forms = {
+            "token_ids": Ragged.to_arrow,
+            "packed_ids": Ragged.packed,
+            "decoded": codec.decode_all,
+        }
+        return pa.StructArray.from_arrays([forms[name](ids) for name in outputs], outputs)
 
-    return with_fields(docs, F.struct(encode(whole_text()).alias("token_ids")))
+    return with_fields(docs, encode(whole_text()))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
@@ -129,7 +152,6 @@ def decode_documents(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value, GPT2_SPLIT)
-        return pa.array([codec.decode(ids) for ids in Ragged.from_arrow(id_lists)], pa.binary())
+        return _codec(ranks.value, GPT2_SPLIT).decode_all(Ragged.from_arrow(id_lists))
 
     return encoded.withColumn("decoded", decode("token_ids"))

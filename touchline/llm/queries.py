@@ -1,18 +1,15 @@
 """Each operator applied to a whole table of a data folder, with its bulky output as digests."""
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import lists
-from touchline.llm import byte_bpe, simhash
+from touchline.llm import simhash
+from touchline.llm.byte_bpe import encode_documents
 from touchline.llm.decontamination import find_contamination
 from touchline.llm.documents import as_text, words
 from touchline.llm.line_dedup import dedup_lines
 from touchline.llm.quality import judge_quality
-from touchline.llm.ragged import Ragged
 from touchline.llm.substring_dedup import dedup_substrings
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.token_shards import write_token_shards
@@ -42,18 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again, with a digest of each form."""
-    return round_trip(read_table(spark, data_dir, "documents")).drop("token_ids")
+    return round_trip(read_table(spark, data_dir, "documents"))
 
 
-def round_trip(docs: DataFrame) -> DataFrame:
-    """The `token_ids` of each row, their number, and digests of them and of their decoding."""
-    ranks = vocabulary_path(RANK_FILE)
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).select(
+def round_trip(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Each row's number of tokens, digests of them and of their decoding, and if asked the ids."""
+    ids = ["token_ids"] if with_ids else []
+    outputs = ["packed_ids", "decoded", *ids]
+    return encode_documents(docs, vocabulary_path(RANK_FILE), outputs=outputs).select(
         "doc_id",
-        lists.length("token_ids").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        *ids,
     )
 
 
@@ -158,14 +156,3 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return grouped.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
-
-
-def _ids_sha256(column: str) -> Column:
-    """The SHA-256 of a list of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def sha256(id_lists: pa.Array) -> pa.Array:
-        packed = Ragged.from_arrow(id_lists).packed()
-        return pa.array([hashlib.sha256(ids.as_py()).hexdigest() for ids in packed], pa.string())
-
-    return sha256(column)
