@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -176,6 +176,28 @@ def test_recommendations_are_the_unheld_players_however_the_model_is_split(spark
         assert list(scores) == sorted(scores, reverse=True)
 
 
+@pytest.mark.parametrize("max_cells", [40, 1000, 1_000_000])
+def test_recommendations_against_brute_force(spark, max_cells):
+    chance, rare = random.Random(3), [-(2**63), 2**53, 2**53 + 1, *range(100, 200)]
+    squads = [chance.sample(range(1, 13), n % 5) + chance.sample(rare, 1) for n in range(150)]
+    careers = [(manager, held, held[1:]) for manager, held in enumerate(squads)]
+    careers += [(None, [*rare, *range(1, 12)], rare[:9]), (-1, [999], [])]
+    holders = Counter(player for _, held, _ in careers for player in held)
+    pickups = Counter(pair for _, held, picked_up in careers for pair in product(held, picked_up))
+
+    def score(held, candidate):
+        shares = (pickups[player, candidate] / (holders[player] + 20) for player in held)
+        return sum(round(share * 1e6) for share in shares) / (len(held) * 1e6)
+
+    expected = Counter()
+    for manager, held, _ in careers:
+        best = sorted((-score(held, player), player) for player in holders.keys() - held)[:5]
+        expected.update((manager, n, player, -lack) for n, (lack, player) in enumerate(best, 1))
+    schema = "manager_id bigint, held array<bigint>, picked_up array<bigint>"
+    found = recommendations.recommend(spark.createDataFrame(careers, schema), max_cells=max_cells)
+    assert Counter(tuples(found)) == expected
+
+
 def test_manager_forecasts_ignore_the_held_out_scores(spark):
     versions = (SEASON[MANAGER_HISTORY], altered(MANAGER_HISTORY, points=500))
     results = (forecasts.forecast_managers(frame(spark, MANAGER_HISTORY, v)) for v in versions)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward import AwkwardSeason
 from tests.support import assert_same_rows, numbers, settings, stated_result, write_tables
+from touchline.models.recommendations import careers, recommend
+from touchline.operators.cooccurrence import count_together
 from touchline.operators.ordering import look_back
 from touchline.operators.ratings import manager_ratings
 from touchline.operators.similarity import candidate_pairs
@@ -53,6 +56,27 @@ def plan_of(spark, data_root, capsys, monkeypatch):
     return explain
 
 
+@pytest.fixture
+def peak_task_mb(spark, tmp_path, monkeypatch):
+    """Tells the most memory that the Arrow function of any task has had allocated so far."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def map_traced(rows, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                (tmp_path / f"{tracemalloc.get_traced_memory()[1]}.peak").touch()
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", map_traced)
+    return lambda: max(int(path.stem) for path in tmp_path.glob("*.peak")) / 1e6
+
+
 def largest_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -103,6 +127,21 @@ def test_the_variants_of_one_team_are_paired_by_many_tasks(spark):
         assert largest_share(candidate_pairs(sets, Fraction(3, 4))) < 0.25
 
 
+def test_recommending_from_a_pool_of_many_rare_players_takes_little_memory(spark, peak_task_mb):
+    picks = spark.range(6000).selectExpr(
+        "id + 1 AS player_id", "id div 3 AS manager_id", "id % 3 + 1 AS gameweek"
+    )
+    assert recommend(careers(picks)).count() == 2000 * 5
+    assert peak_task_mb() < 64
+
+
+@pytest.mark.parametrize(("right", "pairs"), [("x", 2500 * 2501 // 2), ("y", 2500 * 1200)])
+def test_counting_the_pairs_of_one_long_row_takes_little_memory(spark, peak_task_mb, right, pairs):
+    row = spark.range(1).selectExpr("sequence(1L, 2500L) AS x", "sequence(1L, 1200L) AS y")
+    assert count_together(row, "x", right).where("rows = 1").count() == pairs
+    assert peak_task_mb() < 64
+
+
 def test_look_back_splits_a_hot_key(spark, like_a_cluster):
     found = look_back(numbers(spark, "key id", SKEWED), ["key"], ["id"], {"was": F.col("id")})
     assert largest_share(found.where("position > 0")) < 0.4

@@ -2,10 +2,15 @@
 
 The model holds, for every two players, the share of the first one's holders who picked up the
 second during the season. A candidate's score for a manager is the mean of that share over the
-players whom the manager has held. The model's size depends on the player pool alone.
+players whom the manager has held.
+
+Stray ids make the pool grow with the number of picks. So the model is a table that lists only the
+pairs that occur, and neither a task nor the submitting process ever holds all of it.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.gameweeks import latest_gameweek
-from touchline.operators.cooccurrence import MAX_CELLS, count_together
+from touchline.operators.cooccurrence import count_together
 from touchline.operators.frames import stack
-from touchline.operators.ordering import top_per_group
+from touchline.operators.ordering import number_rows, top_per_group
 from touchline.operators.squads import filled_slots
+from touchline.schemas import EMPTY_SLOT
 from touchline.session import materialize
 
 # Extra holders who picked up nobody, so that the few holders of a rare player do not dominate.
 _DAMPING_HOLDERS = 20
 # Shares are kept in whole millionths. Their sums are then exact, and ties fall the same every run.
 _SCALE = 1_000_000
+# Scoring needs a few arrays of this many 8-byte cells at a time.
+_SCORING_CELLS = 2_000_000
+# Narrow bands keep the rare candidates apart from the common ones, so that they can be ruled out.
+_BAND_WIDTH = 256
 
 
 def careers(allocation: DataFrame) -> DataFrame:
@@ -58,64 +68,117 @@ def _holders(managers: DataFrame) -> DataFrame:
     return managers.select(F.explode("held").alias("player_id")).groupBy("player_id").count()
 
 
-def recommend(managers: DataFrame, count: int = 5, max_cells: int = MAX_CELLS) -> DataFrame:
+def recommend(managers: DataFrame, count: int = 5, max_cells: int = _SCORING_CELLS) -> DataFrame:
     """The `count` best players that each of the `careers` lacks, with `place` and `score`.
 
-    Tasks get the model in bands of candidates of at most `max_cells` cells each. The usual pool
-    fits into one band; with more, the best of each band compete for the places.
+    Managers are dealt into blocks whose `held` lists have about `max_cells` entries at most. A task
+    gets a block, and then the shares of just the players held in it, in bands of candidates of at
+    most `max_cells` cells each. The result does not depend on how blocks and bands fall.
     """
-    pool = _holders(managers).toArrow().sort_by("player_id")
-    players, holders = pool["player_id"].to_numpy(), pool["count"].to_numpy()
-    pickups = materialize(count_together(managers, "held", "picked_up"))
-
-    bands = []
-    width = max(max_cells // max(len(players), 1), 1)
-    for first in range(0, len(players), width):
-        candidates = players[first : first + width]
-        cells = pickups.where(F.col("b").between(int(candidates[0]), int(candidates[-1]))).toArrow()
-        held = np.searchsorted(players, cells["a"].to_numpy())
-        shares = np.zeros((len(players), len(candidates)))
-        shares[held, np.searchsorted(candidates, cells["b"].to_numpy())] = np.round(
-            cells["rows"].to_numpy() / (holders[held] + _DAMPING_HOLDERS) * _SCALE
-        )
-        bands.append(_best_of_band(managers, players, first, shares, count, rows_at_once=width))
-    if not bands:
-        bands.append(managers.selectExpr("manager_id", "0L AS player_id", "0D AS score"))
-
-    best = top_per_group(stack(bands), "manager_id", [F.desc("score"), "player_id"], count, "place")
+    pool = materialize(_holders(managers))
+    entries = pool.agg(F.sum("count")).first()[0] or 0
+    blocks = max(ceil(entries / max_cells), managers.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.xxhash64("manager_id"), F.lit(blocks)).cast("int")
+    dealt = managers.select(block.alias("block"), F.lit(-1).alias("band"), "manager_id", "held")
+
+    players = F.explode(F.array_append("held", EMPTY_SLOT))
+    needed = materialize(dealt.select("block", players.alias("player_id")).distinct())
+    height = needed.groupBy("block").count().agg(F.max("count")).first()[0] or 1
+    model = _model(managers, pool, width=min(max(max_cells // height, 1), _BAND_WIDTH))
+
+    work = stack([dealt, model.join(needed, "player_id")]).repartitionById(blocks, "block")
+    scored = _best_of_blocks(work.sortWithinPartitions("block", "band"), count, max_cells)
+    best = top_per_group(scored, "manager_id", [F.desc("score"), "player_id"], count, "place")
     return best.select("manager_id", "place", "player_id", "score")
 
 
-def _best_of_band(
-    managers: DataFrame,
-    players: np.ndarray,
-    first: int,
-    shares: np.ndarray,
-    count: int,
-    rows_at_once: int,
-) -> DataFrame:
-    """Each manager's best candidates among the columns of `shares`, which begin at `first`."""
-    band = slice(first, first + shares.shape[1])
-
-    def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows, sizes = np.arange(len(batch)), batch["held"].value_lengths().to_numpy()
-        holds = np.zeros((len(batch), len(players)))
-        holds[rows.repeat(sizes), np.searchsorted(players, batch["held"].flatten().to_numpy())] = 1
-        sums = np.where(holds[:, band] == 1, -1, holds @ shares)
-        for _ in range(count):
-            best = sums.argmax(axis=1)
-            scores = sums[rows, best] / (sizes * float(_SCALE))
-            sums[rows, best] = -1
-            found = {"manager_id": batch["manager_id"], "player_id": players[band][best]}
-            yield pa.record_batch({**found, "score": scores}).filter(scores >= 0)
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                yield from score(batch.slice(start, rows_at_once))
+def _model(managers: DataFrame, pool: DataFrame, width: int) -> DataFrame:
+    """Per held player and `band` of `width` candidates: the `candidates` picked up, and `shares`.
+
+    The most widely held candidates are in the first bands. The empty slot, which nobody holds,
+    lists every candidate, so that those whom nobody picked up can be offered too.
+    """
+    ranked = number_rows(pool, [F.desc("count"), "player_id"], "rank")
+    bands = ranked.selectExpr("player_id AS candidate", f"(rank - 1) div {width} AS band")
+    share = F.rint(F.col("pickups") / (F.col("count") + _DAMPING_HOLDERS) * _SCALE).cast("int")
+    shares = (
+        count_together(managers, "held", "picked_up")
+        .toDF("player_id", "candidate", "pickups")
+        .join(pool, "player_id")
+        .select("player_id", "candidate", share.alias("share"))
+        .join(bands, "candidate")
+    )
+    everybody = bands.withColumns({"player_id": F.lit(EMPTY_SLOT), "share": F.lit(0)})
+    return materialize(
+        stack([shares, everybody])
+        .groupBy("band", "player_id")
+        .agg(F.sort_array(F.collect_list(F.struct("candidate", "share"))).alias("cells"))
+        .selectExpr("band", "player_id", "cells.candidate AS candidates", "cells.share AS shares")
+    )
+
 
-    schema = "manager_id bigint, player_id bigint, score double"
-    return managers.select("manager_id", "held").mapInArrow(score_batches, schema)
+def _best_of_blocks(work: DataFrame, count: int, max_cells: int) -> DataFrame:
+    """Each manager's best candidates. In `work`, a block's managers are followed by its bands."""
+
+    # The functions are nested so that they travel with the job; executors need only numpy.
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.diff(batch["block"].to_numpy()) | np.diff(batch["band"].to_numpy())
+            for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                yield batch[start:end]
+
+    def flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        lists = column.combine_chunks()
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+    def matrix(band: pa.Table, players: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        listed, lengths = flattened(band["candidates"])
+        candidates, columns = np.unique(listed, return_inverse=True)
+        rows = np.searchsorted(players, band["player_id"].to_numpy()).repeat(lengths)
+        shares = np.zeros((len(players), len(candidates)))
+        shares[rows, columns] = flattened(band["shares"])[0]
+        # This sinks the sum of every candidate whom the manager has held.
+        shares[players[:, None] == candidates] = -np.inf
+        return candidates, shares
+
+    def of_equal_size(rows: np.ndarray, sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        for size in np.unique(sizes).tolist():
+            alike, step = rows[sizes == size], max(max_cells // (size * width), 1)
+            yield from np.split(alike, range(step, len(alike), step))
+
+    def score(managers: pa.Table, bands: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        held, sizes = flattened(managers["held"])
+        players = np.union1d(held, [EMPTY_SLOT])
+        held, starts = np.searchsorted(players, held), sizes.cumsum() - sizes
+        best_sums = np.full((len(managers), count), -np.inf)
+        best = np.zeros(best_sums.shape, np.int64)
+
+        for band in bands:
+            candidates, shares = matrix(band, players)
+            # No candidate can sum to more than the largest shares of the manager's players.
+            ceilings = np.add.reduceat(shares.max(axis=1)[held], starts)
+            in_reach = np.flatnonzero(ceilings >= best_sums.min(axis=1, initial=np.inf))
+            for rows in of_equal_size(in_reach, sizes[in_reach], len(candidates)):
+                sums = shares[held[starts[rows, None] + np.arange(sizes[rows[0]])]].sum(axis=1)
+                ids = np.hstack([best[rows], np.broadcast_to(candidates, sums.shape)])
+                sums = np.hstack([best_sums[rows], sums])
+                leaders = np.lexsort((ids, -sums))[:, :count]
+                best[rows] = np.take_along_axis(ids, leaders, axis=1)
+                best_sums[rows] = np.take_along_axis(sums, leaders, axis=1)
+
+        manager_ids = managers["manager_id"].combine_chunks()
+        for place in range(count):
+            scores = best_sums[:, place] / (sizes * float(_SCALE))
+            found = {"manager_id": manager_ids, "player_id": best[:, place], "score": scores}
+            yield pa.record_batch(found).filter(scores >= 0)
+
+    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in groupby(runs(batches), lambda run: run["block"][0].as_py()):
+            bands = groupby(block, lambda run: run["band"][0].as_py())
+            tables = (pa.Table.from_batches(band) for _, band in bands)
+            yield from score(next(tables), tables)
+
+    return work.mapInArrow(score_blocks, "manager_id bigint, player_id bigint, score double")
 
 
 def quality(recommended: DataFrame, managers: DataFrame) -> dict:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_CELLS = 16_000_000
+# A count takes ten times more memory as a row of the output than as a cell of the product.
+_STRIP_CELLS = 500_000
 
 
 def count_together(
@@ -21,7 +23,8 @@ def count_together(
     """For ids `a` and `b`, the number of rows whose list `left` holds a and `right` holds b.
 
     If both are the same column the counts are symmetric, and only those with a <= b are returned.
-    A batch with so many distinct ids that a matrix would exceed `max_cells` is halved.
+    A batch with so many distinct ids that a matrix would exceed `max_cells` is halved. The product
+    is made and handed on in strips, which also bounds the memory for one row with very long lists.
     """
     symmetric = left == right
 
@@ -30,6 +33,13 @@ def count_together(
         ids, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         return ids, (np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), columns)
 
+    def holds(cells: tuple[np.ndarray, ...], height: int, first: int, end: int) -> np.ndarray:
+        rows, columns = cells
+        within = (first <= columns) & (columns < end)
+        matrix = np.zeros((height, end - first), np.float32)
+        matrix[rows[within], columns[within] - first] = 1
+        return matrix
+
     def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (ids_a, cells_a), (ids_b, cells_b) = indexed(batch.column(0)), indexed(batch.column(1))
         height, width = len(batch), max(len(ids_a), len(ids_b))
@@ -37,12 +47,13 @@ def count_together(
             yield from count_batch(batch[: height // 2])
             yield from count_batch(batch[height // 2 :])
             return
-        holds_a = np.zeros((height, len(ids_a)), np.float32)
-        holds_b = holds_a if symmetric else np.zeros((height, len(ids_b)), np.float32)
-        holds_a[cells_a] = holds_b[cells_b] = 1
-        counts = holds_a.T @ holds_b
-        a, b = np.nonzero(np.triu(counts) if symmetric else counts)
-        yield pa.record_batch({"a": ids_a[a], "b": ids_b[b], "rows": counts[a, b].astype(np.int64)})
+        holds_b = holds(cells_b, height, 0, len(ids_b))
+        step = max(min(max_cells, _STRIP_CELLS) // max(len(ids_b), 1), 1)
+        for first in range(0, len(ids_a), step):
+            counts = holds(cells_a, height, first, min(first + step, len(ids_a))).T @ holds_b
+            a, b = np.nonzero(np.triu(counts, first) if symmetric else counts)
+            pairs = {"a": ids_a[first + a], "b": ids_b[b]}
+            yield pa.record_batch({**pairs, "rows": counts[a, b].astype(np.int64)})
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
