@@ -99,3 +99,58 @@ def test_a_trade_needs_moves_both_ways_between_sole_owners_in_one_league(spark):
     managers = [{"manager_id": m, "league_id": 9 if m == 4 else 8} for m in before]
     trades = league_trades(frame(spark, PLAYER_ALLOCATION, picks), frame(spark, MANAGER, managers))
     assert tuples(trades) == [(8, 2, 1, 2, 2, 1)]
+
+
+def trades_among(spark, seasons, homes):
+    """The trades, given each manager's squads by gameweek and (manager, league) rows."""
+    picks = [
+        pick
+        for manager, season in seasons.items()
+        for week, players in season.items()
+        for pick in picks_of(manager, week, players)
+    ]
+    managers = [{"manager_id": manager, "league_id": league} for manager, league in homes]
+    allocation = frame(spark, PLAYER_ALLOCATION, picks)
+    return tuples(league_trades(allocation, frame(spark, MANAGER, managers)))
+
+
+@pytest.mark.parametrize(
+    ("weeks_of_third_holder", "trade_weeks"),
+    [
+        ([], [3, 4]),
+        ([1, 5], [3, 4]),
+        ([1, 2], [4]),
+        ([3], []),
+        ([4, 5], [3]),
+        ([1, 2, 3, 4, 5], []),
+    ],
+)
+def test_a_third_holder_blocks_only_the_trades_they_overlap(
+    spark, weeks_of_third_holder, trade_weeks
+):
+    seasons = {
+        1: {1: [11], 2: [11], 3: [21], 4: [11], 5: [11]},
+        2: {1: [21], 2: [21], 3: [11], 4: [21], 5: [21]},
+        3: {week: [11] for week in weeks_of_third_holder},
+    }
+    trades = trades_among(spark, seasons, [(manager, 8) for manager in seasons])
+    assert trades == [(8, week, 1, 2, 1, 1) for week in trade_weeks]
+
+
+@pytest.mark.parametrize("week", [-(2**63) + 1, 0, 2, 2**63 - 1])
+def test_trades_among_null_repeated_and_extreme_keys(spark, week):
+    seasons = {
+        1: {None: [11, 21], week - 1: [11, 11, None, 0], week: [21]},
+        2: {week - 1: [21], week: [11, None, 0]},
+        3: {week - 1: [11], week: [21]},
+        4: {week - 1: [21], week: [11]},
+        5: {week - 1: [11], week: [11]},
+        None: {week - 1: [21], week: [21]},
+    }
+    homes = [(1, 8), (1, 8), (2, 8), (None, 8), (3, None), (4, None)]
+    assert trades_among(spark, seasons, homes) == [(None, week, 3, 4, 1, 1), (8, week, 1, 2, 1, 1)]
+
+
+def test_no_trade_spans_a_missing_gameweek(spark):
+    seasons = {1: {1: [11], 3: [21]}, 2: {1: [21], 2: [21], 3: [11]}}
+    assert trades_among(spark, seasons, [(1, 8), (2, 8)]) == []

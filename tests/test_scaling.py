@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import AwkwardSeason
-from tests.support import assert_same_rows, numbers, settings, stated_result, write_tables
+from tests.support import assert_same_rows, frame, numbers, settings, stated_result, write_tables
 from touchline.models.recommendations import careers, recommend
 from touchline.operators.cooccurrence import count_together
 from touchline.operators.ordering import look_back
@@ -18,8 +18,9 @@ from touchline.operators.ratings import manager_ratings
 from touchline.operators.similarity import candidate_pairs
 from touchline.operators.skew import fan_out_join, spread_join
 from touchline.operators.standings import requested_standings
+from touchline.operators.transfers import league_trades
 from touchline.queries.catalog import QUERIES
-from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS, STANDINGS
+from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS, SQUAD_SIZE, STANDINGS
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 
@@ -82,6 +83,29 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(rows):
+    """How many rows all shuffles write while `rows` is computed."""
+
+    def written(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def steady_picks(spark, managers):
+    """A season in which every manager keeps the same squad, stored squad by squad."""
+    return (
+        spark.range(managers)
+        .selectExpr("id AS manager_id", f"explode(sequence(1L, {SEASON_GAMEWEEKS}L)) AS gameweek")
+        .selectExpr("*", f"explode(sequence(1L, {SQUAD_SIZE}L)) AS squad_position")
+        .selectExpr("*", f"manager_id * {SQUAD_SIZE} + squad_position AS player_id")
+    )
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, like_a_cluster, how):
     rows = numbers(spark, "key id", SKEWED + [(key, -n) for key in (None, 7) for n in range(50)])
@@ -195,5 +219,11 @@ def test_squad_totals_shuffle_only_partial_sums_of_the_needed_columns(plan_of):
     assert "ReadSchema: struct<player_id:bigint,manager_id:bigint,gameweek:bigint>" in plan
 
 
+def test_trades_shuffle_a_kept_player_once_and_not_every_week(spark, like_a_cluster):
+    picks = steady_picks(spark, 40)
+    managers = frame(spark, MANAGER, [{"manager_id": n, "league_id": n // 10} for n in range(40)])
+    assert shuffled_rows(league_trades(picks, managers)) < picks.count() / 4
+
+
 def test_first_pages_are_cut_before_the_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .* 10, Partial", plan_of("request_first_pages"))) == 2

league_trades: shuffle spells instead of weekly holdings

Symptom: league_trades wrote and read 118 MB of shuffle for 6 MB of input (4.7 million picks).
Evidence: One row per player, squad and gameweek was shuffled twice, 46 MB to find sole owners and 56 MB to compare weeks, though most players stay where they are.
Fix: Reduce each manager's squads to unbroken spells, shuffle those once by league and player, and count holders only where a spell opens or closes. Results are unchanged.
Effect: at 1 GB of input CPU 343 -> 269 s, shuffle 1.38 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 385 -> 269 MB; at 6 GB of input CPU 1330 -> 662 s, shuffle 8.45 -> 2.62 GB, spill 2.57 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 1624 -> 1242 MB; with hot keys, at 1 GB of input CPU 241 -> 274 s, shuffle 0.86 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 217 -> 369 MB.

@@ -29,3 +29,9 @@ def week_before(value: Column | str, season: WindowSpec) -> Column:
     """The value in the gameweek numbered one less, or null if that gameweek has no row."""
     adjacent = F.lag("gameweek").over(season) == F.col("gameweek") - 1
     return F.when(adjacent, F.lag(value).over(season))
+
+
+def week_after(value: Column | str, season: WindowSpec) -> Column:
+    """The value in the gameweek numbered one more, or null if that gameweek has no row."""
+    adjacent = F.lead("gameweek").over(season) == F.col("gameweek") + 1
+    return F.when(adjacent, F.lead(value).over(season))

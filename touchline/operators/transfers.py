@@ -1,9 +1,10 @@
 """Moves of players between squads, derived from the picks of consecutive gameweeks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.gameweeks import season_of, week_before
+from touchline.functions import lists
+from touchline.functions.gameweeks import season_of, week_after, week_before
 from touchline.operators.cooccurrence import count_together
 from touchline.operators.graphs import page_rank
 from touchline.operators.managers import home_leagues
@@ -11,6 +12,8 @@ from touchline.operators.picks import SQUAD_KEY
 from touchline.operators.players import with_points
 from touchline.operators.squads import holdings, squads
 
+_LEAGUE_PLAYER = ("league_id", "player_id")
+
 
 def turnover(allocation: DataFrame) -> DataFrame:
     """For each squad that follows one of the gameweek before: the players `added` and `dropped`."""
@@ -38,21 +41,64 @@ def squad_changes(allocation: DataFrame, stats: DataFrame) -> DataFrame:
     return with_points(moves, stats).select(*moves.columns, "points")
 
 
+def _league_spells(allocation: DataFrame, managers: DataFrame) -> DataFrame:
+    """One row per unbroken spell of a manager holding a player, `first_week` to `last_week`."""
+    season = season_of("manager_id")
+    arriving = F.array_except("players", lists.or_empty(week_before("players", season)))
+    leaving = F.array_except("players", lists.or_empty(week_after("players", season)))
+    lists_by_end = "stack(2, true, arriving, false, leaving) AS (arrives, players)"
+    changes = (
+        squads(allocation)
+        .withColumns({"arriving": arriving, "leaving": leaving})
+        .join(home_leagues(managers), "manager_id")
+        .selectExpr(*SQUAD_KEY, "league_id", "starters", lists_by_end)
+    )
+    # In this order, each arrival is followed by the departure that ends its spell.
+    in_turn = Window.partitionBy("manager_id", "player_id").orderBy("gameweek", F.desc("arrives"))
+    return (
+        holdings(changes)
+        .withColumn("last_week", F.lead("gameweek").over(in_turn))
+        .where("arrives")
+        .selectExpr(*_LEAGUE_PLAYER, "manager_id", "gameweek AS first_week", "last_week")
+    )
+
+
+def _owners_at_spell_ends(spells: DataFrame) -> DataFrame:
+    """The `owner` in each gameweek that opens or closes a spell and has no other spell running.
+
+    One shuffle serves all steps, and deals out a large league by player. Equal spells are merged
+    first, so the size of a window depends on the season and not on the league.
+    """
+    ends = (
+        spells.repartition(*_LEAGUE_PLAYER)
+        .groupBy(*_LEAGUE_PLAYER, "first_week", "last_week")
+        .agg(F.count("*").alias("spells"), F.min("manager_id").alias("owner"))
+        .withColumn("gameweek", F.explode(F.array_distinct(F.array("first_week", "last_week"))))
+    )
+    opened = F.expr("if(gameweek = first_week, spells, 0)")
+    closed = F.expr("if(gameweek = last_week, spells, 0)")
+    by_week = Window.partitionBy(*_LEAGUE_PLAYER).orderBy("gameweek")
+    so_far = by_week.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    this_week = by_week.rangeBetween(Window.currentRow, Window.currentRow)
+    holders = F.sum(opened - closed).over(so_far) + F.sum(closed).over(this_week)
+    return (
+        ends.withColumn("holders", holders)
+        .where("holders = 1")
+        .select(*_LEAGUE_PLAYER, "gameweek", "owner")
+    )
+
+
 def league_trades(allocation: DataFrame, managers: DataFrame) -> DataFrame:
     """Pairs of league mates between whom players moved both ways from one gameweek to the next.
 
     Moves are followed player by player, so the managers of a league are never paired up. A player
-    whom several squads of a league hold has no owner and cannot move.
+    whom several squads of a league hold has no owner and cannot move. A move closes one spell and
+    opens another, so the gameweeks within a spell need no rows.
     """
-    sole_owner = F.when(F.count("*") == 1, F.min("manager_id"))
-    owners = (
-        holdings(squads(allocation).join(home_leagues(managers), "manager_id"))
-        .groupBy("league_id", "player_id", "gameweek")
-        .agg(sole_owner.alias("receiver"))
-    )
-    giver, receiver = F.col("giver"), F.col("receiver")
+    owners = _owners_at_spell_ends(_league_spells(allocation, managers))
+    giver, receiver = F.col("giver"), F.col("owner")
     return (
-        owners.withColumn("giver", week_before(receiver, season_of("league_id", "player_id")))
+        owners.withColumn("giver", week_before(receiver, season_of(*_LEAGUE_PLAYER)))
         .where(giver != receiver)
         .groupBy(
             "league_id",
