@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import AwkwardSeason
 from tests.support import assert_same_rows, frame, numbers, settings, stated_result, write_tables
 from touchline.models.recommendations import careers, recommend
+from touchline.operators.audits import census
 from touchline.operators.cooccurrence import count_together
 from touchline.operators.ordering import look_back
 from touchline.operators.ratings import manager_ratings
@@ -20,7 +21,14 @@ from touchline.operators.skew import fan_out_join, spread_join
 from touchline.operators.standings import requested_standings
 from touchline.operators.transfers import league_trades
 from touchline.queries.catalog import QUERIES
-from touchline.schemas import MANAGER, MANAGER_HISTORY, SEASON_GAMEWEEKS, SQUAD_SIZE, STANDINGS
+from touchline.schemas import (
+    MANAGER,
+    MANAGER_HISTORY,
+    PLAYER_ALLOCATION,
+    SEASON_GAMEWEEKS,
+    SQUAD_SIZE,
+    STANDINGS,
+)
 from touchline.session import materialize
 from touchline.sources.folder import TableFolder
 
@@ -98,7 +106,7 @@ def shuffled_rows(rows):
 
 def steady_picks(spark, managers):
     """A season in which every manager keeps the same squad, stored squad by squad."""
-    return (
+    return materialize(
         spark.range(managers)
         .selectExpr("id AS manager_id", f"explode(sequence(1L, {SEASON_GAMEWEEKS}L)) AS gameweek")
         .selectExpr("*", f"explode(sequence(1L, {SQUAD_SIZE}L)) AS squad_position")
@@ -225,5 +233,14 @@ def test_trades_shuffle_a_kept_player_once_and_not_every_week(spark, like_a_clus
     assert shuffled_rows(league_trades(picks, managers)) < picks.count() / 4
 
 
+def test_census_shuffles_squads_and_not_picks(spark, like_a_cluster):
+    picks = steady_picks(spark, 40)
+    assert shuffled_rows(census({PLAYER_ALLOCATION: picks})) < picks.count() / 10
+
+
+def test_census_gathers_only_players_into_sets(plan_of):
+    assert set(re.findall(r"collect_set\((\w+)", plan_of("table_census"))) == {"player_id"}
+
+
 def test_first_pages_are_cut_before_the_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .* 10, Partial", plan_of("request_first_pages"))) == 2

table_census: shuffle squads instead of single picks

Symptom: table_census wrote and read 47 MB of shuffle for 10 MB of input (5.1 million rows).
Evidence: 45 MB came from player_allocation, whose keys are nearly unique, so grouping by the whole key still shuffled 4.3 million of its 4.7 million rows.
Fix: Count distinct picks from one set of players per squad, with null still counted as a value. Forming sets sorts a task's rows, so the picks are scanned in two halves to keep memory below the old hash table's. Results are unchanged.
Effect: at 1 GB of input CPU 163 -> 165 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 369 -> 50 MB; at 6 GB of input CPU 462 -> 382 s, shuffle 3.58 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.74 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 141 -> 182 s, shuffle 0.45 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 50 MB.

@@ -18,7 +18,7 @@ from touchline.operators.ranking import ladder
 from touchline.operators.registry import registered_managers
 from touchline.operators.skew import spread_join
 from touchline.operators.squads import lineups
-from touchline.schemas import EMPTY_SLOT, SQUAD_SIZE, VACANT_SEAT, Table
+from touchline.schemas import EMPTY_SLOT, PLAYER_ALLOCATION, SQUAD_SIZE, VACANT_SEAT, Table
 from touchline.session import materialize
 
 _TABLE_CELLS = ("pos", "pts", "gw_points")
@@ -31,16 +31,35 @@ def census(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def _census_row(table: Table, rows: DataFrame) -> DataFrame:
     latest = F.max("gameweek") if "gameweek" in table.key else F.lit(None).cast("bigint")
-    keys = rows.groupBy(*table.key).count()
-    return keys.agg(
+    if table.key == PLAYER_ALLOCATION.key:
+        groups = _keys_by_squad(rows)
+    else:
+        groups = rows.groupBy(*table.key).count().withColumn("keys", F.lit(1))
+    return groups.agg(
         F.lit(table.name).alias("table_name"),
         or_zero(F.sum("count")).alias("row_count"),
         (F.count("*") == 0).alias("is_empty"),
-        F.count("*").alias("distinct_keys"),
+        or_zero(F.sum("keys")).alias("distinct_keys"),
         latest.alias("latest_gameweek"),
     )
 
 
+def _keys_by_squad(allocation: DataFrame) -> DataFrame:
+    """Each squad's `count` of picks and its distinct `keys`, empty slots and nulls included.
+
+    A squad is shuffled as one set of players, which is bounded by the player pool.
+    """
+    # To form sets, a task sorts all its rows, repeats included. Giving it half a split costs a
+    # second scan, but keeps that sort smaller than a hash table of the split's distinct picks.
+    even = F.hash(*SQUAD_KEY) % 2 == 0
+    halves = allocation.where(even).union(allocation.where(~even))
+    players = F.size(F.collect_set("player_id"))
+    has_null = F.bool_or(F.isnull("player_id")).cast("int")
+    return halves.groupBy(*SQUAD_KEY).agg(
+        F.count("*").alias("count"), (players + has_null).alias("keys")
+    )
+
+
 def _with_match(allocation: DataFrame, stats: DataFrame) -> DataFrame:
     """Add `matched`: whether there are statistics for the pick's player and gameweek."""
     known = stats.select(*PLAYER_WEEK, F.lit(True).alias("matched"))
